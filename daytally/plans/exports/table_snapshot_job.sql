@@ -1,29 +1,29 @@
-WITH cells AS (
-    SELECT 'order_pays' AS source, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
-        unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS text, unnest([UNPACK(typeof(COLUMNS(*)))]) AS type
+WITH totals AS (
+    SELECT 'order_pays' AS source, count(*) AS row_count, [UNPACK(count(COLUMNS(*)))] AS filled,
+        [UNPACK(sum(length(COLUMNS(*)::VARCHAR)))] AS lengths
     FROM order_pays
     UNION ALL
-    SELECT 'order_items' AS source, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
-        unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS text, unnest([UNPACK(typeof(COLUMNS(*)))]) AS type
+    SELECT 'order_items' AS source, count(*) AS row_count, [UNPACK(count(COLUMNS(*)))] AS filled,
+        [UNPACK(sum(length(COLUMNS(*)::VARCHAR)))] AS lengths
     FROM order_items
     UNION ALL
-    SELECT 'register_refs' AS source, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
-        unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS text, unnest([UNPACK(typeof(COLUMNS(*)))]) AS type
+    SELECT 'register_refs' AS source, count(*) AS row_count, [UNPACK(count(COLUMNS(*)))] AS filled,
+        [UNPACK(sum(length(COLUMNS(*)::VARCHAR)))] AS lengths
     FROM register_refs
     UNION ALL
-    SELECT 'shop_users' AS source, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
-        unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS text, unnest([UNPACK(typeof(COLUMNS(*)))]) AS type
+    SELECT 'shop_users' AS source, count(*) AS row_count, [UNPACK(count(COLUMNS(*)))] AS filled,
+        [UNPACK(sum(length(COLUMNS(*)::VARCHAR)))] AS lengths
     FROM shop_users
     UNION ALL
-    SELECT 'user_profiles' AS source, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
-        unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS text, unnest([UNPACK(typeof(COLUMNS(*)))]) AS type
+    SELECT 'user_profiles' AS source, count(*) AS row_count, [UNPACK(count(COLUMNS(*)))] AS filled,
+        [UNPACK(sum(length(COLUMNS(*)::VARCHAR)))] AS lengths
     FROM user_profiles
 )
 SELECT
     source,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(text) AS null_count,
-    CASE WHEN type = 'VARCHAR' THEN coalesce(sum(length(text)), 0)::BIGINT END AS text_length
-FROM cells
-GROUP BY source, column_name, type
+    row_count,
+    row_count - filled[ordinal_position] AS null_count,
+    if(data_type = 'VARCHAR', coalesce(lengths[ordinal_position], 0)::BIGINT, NULL) AS text_length
+FROM totals
+JOIN information_schema.columns ON table_name = source

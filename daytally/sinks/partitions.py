@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daytally.files import Location, plain_name
 
@@ -37,5 +38,9 @@ def overwrite_partitions(
     writer.save(folder.path, file_format, "overwrite")
     for name, old_file in old_files.items():
         if old_file is not None and old_file.exists():
-            nothing = rows.sparkSession.read.schema(rows.drop(*partition_by).schema).parquet()
-            nothing.write.save((folder / name).path, file_format, "overwrite")
+            write_empty(folder / name, rows.drop(*partition_by).schema, file_format)
+
+
+def write_empty(folder: Location, schema: StructType, file_format: str) -> None:
+    nothing = folder.spark.read.schema(schema).parquet()
+    nothing.write.save(folder.path, file_format, "overwrite")

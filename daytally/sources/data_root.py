@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daytally.files import Location, plain_name
 from daytally.functions.delimited import Escapes, encode_record
 from daytally.operators.rejoin import rejoin_records
-from daytally.sinks.partitions import overwrite_partitions, partition_name
+from daytally.sinks.partitions import overwrite_partitions, partition_name, write_empty
 from daytally.sources.layouts import Layout
 from daytally.sources.lines import read_line_table, read_text
 from daytally.sources.records import accepted, judge_rows, parse_lines
@@ -57,10 +57,13 @@ class Exports:
 
     def write(self, table: str, rows: DataFrame) -> str:
         """Replace a table's export and return its path. The new text moves in only when whole."""
-        text = rows.select(encode_record(rows.schema), F.lit(table).alias("export_of"))
-        folder = partition_name(export_of=table)
-        overwrite_partitions(text, self._root, ["export_of"], [folder], file_format="text")
-        return (self._root / folder).path
+        text = rows.select(encode_record(rows.schema).alias("value"))
+        name = partition_name(export_of=table)
+        labelled = text.withColumn("export_of", F.lit(table))
+        overwrite_partitions(labelled, self._root, ["export_of"], [name], file_format="text")
+        if not (self._root / name).exists():
+            write_empty(self._root / name, text.schema, "text")
+        return (self._root / name).path
 
     @property
     def _root(self) -> Location:
