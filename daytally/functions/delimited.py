@@ -36,7 +36,8 @@ def cut(line: Column, escapes: Escapes = Escapes.DECODE) -> Column:
     The steps are apart so that a reader decodes only the few fields it wants.
     """
     if escapes == Escapes.DECODE:
-        line = _replace(_replace(line, r"\\", _MASKED_BACKSLASH), r"\,", _MASKED_COMMA)
+        masked = _replace(_replace(line, r"\\", _MASKED_BACKSLASH), r"\,", _MASKED_COMMA)
+        line = F.when(line.contains(r"\,") | line.contains(r"\\"), masked).otherwise(line)
     elif escapes == Escapes.DROP:
         line = _replace(line, r"\,", "")
     return F.split(line, ",")

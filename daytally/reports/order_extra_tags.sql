@@ -1,18 +1,25 @@
 -- Orders and their fee per traffic source and tag, both taken from the order's extra JSON.
 -- Only JSON strings count as either, and an order counts once under each of its tags.
-WITH orders AS (
-    SELECT fee, order_extra(extra_json) AS extra FROM shop_orders WHERE extra_json LIKE '%[%'
+--
+-- Parsing costs far more than grouping and many orders have the same text, so orders are summed
+-- per text first.
+WITH texts AS (
+    SELECT extra_json, count(*) AS orders, sum(fee) AS fee
+    FROM shop_orders
+    WHERE contains(extra_json, '[')
+    GROUP BY extra_json
 ),
 tagged AS (
     SELECT
+        orders,
         fee,
         if(schema_of_variant(extra.source) = 'STRING', extra.source::STRING, NULL) AS source,
         explode(array_distinct(cast(
             filter(try_cast(extra.tags AS ARRAY<VARIANT>), tag -> schema_of_variant(tag) = 'STRING')
             AS ARRAY<STRING>
         ))) AS tag
-    FROM orders
+    FROM (SELECT orders, fee, order_extra(extra_json) AS extra FROM texts)
 )
-SELECT source, tag, count(*) AS order_count, coalesce(sum(fee), 0) AS fee
+SELECT source, tag, sum(orders) AS order_count, coalesce(sum(fee), 0) AS fee
 FROM tagged
 GROUP BY source, tag
