@@ -7,8 +7,12 @@
 
 They are SQL functions, which Spark inlines: a filter on ``day_offset(-1)`` becomes a filter on
 a constant, and reaches the file scan.
+
+With a literal number, the offsets can also be written ``date(-1)`` and ``month(-1)``. Spark's own
+functions of those names take no numbers, and keep their meaning for dates and texts.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -16,6 +20,25 @@ from pyspark.sql import SparkSession
 from daytally.functions.codes import UNPAID_STATUSES
 from daytally.functions.json_text import json_members_sql
 
+_SHORT_FORMS = {"date": "day_offset", "month": "month_offset"}
+
+# Quoted text and comments are matched only so that they are passed over.
+_SHORT_CALL = re.compile(
+    r"""
+    \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
+    | --[^\n]* | /\*.*?\*/
+    | (?<![\w.]) (?P<name>date|month) (?=\s*\(\s*[+-]?\s*[0-9]+\s*\))
+    """,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+
+
+def expand_short_forms(statement: str) -> str:
+    """Write ``date(n)`` and ``month(n)`` out as ``day_offset(n)`` and ``month_offset(n)``."""
+    return _SHORT_CALL.sub(
+        lambda found: _SHORT_FORMS[found["name"].lower()] if found["name"] else found[0], statement
+    )
+
 
 def define_helpers(spark: SparkSession, statement: str, today: date | None = None) -> None:
     """Define the helpers that ``statement`` mentions. ``today`` defaults to the current date."""

@@ -1,7 +1,7 @@
 """The whole night: snapshot the source tables, then store the three summaries of one day."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -13,6 +13,7 @@ from daytally.functions.dates import day_key_values, summary_date
 from daytally.jobs.intake import BadInputError, Mode
 from daytally.jobs.summaries import summarise_deals, summarise_references, summarise_users
 from daytally.jobs.transfer import copy_tables
+from daytally.parallel import in_parallel
 from daytally.sinks.table import having
 from daytally.sinks.warehouse import DAY_KEY, SUMMARY_GROUPS, Warehouse
 from daytally.sources.data_root import Snapshots
@@ -33,29 +34,26 @@ def run_night(
 ) -> DataFrame:
     """Run the night's steps and return its :func:`stored_figures`.
 
-    Each finished step leaves a marker in the warehouse, so a restart takes up after the last of
-    them and does not copy the database again. A night that ran to its end, or whose copies were
-    refused in strict mode, starts afresh.
+    Each finished step leaves a marker in the warehouse, so a restart does only the others and
+    does not copy the database again. A night that ran to its end, or whose copies were refused in
+    strict mode, starts afresh.
     """
     day = summary_date(root.spark, sum_for)
-    steps: dict[str, Callable[[], object]] = {
+    copies = {
         f"snapshot_{layout.table}": partial(copy_tables, source, [layout.table], root)
         for layout in SUMMARY_INPUTS
     }
-    for job in (summarise_deals, summarise_references, summarise_users):
-        steps[job.__name__] = partial(job, root, warehouse, day, mode)
-
+    summaries = {
+        job.__name__: partial(job, root, warehouse, day, mode)
+        for job in (summarise_deals, summarise_references, summarise_users)
+    }
     attempt = _open_attempt(warehouse.location / "_nights" / day.isoformat())
-    for name, step in steps.items():
-        if (attempt / name).exists():
-            _log.info("night of %s: %s was done before the restart", day, name)
-            continue
-        try:
-            step()
-        except BadInputError:
-            (attempt / _CLOSED).create()
-            raise
-        (attempt / name).create()
+    try:
+        _run_remaining(copies, attempt)
+        _run_remaining(summaries, attempt)
+    except BadInputError:
+        (attempt / _CLOSED).create()
+        raise
     (attempt / _CLOSED).create()
     return stored_figures(warehouse, day)
 
@@ -74,6 +72,18 @@ def stored_figures(warehouse: Warehouse, day: date) -> DataFrame:
     return reduce(DataFrame.union, figures)
 
 
+def _run_remaining(steps: Mapping[str, Callable[[], object]], attempt: Location) -> None:
+    def run(name: str) -> None:
+        marker = attempt / name
+        if marker.exists():
+            _log.info("%s was done before the restart", marker.path)
+        else:
+            steps[name]()
+            marker.create()
+
+    in_parallel(attempt.spark, run, steps)
+
+
 def _open_attempt(night: Location) -> Location:
     """The marker folder of the night's interrupted attempt, or else of its next one."""
     last = max(map(int, night.children()), default=1)

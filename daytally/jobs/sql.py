@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import session_now, time_literal
 from daytally.functions.json_text import row_as_json
-from daytally.functions.sql_helpers import define_helpers
+from daytally.functions.sql_helpers import define_helpers, expand_short_forms
 from daytally.operators.job_log import DEFAULT_TTL, ERROR_ROWID, FAILED, SUCCEEDED
 from daytally.sinks.warehouse import Warehouse
 
@@ -44,6 +44,7 @@ def run_sql(
     The statement may call the functions in :mod:`daytally.functions.sql_helpers`, such as
     ``day_offset(n)`` and ``month_offset(n)``, and hold ``:name`` markers for values in ``args``.
     """
+    statement = expand_short_forms(statement)
     with _analysis:
         define_helpers(spark, statement, today)
         return spark.sql(statement, dict(args) if args else None)

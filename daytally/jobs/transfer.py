@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from daytally.functions.numbers import total
+from daytally.parallel import in_parallel
 from daytally.sources.data_root import DataRoot
 from daytally.sources.tables import TableSource
 
 
 def copy_tables(source: TableSource, tables: Sequence[str], root: DataRoot) -> dict[str, str]:
     """Copy each table in full, as text or typed as ``root`` keeps them. Returns their paths."""
-    return {name: root.write(name, source.table(name)) for name in tables}
+    names = list(dict.fromkeys(tables))
+    paths = in_parallel(root.spark, lambda name: root.write(name, source.table(name)), names)
+    return dict(zip(names, paths))
 
 
 def column_profile(source: TableSource, tables: Sequence[str]) -> DataFrame:

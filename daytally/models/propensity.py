@@ -6,12 +6,12 @@ over the counts. Hashing the predictors fixes the model's size, and lets it scor
 unseen values.
 """
 
+import json
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,8 @@ _HASHED_FEATURES = 2**14
 # A prior belief that effects on the log odds are small; it matters less as history grows.
 _PRIOR_PRECISION = 4.0
 
-_LEAST_PROBABILITY = 1e-6
+# Keeps every probability about a millionth away from 0 and 1.
+_GREATEST_LOG_ODDS = 14.0
 
 
 def payment_probabilities(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -61,7 +62,8 @@ def predict(
     ]
     is_history = F.col("created_at") < date_literal(cutoff)
     history = rows.where(is_history & outcome.isNotNull())
-    counts = saved(history.groupBy(*categories, outcome.cast("int").alias("label")).count(), "cases")
+    label = outcome.cast("int").alias("label")
+    counts = saved(history.groupBy(*categories, label).count(), "cases")
     cases, hits = counts.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     unscored = rows.where(~is_history).select("id", *categories)
     if hits in (0, cases):
@@ -73,6 +75,19 @@ def predict(
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / cases, standardization=False, tol=1e-4
     )
-    scored = regression.fit(hasher.transform(counts)).transform(hasher.transform(unscored))
-    probability = F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_LEAST_PROBABILITY))
-    return scored.select("id", F.least(probability, F.lit(1 - _LEAST_PROBABILITY)).alias(name))
+    model = regression.fit(hasher.transform(counts))
+    return hasher.transform(unscored).select("id", _probability(model).alias(name))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """Score the sparse ``features`` from the model's coefficients alone.
+
+    ``model.transform`` would ship the training summary, and with it the session, to the
+    executors, which fails in any session that has used an ``Observation``.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weights[at] * x)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    bounded = F.least(F.greatest(log_odds, F.lit(-_GREATEST_LOG_ODDS)), F.lit(_GREATEST_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.delimited import ends_in_escape
+from daytally.scratch import saved
 
 
 def rejoin_records(lines: DataFrame, block_size: int = 65536) -> DataFrame:
@@ -15,13 +16,13 @@ def rejoin_records(lines: DataFrame, block_size: int = 65536) -> DataFrame:
     number, first = F.col("line_no"), F.col("first_line_no")
     open_lines = _runs(lines.where(ends_in_escape(F.col("line"))).select("line_no"), block_size)
     members = F.when(number == first, F.array(number, number + 1)).otherwise(F.array(number + 1))
-    marked = lines.join(
-        open_lines.select(F.explode(members).alias("line_no"), first), "line_no", "left"
+    pieces = saved(open_lines.select(F.explode(members).alias("line_no"), first), "pieces")
+    whole = lines.join(pieces, "line_no", "left_anti").select(
+        "line_no", F.lit(1).alias("line_count"), "line"
     )
-    whole = marked.where(first.isNull()).select("line_no", F.lit(1).alias("line_count"), "line")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     rejoined = (
-        marked.where(first.isNotNull())
+        lines.join(pieces, "line_no")
         .groupBy(first)
         .agg(F.count("*").cast("int"), F.array_join(in_order["line"], "\n"))
     )

@@ -48,10 +48,14 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 def _deal(
     dealt: DataFrame, copied: DataFrame, hot_keys: DataFrame, key: str, lane: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of ``dealt`` one of its key's lanes, and each row of ``copied`` all of them."""
+    """Give each row of ``dealt`` one of its key's lanes, and each row of ``copied`` all of them.
+
+    The lane depends on the row and on its partition. That spreads even identical rows, and unlike
+    a random lane it comes out the same when a lost task is run again.
+    """
     lanes = F.coalesce("_lanes", F.lit(1))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    one_lane = F.pmod(F.hash(*dealt.columns), lanes).alias(lane)
+    one_lane = F.pmod(F.hash(*dealt.columns, F.spark_partition_id()), lanes).alias(lane)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias(lane)
     return (
         dealt.join(F.broadcast(hot_keys), is_hot, "left").select(*dealt.columns, one_lane),

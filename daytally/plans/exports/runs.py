@@ -10,6 +10,7 @@ from daytally.functions.delimited import Escapes, split_fields, typed_value
 from daytally.jobs import loading, transfer
 from daytally.operators import export_audit
 from daytally.operators.rejoin import rejoin_records
+from daytally.parallel import in_parallel
 from daytally.plans import SALE_DAY
 from daytally.scratch import scratch_folder
 from daytally.sinks.warehouse import Warehouse
@@ -25,11 +26,12 @@ def table_export_job(spark: SparkSession, data_root: str) -> DataFrame:
     """Export the source tables as text, and read every ``record`` back from the written files."""
     target = Exports(spark, scratch_folder(spark, "data_root").path)
     written = transfer.copy_tables(ParquetFolder(spark, data_root), SOURCE_TABLES, target)
-    records = (
-        rejoin_records(read_text(spark, path, numbered=True)).select(F.lit(table), "line")
-        for table, path in written.items()
-    )
-    return reduce(DataFrame.union, records).toDF("source", "record")
+
+    def read_back(table: str) -> DataFrame:
+        records = rejoin_records(read_text(spark, written[table], numbered=True))
+        return records.select(F.lit(table).alias("source"), F.col("line").alias("record"))
+
+    return reduce(DataFrame.union, in_parallel(spark, read_back, written))
 
 
 def table_snapshot_job(spark: SparkSession, data_root: str) -> DataFrame:
@@ -55,7 +57,8 @@ def export_keyed_upsert(spark: SparkSession, data_root: str, loads: int = 2) ->
 
 def export_fields_unescaped(spark: SparkSession, data_root: str) -> DataFrame:
     """The true fields of every profile line."""
-    return export_audit.line_fields(Exports(spark, data_root).lines(layouts.PROFILES, numbered=True))
+    lines = Exports(spark, data_root).lines(layouts.PROFILES, numbered=True)
+    return export_audit.line_fields(lines)
 
 
 def export_fields_commas_dropped(spark: SparkSession, data_root: str) -> DataFrame:

@@ -10,21 +10,42 @@ from daytally.files import Location, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made: list[NewFolder] = []
+
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """Make a new folder inside the shared folder that the cluster names for checkpoints."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="daytally-"))
         shared = context.getCheckpointDir()
-    return (Location(spark, shared) / f"daytally-{context.applicationId}").new_folder(label)
+    folder = (Location(spark, shared) / f"daytally-{context.applicationId}").new_folder(label)
+    _made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_released() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this process made during it.
+
+    Results that rest on them can no longer be read, so wrap a whole job, and one at a time.
+    """
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            _made.pop().remove()
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
+    """Compute ``rows`` once into a scratch table and return that table, free of lineage.
+
+    Spark knows the table's true size, so a join broadcasts it if it is small and shuffles if not.
+    """
     path = (scratch_folder(rows.sparkSession, label) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.files import Location, plain_name
+from daytally.parallel import in_parallel
 
 
 def partition_name(**values: object) -> str:
@@ -36,11 +37,19 @@ def overwrite_partitions(
     old_files = {name: (folder / name).any_child() for name in partitions}
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(folder.path, file_format, "overwrite")
-    for name, old_file in old_files.items():
-        if old_file is not None and old_file.exists():
-            write_empty(folder / name, rows.drop(*partition_by).schema, file_format)
+    passed_over = [folder / name for name, old in old_files.items() if old and old.exists()]
+    if passed_over:
+        schema = rows.drop(*partition_by).schema
+        in_parallel(folder.spark, lambda part: write_empty(part, schema, file_format), passed_over)
 
 
-def write_empty(folder: Location, schema: StructType, file_format: str) -> None:
+def write_empty(
+    folder: Location,
+    schema: StructType,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Make ``folder`` a table without rows."""
     nothing = folder.spark.read.schema(schema).parquet()
-    nothing.write.save(folder.path, file_format, "overwrite")
+    writer = nothing.write.option("partitionOverwriteMode", "static")
+    writer.save(folder.path, file_format, "overwrite", list(partition_by))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.files import Location
 from daytally.operators.job_log import is_live
+from daytally.parallel import in_parallel
 from daytally.scratch import saved
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.table import Table
@@ -68,8 +69,10 @@ class ResultStore:
     def purge(self, now: datetime) -> DataFrame:
         """Take expired rows out of storage, rewriting only the partitions that hold any.
 
+        A date without any live row goes as a whole, with the folders of all its jobs.
         Returns ``purged_rows``, ``kept_rows`` and ``next_expiry`` for each job and date.
         """
+        self._table.recover()
         live = is_live(now)
         report = saved(
             self._table.read()
@@ -81,8 +84,11 @@ class ResultStore:
             ),
             "purge",
         )
-        stale = self._table.partitions_of(report.where(F.col("purged_rows") > 0))
-        self._table.rewrite(stale, lambda rows: rows.where(live))
+        dates = report.groupBy("run_date").agg(F.sum("kept_rows")).collect()
+        expired_dates = [run_date for run_date, kept_rows in dates if not kept_rows]
+        in_parallel(report.sparkSession, self._table.clear, expired_dates)
+        mixed = report.where((F.col("purged_rows") > 0) & ~F.col("run_date").isin(expired_dates))
+        self._table.rewrite(self._table.partitions_of(mixed), lambda rows: rows.where(live))
         return report.drop(*_PARTITION_BY)
 
     def _holds(self, partition: str, job_id: str) -> bool:

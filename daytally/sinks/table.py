@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 
 from daytally.files import Location
 from daytally.scratch import cached
-from daytally.sinks.partitions import overwrite_partitions, partition_name, partition_of_row
+from daytally.sinks.partitions import (
+    overwrite_partitions,
+    partition_name,
+    partition_of_row,
+    write_empty,
+)
 
 
 def having(**values: object) -> Column:
@@ -22,7 +27,9 @@ def having(**values: object) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose writes touch only the partitions concerned. It takes one writer at a time.
+    """A table whose writes touch only the partitions concerned.
+
+    It takes one writer at a time, except that different partitions may be overwritten at once.
 
     A change that keeps some rows of a partition is first saved in full under ``_changes``.
     Should the job stop while the partitions are being swapped, readers take them from there and
@@ -65,6 +72,13 @@ class Table:
         self._apply(change, partitions)
         change.remove()
 
+    def clear(self, value: object) -> None:
+        """Empty, in one write, all partitions whose first partition column has ``value``."""
+        self.recover()
+        first, *others = self.partition_by
+        schema = StructType([field for field in self._schema if field.name != first])
+        write_empty(self.location / partition_name(**{first: value}), schema, partition_by=others)
+
     def replace_where(self, rows: DataFrame, **values: object) -> None:
         """Replace the rows that have these column values, which must name a single partition."""
         self.recover()

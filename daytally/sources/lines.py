@@ -66,4 +66,4 @@ def _numbered(text: DataFrame) -> DataFrame:
     last_line_no = F.sum(numbers_used).over(Window.orderBy(*split)) - 1
     shifts = splits.select(*split, (last_line_no - F.col("last")).alias("shift"))
     line_no = F.col("serial") + F.col("shift")
-    return lines.join(shifts, split).select(line_no.alias("line_no"), "line")
+    return lines.join(saved(shifts, "splits"), split).select(line_no.alias("line_no"), "line")
