@@ -1,33 +1,45 @@
 """The command line: ``python -m daytally JOB name=value ...``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from daytally.jobs.dispatch import JOBS, start_job
+from daytally.jobs.dispatch import JOBS, Job, start_job
 from daytally.jobs.intake import BadInputError
 from daytally.jobs.parameters import RequestError
+from daytally.plans.listing import RUNS, as_job
+from daytally.scratch import scratch_released
 from daytally.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its reply. Exits with 2 for a bad request, with 1 for a failed job."""
+    runs = {name: as_job(run) for name, run in RUNS.items()}
     parser = argparse.ArgumentParser(
         prog="daytally",
         description="Daily business summaries and ad-hoc SQL jobs on Spark.",
-        epilog="jobs:\n" + "\n".join(f"  {name:<20}{job.purpose}" for name, job in JOBS.items()),
+        epilog=f"jobs:\n{_menu(JOBS)}\n\nruns, given data_root and output:\n{_menu(runs)}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", metavar="JOB")
     parser.add_argument("parameters", nargs="*", type=_assignment, metavar="name=value")
     arguments = parser.parse_args(argv)
+    jobs = JOBS | runs
+    if arguments.job not in jobs:
+        parser.error(f"unknown job {arguments.job!r}; --help lists them")
     try:
-        print(start_job(build_session(), arguments.job, dict(arguments.parameters)))
+        with scratch_released():
+            print(start_job(build_session(), arguments.job, dict(arguments.parameters), jobs))
     except RequestError as error:
         parser.error(str(error))
-    except BadInputError as error:
+    except (BadInputError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _menu(jobs: Mapping[str, Job]) -> str:
+    width = max(map(len, jobs))
+    return "\n".join(f"  {name:<{width}}  {job.purpose}" for name, job in jobs.items())
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

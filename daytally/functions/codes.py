@@ -3,8 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Order statuses that bring in no money: awaiting payment, cancelled, timed out.
-UNPAID_STATUSES = (0, -6, -7)
+# Order statuses that bring in no money.
+AWAITING_PAYMENT = 0
+CANCELLED = -6
+TIMED_OUT = -7
+UNPAID_STATUSES = (AWAITING_PAYMENT, CANCELLED, TIMED_OUT)
+
+# The stages of returning something that was paid for.
+RETURN_STATUSES = (-1, -2, -3, -4, -5)
 
 # Status of a user account that is in use.
 ACTIVE = 1

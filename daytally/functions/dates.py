@@ -58,6 +58,11 @@ def day_keys(day: Column | str) -> list[Column]:
     return [year_month(day), F.dayofmonth(day).alias("day")]
 
 
+def date_of_keys() -> Column:
+    """The date for which a summary row's ``year_month`` and ``day`` stand."""
+    return F.expr("make_date(year_month DIV 100, year_month % 100, day)")
+
+
 def day_key_values(day: date) -> dict[str, int]:
     """The values that :func:`day_keys` gives for one day."""
     return {"year_month": day.year * 100 + day.month, "day": day.day}

@@ -14,9 +14,9 @@ from daytally.jobs import housekeeping, loading, nightly, sql, summaries, transf
 from daytally.jobs.intake import Mode
 from daytally.jobs.parameters import Parameters, RequestError, names, pairs
 from daytally.operators.users import Match
-from daytally.sources.lines import stream_text
+from daytally.sources.lines import stream_files, stream_text
 from daytally.sources.tables import register_mentioned
-from daytally.streaming import ingest
+from daytally.streaming import ingest, payments
 from daytally.streaming import summaries as summary_streams
 from daytally.streaming.runner import await_all
 
@@ -31,15 +31,22 @@ class Job:
     prepare: Callable[[Parameters], Run]
 
 
-def start_job(spark: SparkSession, name: str, parameters: Mapping[str, str]) -> str:
+def start_job(
+    spark: SparkSession,
+    name: str,
+    parameters: Mapping[str, str],
+    jobs: Mapping[str, Job] | None = None,
+) -> str:
     """Run a job to its end and return its reply: a JSON array of rows, or else a short notice.
 
-    A request with an unknown name or parameter is refused before anything is done.
+    The name is looked up in ``jobs``, by default :data:`JOBS`. A request with an unknown name or
+    parameter is refused before anything is done.
     """
-    if name not in JOBS:
-        raise RequestError(f"unknown job {name!r}; there are: {', '.join(JOBS)}")
+    jobs = jobs or JOBS
+    if name not in jobs:
+        raise RequestError(f"unknown job {name!r}; there are: {', '.join(jobs)}")
     given = Parameters(spark, parameters)
-    run = JOBS[name].prepare(given)
+    run = jobs[name].prepare(given)
     given.refuse_unread()
     reply = run()
     return reply if isinstance(reply, str) else f"{name} finished"
@@ -76,7 +83,8 @@ def _month(given: Parameters) -> Run:
 
 
 def _copy(root: Callable, given: Parameters) -> Run:
-    return partial(transfer.copy_tables, given.source(), given.required("tables", names), root(given))
+    tables = given.required("tables", names)
+    return partial(transfer.copy_tables, given.source(), tables, root(given))
 
 
 def _on_exports(job: Callable, given: Parameters, **options: Callable) -> Run:
@@ -133,6 +141,19 @@ def _user_stream(given: Parameters) -> Run:
     return _stream(partial(summary_streams.start_user_summary, root=given.exports()), given)
 
 
+def _table_stream(job: Callable, given: Parameters, **schemas: str) -> Run:
+    """A job over arriving Parquet files; each of ``schemas`` is named after a landing parameter."""
+    landings = [(given.required(name), schema) for name, schema in schemas.items()]
+    reading, options = given.optional(files_per_batch=int), given.optional(every=str)
+    warehouse = given.warehouse()
+
+    def run() -> None:
+        streams = (stream_files(given.spark, path, schema, **reading) for path, schema in landings)
+        await_all(job(*streams, warehouse, **options))
+
+    return run
+
+
 JOBS = {
     "deal_summary": Job(
         "store one day's gross and paid business", partial(_summary, summaries.summarise_deals)
@@ -195,4 +216,21 @@ JOBS = {
     "ingest_stream": Job(
         "load arriving order item exports", partial(_stream, ingest.start_order_item_ingest)
     ),
+    "status_stream": Job(
+        "keep the job status table current",
+        partial(_table_stream, ingest.start_job_status, landing=ingest.RUN_SCHEMA),
+    ),
+    "takings_stream": Job(
+        "keep the hourly takings per gateway current",
+        partial(_table_stream, payments.start_payment_totals, landing=payments.NOTICE_SCHEMA),
+    ),
+    "match_stream": Job(
+        "match arriving orders with arriving payments",
+        partial(
+            _table_stream,
+            payments.start_payment_matches,
+            orders=payments.ORDER_SCHEMA,
+            payments=payments.NOTICE_SCHEMA,
+        ),
+    ),
 }

@@ -29,10 +29,11 @@ def purge_results(warehouse: Warehouse, now: datetime | None = None) -> DataFram
 
 def job_overview(warehouse: Warehouse) -> DataFrame:
     """Each job's numbers of stored rows and of error rows, beside its latest status."""
+    errors = F.count(job_log.error_message())
     stored = (
         warehouse.job_results.read()
         .groupBy("job_id")
-        .agg(F.count("*").alias("stored_rows"), F.count(job_log.error_message()).alias("error_rows"))
+        .agg(F.count("*").alias("stored_rows"), errors.alias("error_rows"))
     )
     status = warehouse.job_status.read().select("job_id", "last_exec_stat", "last_time_cost")
     return stored.join(status, "job_id", "full").fillna(0, ["stored_rows", "error_rows"])

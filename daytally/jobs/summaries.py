@@ -14,7 +14,7 @@ from daytally.functions.codes import channel_of
 from daytally.functions.dates import day_key_values, summary_date
 from daytally.jobs.intake import Intake, Mode, quarantine
 from daytally.operators import deals, invitations, users
-from daytally.operators.job_log import summary_requests
+from daytally.operators.job_log import DEAL_SUMMARY_PATH, summary_requests
 from daytally.operators.latest import latest_per_key
 from daytally.operators.users import Match
 from daytally.scratch import saved
@@ -24,9 +24,6 @@ from daytally.sources.data_root import DataRoot, Exports
 from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS
 from daytally.sources.records import BAD_DATE
 
-# How the run log names requests for the deal summary.
-DEAL_SUMMARY_PATH = "/job/dealsummary"
-
 
 def summarise_deals(
     root: DataRoot,
@@ -111,7 +108,11 @@ def serve_deal_requests(
     Returns the days' summaries with the number of ``requests`` for each.
     """
     requests = summary_requests(runs, DEAL_SUMMARY_PATH)
-    refused = requests.where(F.col("day").isNull()).select("run_id", "sum_for", F.lit(BAD_DATE))
+    refused = (
+        requests.where(F.col("day").isNull())
+        .select("run_id", "sum_for", F.lit(BAD_DATE))
+        .toDF("line_no", "value", "reason")
+    )
     days = (
         requests.where(F.col("day").isNotNull())
         .groupBy(F.col("day").alias("created_on"))
@@ -121,7 +122,7 @@ def serve_deal_requests(
         items = intake.read(ORDER_ITEMS)
         intake.quarantine()
         served = saved(deals.for_days(items, days), "served")
-    quarantine(warehouse, {("job_runs", "summary_date"): refused.toDF("line_no", "value", "reason")})
+    quarantine(warehouse, {("job_runs", "summary_date"): refused})
     warehouse.deal_summary.upsert(served, DAY_KEY)
     return served
 

@@ -47,7 +47,8 @@ def item_amounts(items: DataFrame) -> DataFrame:
 def deal_totals(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``AMOUNTS`` and ``ORDER_COUNTS`` per group; without ``by``, always exactly one row."""
     sums = [total(name).alias(name) for name in AMOUNTS]
-    orders = item_amounts(items).groupBy(*by, "order_id").agg(*sums, F.bool_or("paid").alias("paid"))
+    any_paid = F.bool_or("paid").alias("paid")
+    orders = item_amounts(items).groupBy(*by, "order_id").agg(*sums, any_paid)
     return orders.groupBy(*by).agg(
         *sums, F.count("*").alias("gross_order"), F.count_if("paid").alias("deal_order")
     )
@@ -62,7 +63,8 @@ def deal_figures() -> list[Column | str]:
 def for_day(items: DataFrame, day: date) -> DataFrame:
     """The summary of one day: a single row, with zeros if nothing was ordered."""
     on = date_literal(day)
-    return deal_totals(items.where(F.col("created_on") == on)).select(*day_keys(on), *deal_figures())
+    totals = deal_totals(items.where(F.col("created_on") == on))
+    return totals.select(*day_keys(on), *deal_figures())
 
 
 def for_every_day(items: DataFrame) -> DataFrame:

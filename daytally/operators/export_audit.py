@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.codes import is_paid
 from daytally.functions.dates import date_literal
 from daytally.functions.delimited import Escapes, split_fields
 from daytally.functions.numbers import total
+from daytally.operators.deals import item_amounts
 from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, Field, Layout
 from daytally.sources.records import is_bad, parse_lines
 
@@ -58,3 +60,54 @@ def plain_split_audit(item_lines: DataFrame) -> DataFrame:
             total("misread_fee").alias("misread_fee"),
         )
     )
+
+
+def late_lines(items: DataFrame) -> DataFrame:
+    """Per day, the item lines and their fee that came only after a line of some later day.
+
+    That is what a summary taken at the end of the day misses. A day closes at the first line of
+    any later one, which is found from one row per day, so the lines themselves are never sorted.
+    """
+    later_days = Window.orderBy(F.desc("created_on")).rowsBetween(Window.unboundedPreceding, -1)
+    days = items.groupBy("created_on").agg(F.min("line_no").alias("opened_at"))
+    closings = days.select("created_on", F.min("opened_at").over(later_days).alias("closed_at"))
+    late, fee = F.col("line_no") > F.col("closed_at"), F.col("fee")
+    # One row per date is bounded by the calendar, and so always small enough to broadcast.
+    return (
+        items.join(F.broadcast(closings), "created_on")
+        .groupBy("created_on")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(late).alias("late_lines"),
+            total(F.when(late, fee)).alias("late_gmv"),
+            total(F.when(late & is_paid(), fee)).alias("late_deal"),
+        )
+    )
+
+
+def resent_changes(items: DataFrame) -> DataFrame:
+    """Items sent more than once, by their first and last status, and what restating them moves."""
+
+    def change(amount: str) -> Column:
+        return (F.max_by(amount, "line_no") - F.min_by(amount, "line_no")).alias(amount)
+
+    histories = (
+        item_amounts(items)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min_by("status", "line_no").alias("first_status"),
+            F.max_by("status", "line_no").alias("last_status"),
+            change("gmv"),
+            change("deal"),
+        )
+    )
+    return (
+        histories.where(F.col("lines") > 1)
+        .groupBy("first_status", "last_status")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.sum("gmv").alias("gmv_change"),
+            F.sum("deal").alias("deal_change"),
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import exact_date, plus_seconds, time_literal, whole_seconds
 from daytally.functions.json_text import as_integer, as_text, json_members
 from daytally.functions.numbers import total
+from daytally.operators.calendar import fill_days
 from daytally.operators.latest import latest_per_key
 from daytally.operators.skew import salted_join
 
@@ -24,6 +25,10 @@ ERROR_ROWID = "1"
 SUCCEEDED = 1
 FAILED = -1
 
+# How the run log names requests for the deal, reference and user summary.
+DEAL_SUMMARY_PATH = "/job/dealsummary"
+SUMMARY_PATHS = (DEAL_SUMMARY_PATH, "/job/refsummary", "/job/usersummary")
+
 
 def status_writes(runs: DataFrame) -> DataFrame:
     """The status row written by each finished run of a stored job."""
@@ -43,10 +48,41 @@ def latest_status(runs: DataFrame) -> DataFrame:
 
 def summary_requests(runs: DataFrame, job_path: str) -> DataFrame:
     """A summary job's requests with the ``day`` asked for, which is null if it is malformed."""
-    typed = F.col("sum_for")
-    day = F.when(typed.isNull(), F.to_date("started_at") - 1).otherwise(exact_date(typed))
     requests = runs.where(F.col("job_path") == job_path)
-    return requests.select("run_id", "sum_for", day.alias("day")).distinct()
+    return requests.select("run_id", "sum_for", _requested_day().alias("day")).distinct()
+
+
+def summary_gaps(runs: DataFrame) -> DataFrame:
+    """The days that each summary job still owes, with the runs that failed or were stopped.
+
+    A job owes the eve of every day that the log spans, until a run for that date has succeeded.
+    """
+    stopped, failed = F.col("stopped"), F.col("failed")
+    requests = runs.where(F.col("job_path").isin(*SUMMARY_PATHS))
+    eves = requests.select("job_path", _eve().alias("sum_for")).distinct()
+    attempts = (
+        requests.select(
+            "run_id",
+            "job_path",
+            _requested_day().alias("sum_for"),
+            F.col("finished_at").isNull().alias("stopped"),
+            F.col("error_text").isNotNull().alias("failed"),
+        )
+        .distinct()
+        .groupBy("job_path", "sum_for")
+        .agg(
+            F.count_if(~stopped & ~failed).alias("successes"),
+            F.count_if(~stopped & failed).alias("failed_runs"),
+            F.count_if(stopped).alias("stopped_runs"),
+        )
+    )
+    return (
+        fill_days(eves, "sum_for", ["job_path"])
+        .join(attempts, ["job_path", "sum_for"], "left")
+        .fillna(0)
+        .where(F.col("successes") == 0)
+        .drop("successes")
+    )
 
 
 def as_stored(results: DataFrame) -> DataFrame:
@@ -117,5 +153,14 @@ def failures_by_kind(results: DataFrame) -> DataFrame:
     )
 
 
+def _eve() -> Column:
+    return F.to_date("started_at") - 1
+
+
+def _requested_day() -> Column:
+    typed = F.col("sum_for")
+    return F.when(typed.isNull(), _eve()).otherwise(exact_date(typed))
+
+
 def _finished_stored_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("job_id").isNotNull() & F.col("finished_at").isNotNull())

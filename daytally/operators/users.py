@@ -39,11 +39,16 @@ def channel_counts(profiles: DataFrame, match: Match = Match.USER_ID) -> DataFra
     )
 
 
+def active_records(users: DataFrame) -> DataFrame:
+    """The number of ``records`` per active ``user_id`` and ``created_on``."""
+    return _active(users).groupBy("user_id", "created_on").agg(F.count("*").alias("records"))
+
+
 def signups(users: DataFrame, channels: DataFrame) -> DataFrame:
     """``net_increase`` per ``created_on`` and ``channel``, given the :func:`channel_counts`."""
-    records = _active(users).groupBy("user_id", "created_on").agg(F.count("*").alias("records"))
     return (
-        records.join(channels, "user_id")
+        active_records(users)
+        .join(channels, "user_id")
         .groupBy("created_on", "channel")
         .agg(F.sum(F.col("records") * F.col("profiles")).alias("net_increase"))
     )

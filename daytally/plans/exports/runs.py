@@ -12,7 +12,7 @@ from daytally.operators import export_audit
 from daytally.operators.rejoin import rejoin_records
 from daytally.parallel import in_parallel
 from daytally.plans import SALE_DAY
-from daytally.scratch import scratch_folder
+from daytally.scratch import saved, scratch_folder
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources import layouts
 from daytally.sources.data_root import Exports, Snapshots
@@ -72,6 +72,19 @@ def export_plain_split_audit(spark: SparkSession, data_root: str) -> DataFrame:
     return export_audit.plain_split_audit(Exports(spark, data_root).lines(layouts.ORDER_ITEMS))
 
 
+def export_late_lines(spark: SparkSession, data_root: str) -> DataFrame:
+    """How much of each day's business reached the export only after the day had closed."""
+    items = Exports(spark, data_root).good_records(layouts.ORDER_ITEMS, numbered=True)
+    needed = items.select("line_no", "created_on", "fee", "status")
+    return export_audit.late_lines(saved(needed, "items"))
+
+
+def export_resent_changes(spark: SparkSession, data_root: str) -> DataFrame:
+    """The changes of status among order items that were sent again, and the money they move."""
+    items = Exports(spark, data_root).good_records(layouts.ORDER_ITEMS, numbered=True)
+    return export_audit.resent_changes(items)
+
+
 def export_rejects(spark: SparkSession, data_root: str) -> DataFrame:
     """Every malformed line of the four exports with its reason, from the rejects table."""
     return loading.quarantine_exports(Exports(spark, data_root), Warehouse.in_scratch(spark))

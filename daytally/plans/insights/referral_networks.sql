@@ -2,7 +2,9 @@ WITH RECURSIVE links AS (
     FROM register_refs WHERE status IN (1, 2) AND inviter_id <> invitee_id
 ),
 edges AS (
-    SELECT inviter_id AS a, invitee_id AS b FROM links UNION SELECT invitee_id, inviter_id FROM links
+    SELECT inviter_id AS a, invitee_id AS b FROM links
+    UNION
+    SELECT invitee_id, inviter_id FROM links
 ),
 reached AS (
     SELECT a AS origin, a AS user_id FROM edges GROUP BY a HAVING a < min(b)

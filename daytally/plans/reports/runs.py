@@ -48,6 +48,11 @@ def sql_concurrent_job_runs(spark: SparkSession, data_root: str) -> DataFrame:
     return _report(spark, data_root, "concurrent_job_runs")
 
 
+def sql_job_run_health(spark: SparkSession, data_root: str) -> DataFrame:
+    """Runs, failures, stops and running time of each job on each day."""
+    return _report(spark, data_root, "job_run_health")
+
+
 def sql_shop_revenue(spark: SparkSession, data_root: str) -> DataFrame:
     """The paid business of the shops that sell dearer items."""
     return _report(spark, data_root, "shop_revenue")
@@ -68,6 +73,11 @@ def sql_payment_reconciliation(spark: SparkSession, data_root: str) -> DataFrame
     return _report(spark, data_root, "payment_reconciliation")
 
 
+def sql_order_fee_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
+    """Orders whose fee is not the sum of their items, or that only one of the two tables has."""
+    return _report(spark, data_root, "order_fee_reconciliation")
+
+
 def sql_lapsed_buyers(
     spark: SparkSession, data_root: str, since: date = SALE_MONTH_START
 ) -> DataFrame:

@@ -5,4 +5,6 @@ WHERE status = 1
         FROM shop_orders
         WHERE buyer_id = account.id AND created_at < DATE '2015-03-01' AND status NOT IN (0, -6, -7)
     )
-    AND NOT EXISTS (FROM shop_orders WHERE buyer_id = account.id AND created_at >= DATE '2015-03-01')
+    AND NOT EXISTS (
+        FROM shop_orders WHERE buyer_id = account.id AND created_at >= DATE '2015-03-01'
+    )

@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT n::INT AS offset_months, strftime(DATE '2015-03-01' + to_months(n), '%Y-%m') AS month_text
+    SELECT
+        n::INT AS offset_months,
+        strftime(DATE '2015-03-01' + to_months(n), '%Y-%m') AS month_text
     FROM range(-6, 1) AS offsets (n)
 )
 SELECT

@@ -8,7 +8,7 @@ from daytally.functions.dates import day_key_values
 from daytally.jobs import summaries
 from daytally.jobs.dispatch import start_job
 from daytally.jobs.nightly import stored_figures
-from daytally.operators import deals, overview, users
+from daytally.operators import deals, job_log, overview, summary_audit, users
 from daytally.operators.latest import earliest_per_key
 from daytally.operators.users import Match
 from daytally.plans import SALE_DAY
@@ -139,5 +139,27 @@ def daily_overview(spark: SparkSession, data_root: str) -> DataFrame:
     return overview.side_by_side(read(ORDER_ITEMS), read(INVITATIONS), signups)
 
 
+def deal_summary_bridge(spark: SparkSession, data_root: str) -> DataFrame:
+    """Where each day's gross business went: unpaid, cancelled, timed out, returned or kept."""
+    return summary_audit.deal_bridge(Exports(spark, data_root).good_records(ORDER_ITEMS))
+
+
+def deal_summary_anomalies(spark: SparkSession, data_root: str) -> DataFrame:
+    """Whether each day's number of orders is a spike, a drop or usual for its weekday."""
+    items = Exports(spark, data_root).good_records(ORDER_ITEMS)
+    return summary_audit.unusual_days(deals.for_every_day(items))
+
+
+def user_summary_match_audit(spark: SparkSession, data_root: str) -> DataFrame:
+    """How user totals differ between matching profiles by user id and by their own id."""
+    read = Exports(spark, data_root).good_records
+    return summary_audit.match_differences(read(USERS), read(PROFILES))
+
+
+def summary_run_gaps(spark: SparkSession, data_root: str) -> DataFrame:
+    """The days for which, by the run log, a summary job has never succeeded."""
+    return job_log.summary_gaps(ParquetFolder(spark, data_root).table("job_runs"))
+
+
 def _workplace(spark: SparkSession, data_root: str) -> tuple[Exports, Warehouse]:
     return Exports(spark, data_root), Warehouse.in_scratch(spark)

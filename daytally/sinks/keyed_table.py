@@ -41,7 +41,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         self._history.append(rows.withColumn("tier", F.lit("recent")))
         folder = self._history.location
-        if (folder / _RECENT).file_count() > max(self._loose_files, (folder / _MERGED).file_count()):
+        recent_files, merged_files = ((folder / tier).file_count() for tier in (_RECENT, _MERGED))
+        if recent_files > max(self._loose_files, merged_files):
             self.compact()
 
     def compact(self) -> None:

@@ -10,6 +10,12 @@ from daytally.sources.layouts import ORDER_ITEMS
 from daytally.sources.records import accepted, parse_lines, rejected
 from daytally.streaming.runner import quarantine_batch, start, store_batch
 
+# The columns read from arriving run records.
+RUN_SCHEMA = (
+    "run_id bigint, job_id string, started_at timestamp_ntz, finished_at timestamp_ntz, "
+    "error_text string"
+)
+
 
 def start_order_item_ingest(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None

@@ -13,6 +13,10 @@ from daytally.functions.numbers import total
 from daytally.sinks.warehouse import Warehouse
 from daytally.streaming.runner import start, store_batch
 
+# The columns read from arriving orders and payment notices.
+ORDER_SCHEMA = "id bigint, buyer_id bigint, created_at timestamp_ntz"
+NOTICE_SCHEMA = "id bigint, order_id bigint, gateway string, amount bigint, paid_at timestamp_ntz"
+
 
 def start_payment_totals(
     notices: DataFrame, warehouse: Warehouse, every: str | None = None

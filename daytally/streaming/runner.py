@@ -12,13 +12,15 @@ from daytally.files import Location
 from daytally.sinks.table import Table
 from daytally.sinks.warehouse import Warehouse
 
-# State that grows with orders and payments belongs on the executors' disks, not their heaps, and
-# a batch should checkpoint only what it changed. A session's own choice of either is respected.
+# State that grows with orders and payments belongs on the executors' disks, not their heaps. A
+# batch should checkpoint only what it changed, and not look up every key just to count the rows.
+# A session's own choice of any of these is respected.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -54,7 +54,8 @@ _ORDER_EXTRAS = [
     *('{"source":"\\q","tags":["a"]}', '{"tags":["a"]}]}', '{"tags":{"a":["b"]}}'),
 ]
 _RESULTS = [
-    *('{"label":"a","n":1,"fee":-5}', '{"label":"\\u0061","n":2}', '{"label":"A","fee":5000000000}'),
+    *('{"label":"a","n":1,"fee":-5}', '{"label":"\\u0061","n":2}'),
+    '{"label":"A","fee":5000000000}',
     *('{"label":1,"n":"2","fee":3.0}', '{"label":null,"n":1e2,"fee":99999999999999999999}', "{}"),
     *('{"Label":"a","N":4}', '{"label":"","n":[1]}', '{"label":"cut","n":1', '{"n":1} x', "[1]"),
     *('{"error":"Timeout: a: b"}', '{"error":" Timeout"}', '{"error":"Time\\u006fut\\u003a x"}'),
@@ -87,7 +88,8 @@ def write_marketplace(folder: Path, size: int, seed: int = 1) -> Path:
     """Write all tables, each with about ``size`` rows."""
     maker = _Maker(random.Random(seed), size)
     for name in COLUMNS:
-        write_table(folder, name, maker.lines(EXPORTS[name]) if name in EXPORTS else maker.rows(name))
+        rows = maker.lines(EXPORTS[name]) if name in EXPORTS else maker.rows(name)
+        write_table(folder, name, rows)
     return folder
 
 
