@@ -13,10 +13,9 @@ from daytally.functions.dates import exact_date
 
 NULL_MARKER = r"\N"
 
-# Stand-ins that let a plain split find the true fields. Once every escaped backslash carries
-# its tag, two backslashes in a row can only begin a stand-in, so no data can be taken for one.
-_MASKED_BACKSLASH = r"\\b"
-_MASKED_COMMA = r"\\c"
+# A comma and the field after it. The repeats are possessive, so that a field with any number of
+# escapes is matched in one pass and without recursion.
+_NEXT_FIELD = r"(?s),([^,\\]*+(?:\\.?[^,\\]*+)*+)"
 
 
 class Escapes(StrEnum):
@@ -33,12 +32,13 @@ class Escapes(StrEnum):
 def cut(line: Column, escapes: Escapes = Escapes.DECODE) -> Column:
     """Cut a line into one piece per field. :func:`field_text` turns a piece into its value.
 
-    The steps are apart so that a reader decodes only the few fields it wants.
+    The steps are apart so that a reader decodes only the few fields it wants. Most lines have no
+    comma after a backslash, and take a plain split, which is several times faster than a pattern.
     """
     if escapes == Escapes.DECODE:
-        masked = _replace(_replace(line, r"\\", _MASKED_BACKSLASH), r"\,", _MASKED_COMMA)
-        line = F.when(line.contains(r"\,") | line.contains(r"\\"), masked).otherwise(line)
-    elif escapes == Escapes.DROP:
+        matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
+        return F.when(line.contains(r"\,"), matched).otherwise(F.split(line, ","))
+    if escapes == Escapes.DROP:
         line = _replace(line, r"\,", "")
     return F.split(line, ",")
 
@@ -47,10 +47,8 @@ def field_text(piece: Column, escapes: Escapes = Escapes.DECODE) -> Column:
     """The text of a piece made by :func:`cut`."""
     if escapes != Escapes.DECODE:
         return piece
-    unmasked = _replace(_replace(piece, _MASKED_COMMA, ","), _MASKED_BACKSLASH, r"\\")
-    return F.when(~piece.contains("\\"), piece).when(
-        piece != NULL_MARKER, F.regexp_replace(unmasked, r"(?s)\\(.)", "$1")
-    )
+    decoded = F.regexp_replace(piece, r"(?s)\\(.)", "$1")
+    return F.when(~piece.contains("\\"), piece).when(piece != NULL_MARKER, decoded)
 
 
 def split_fields(line: Column, escapes: Escapes = Escapes.DECODE) -> Column:

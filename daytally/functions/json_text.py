@@ -1,5 +1,7 @@
 """Rows as JSON text, and strict reading of such text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def row_as_json() -> Column:
     return F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
 
 
+def json_array(documents: Iterable[str]) -> str:
+    """JSON texts as the text of one array, which is the form of every reply."""
+    return f"[{','.join(documents)}]"
+
+
 def json_members(column: str, *names: str) -> Column:
     """The named members as a struct of variants; null unless the text is exactly one object."""
     return F.expr(json_members_sql(column, *names))

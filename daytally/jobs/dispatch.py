@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally import reports
 from daytally.functions.dates import parse_date
-from daytally.functions.json_text import row_as_json
+from daytally.functions.json_text import json_array, row_as_json
 from daytally.jobs import housekeeping, loading, nightly, sql, summaries, transfer
 from daytally.jobs.intake import Mode
 from daytally.jobs.parameters import Parameters, RequestError, names, pairs
@@ -54,7 +54,7 @@ def start_job(
 
 def _replying(run: Callable[[], DataFrame]) -> Run:
     """Reply with a job's rows. Only for jobs that give a few rows per day or per export."""
-    return lambda: "[" + ",".join(text for (text,) in run().select(row_as_json()).collect()) + "]"
+    return lambda: json_array(text for (text,) in run().select(row_as_json()).collect())
 
 
 def _summary(job: Callable, given: Parameters, **more: Callable) -> Run:
@@ -119,6 +119,11 @@ def _sql(given: Parameters) -> Run:
     return run
 
 
+def _results(given: Parameters) -> Run:
+    options = given.optional(day=parse_date, size=int, now=datetime.fromisoformat)
+    return partial(sql.read_results, given.warehouse(), given.required("job_id"), **options)
+
+
 def _purge(given: Parameters) -> Run:
     options = given.optional(now=datetime.fromisoformat)
     return partial(housekeeping.purge_results, given.warehouse(), **options)
@@ -188,7 +193,7 @@ JOBS = {
     "load_table": Job("load an export into a catalog table", _load),
     "upsert_order_items": Job(
         "apply the order item export to the keyed table",
-        partial(_on_exports, loading.upsert_order_items, loads=int, mode=Mode),
+        partial(_on_exports, loading.upsert_order_items, loads=int, mode=Mode, export_no=int),
     ),
     "quarantine": Job(
         "store the malformed lines of the four exports",
@@ -196,6 +201,7 @@ JOBS = {
     ),
     "strict_check": Job("say which exports would stop a strict summary", _check),
     "sql": Job("run a statement or report; with job_id, store its rows", _sql),
+    "read_results": Job("show the live rows that a SQL job stored on one day", _results),
     "purge_results": Job("take expired rows out of the results table", _purge),
     "rebuild_results": Job(
         "rebuild the results table from the logs",

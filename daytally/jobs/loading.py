@@ -1,5 +1,6 @@
 """Load exports into typed tables, and check them before a job depends on them."""
 
+import time
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -30,15 +31,24 @@ def load_catalog_table(
 
 
 def upsert_order_items(
-    root: Exports, warehouse: Warehouse, loads: int = 1, mode: Mode = Mode.QUARANTINE
+    root: Exports,
+    warehouse: Warehouse,
+    loads: int = 1,
+    mode: Mode = Mode.QUARANTINE,
+    export_no: int | None = None,
 ) -> DataFrame:
     """Write each good line to the keyed order item table, where an id's last line wins.
 
-    The export is applied as ``loads`` ranges of line numbers, each committed on its own.
+    The export is applied as ``loads`` ranges of line numbers, each committed on its own. Line
+    numbers start again in every export, so between exports the greater ``export_no`` wins. By
+    default that is the time of this call; give it when applying exports out of order.
     """
+    if loads < 1:
+        raise ValueError(f"loads must be at least 1, but is {loads}")
+    export_no = time.time_ns() if export_no is None else export_no
     table = warehouse.current_order_items
     with Intake(root, warehouse, mode) as intake:
-        items = intake.read(ORDER_ITEMS, numbered=True)
+        items = intake.read(ORDER_ITEMS, numbered=True).withColumn("export_no", F.lit(export_no))
         intake.quarantine()
         first, last = items.agg(F.min("line_no"), F.max("line_no")).first()
         if first is not None:
@@ -46,7 +56,7 @@ def upsert_order_items(
             for start in range(first, last + 1, span):
                 end = min(start + span - 1, last)
                 table.upsert(items.where(F.col("line_no").between(start, end)))
-    return table.read()
+    return table.read().drop("export_no")
 
 
 def quarantine_exports(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import session_now, time_literal
-from daytally.functions.json_text import row_as_json
+from daytally.functions.json_text import json_array, row_as_json
 from daytally.functions.sql_helpers import define_helpers, expand_short_forms
 from daytally.operators.job_log import DEFAULT_TTL, ERROR_ROWID, FAILED, SUCCEEDED
 from daytally.sinks.warehouse import Warehouse
@@ -85,7 +85,7 @@ def answer(
 ) -> str:
     """The :func:`answer_rows` as one JSON array text. A failing statement raises its error."""
     rows = sorted(answer_rows(spark, statement, size, order, today, args).collect())
-    return "[" + ",".join(row.result for row in rows) + "]"
+    return json_array(row.result for row in rows)
 
 
 def store_results(
@@ -137,6 +137,20 @@ def store_results(
     return warehouse.job_results.read(job_id, now.date())
 
 
+def read_results(
+    warehouse: Warehouse,
+    job_id: str,
+    day: date | None = None,
+    size: int = DEFAULT_SIZE,
+    now: datetime | None = None,
+) -> str:
+    """Like :func:`answer`, for the live rows that a job stored on ``day``, by default today."""
+    now = now or session_now(warehouse.spark)
+    live = warehouse.job_results.live(now, job_id, day or now.date())
+    rows = live.select("result").orderBy(F.desc("result")).take(size)
+    return json_array(row.result for row in rows)
+
+
 def _error_json(error: Exception) -> str:
     message = str(error).partition("\n\tat ")[0]
     return json.dumps({"error": f"{type(error).__name__}: {message}"}, separators=(",", ":"))

@@ -1,12 +1,13 @@
 """Group paying buyers by how recently, how often and how much they buy."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.numbers import total
 from daytally.operators.buyers import purchases
+from daytally.parallel import in_parallel
 from daytally.scratch import saved
 
 _MEASURES = ("recency_days", "order_count", "paid_fee")
@@ -27,12 +28,13 @@ def buyer_measures(orders: DataFrame) -> DataFrame:
     return buyers.select("buyer_id", recency, "order_count", "paid_fee")
 
 
-def buyer_segments(orders: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+def buyer_segments(orders: DataFrame, segments: int = 4, starts: int = 6) -> DataFrame:
     """The :func:`buyer_measures` with a k-means ``segment``, numbered from the lowest spending.
 
     A buyer is a point of standardised logarithms of the three measures. K-means iterates over
     the centres of mass of a fine grid, whose number of cells hardly grows with the buyers; each
-    buyer then goes to the nearest centre by their own point.
+    buyer then goes to the nearest centre by their own point. A single fit can settle badly, so
+    the most compact of several ``starts`` is taken.
     """
     buyers = saved(buyer_measures(orders), "buyers")
     points = _standardised(buyers)
@@ -42,9 +44,9 @@ def buyer_segments(orders: DataFrame, segments: int = 4, seed: int = 1) -> DataF
         .select(array_to_vector(F.col("point")).alias("features"), "buyers"),
         "cells",
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return buyers.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, weightCol="buyers", tol=0.01, maxIter=100).fit(cells)
+    model = _best_fit(cells, segments, starts)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     candidates = (
         F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("segment"))
@@ -54,6 +56,14 @@ def buyer_segments(orders: DataFrame, segments: int = 4, seed: int = 1) -> DataF
     return points.select(*buyers.columns, nearest.alias("segment"))
 
 
+def _best_fit(cells: DataFrame, segments: int, starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="buyers", tol=0.01, maxIter=100).fit(cells)
+
+    models = in_parallel(cells.sparkSession, fit, range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(buyers: DataFrame) -> DataFrame:
     logarithms = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logarithms)).first()

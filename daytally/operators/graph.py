@@ -119,7 +119,7 @@ def components(edges: DataFrame) -> DataFrame:
     labels, _ = phases.pop()
     for merged, size in reversed(phases):
         labels = saved(_relabel(merged, "component", labels, size).unionByName(labels), "labels")
-    return labels
+    return labels.select("node", "component")
 
 
 def _hand_up(climbing: DataFrame, size: int) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.delimited import ends_in_escape
-from daytally.scratch import saved
+from daytally.scratch import lookup_table
+
+# A piece is described by two numbers, so this many take some tens of megabytes.
+_PIECES_TO_BROADCAST = 1_000_000
 
 
 def rejoin_records(lines: DataFrame, block_size: int = 65536) -> DataFrame:
@@ -16,7 +19,10 @@ def rejoin_records(lines: DataFrame, block_size: int = 65536) -> DataFrame:
     number, first = F.col("line_no"), F.col("first_line_no")
     open_lines = _runs(lines.where(ends_in_escape(F.col("line"))).select("line_no"), block_size)
     members = F.when(number == first, F.array(number, number + 1)).otherwise(F.array(number + 1))
-    pieces = saved(open_lines.select(F.explode(members).alias("line_no"), first), "pieces")
+    pieces = open_lines.select(F.explode(members).alias("line_no"), first)
+    pieces = lookup_table(pieces, "pieces", _PIECES_TO_BROADCAST)
+    # The inner join implies this filter. With it on both joins, they share any shuffle of lines.
+    lines = lines.where(number.isNotNull())
     whole = lines.join(pieces, "line_no", "left_anti").select(
         "line_no", F.lit(1).alias("line_count"), "line"
     )

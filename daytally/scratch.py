@@ -42,15 +42,18 @@ def scratch_released() -> Iterator[None]:
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, free of lineage.
-
-    Spark knows the table's true size, so a join broadcasts it if it is small and shuffles if not.
-    """
+    """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
     path = (scratch_folder(rows.sparkSession, label) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame, label: str, broadcast_up_to: int) -> DataFrame:
+    """Save and count narrow ``rows``. Joins broadcast that many, and shuffle if there are more."""
+    table = saved(rows, label)
+    return table.hint("broadcast") if table.count() <= broadcast_up_to else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again."""

@@ -53,7 +53,10 @@ class Warehouse:
             partition_by=("year_month",),
         )
         self.current_order_items = KeyedTable(
-            root / "current_order_items", _ORDER_ITEM, key=["id"], version=["line_no"]
+            root / "current_order_items",
+            f"{_ORDER_ITEM}, export_no bigint",
+            key=["id"],
+            version=["export_no", "line_no"],
         )
         self.rejects = Table(
             root / "rejects",

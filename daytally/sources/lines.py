@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.scratch import saved
+from daytally.scratch import lookup_table, saved
 
 LINE_SCHEMA = "line_no bigint, line string"
 
+# About 50 MB of paths and offsets, which describe 30 TB of text.
+_SPLITS_TO_BROADCAST = 250_000
+
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
@@ -65,5 +68,5 @@ def _numbered(text: DataFrame) -> DataFrame:
     numbers_used = F.col("size") + (F.col("file_block_start") == 0).cast("int")
     last_line_no = F.sum(numbers_used).over(Window.orderBy(*split)) - 1
     shifts = splits.select(*split, (last_line_no - F.col("last")).alias("shift"))
-    line_no = F.col("serial") + F.col("shift")
-    return lines.join(saved(shifts, "splits"), split).select(line_no.alias("line_no"), "line")
+    placed = lines.join(lookup_table(shifts, "splits", _SPLITS_TO_BROADCAST), split)
+    return placed.select((F.col("serial") + F.col("shift")).alias("line_no"), "line")

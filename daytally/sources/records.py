@@ -4,6 +4,9 @@ A frame of records has the layout's fields and three more columns: ``line_no``,
 record as export text) and ``reason``, which says what is wrong and is null for a good record.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +47,20 @@ def parse_lines(lines: DataFrame, layout: Layout, escapes: Escapes = Escapes.DEC
 
 
 def judge_rows(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Records from typed rows, of which only those with a null in a required field are bad."""
-    typed = rows.select(
+    """Records from typed rows, of which only those that lack a required field are bad.
+
+    Good and bad rows are scanned apart. The first scan can then leave out all other columns, and
+    the second, which needs them for ``value``, skips every row group without a null.
+    """
+    columns = [
         F.lit(None).cast("bigint").alias("line_no"),
-        *(rows[f.position].try_cast(f.data_type).alias(f.name) for f in layout.fields),
+        *(_converted(rows, field).alias(field.name) for field in layout.fields),
         encode_record(rows.schema).alias("value"),
-    )
-    return typed.withColumn("reason", _unreadable(layout))
+    ]
+    lacking = (_lacks(rows, field) for field in layout.fields if field.required)
+    bad = reduce(or_, lacking, F.lit(False))
+    good_records = rows.where(~bad).select(*columns, F.lit(None).cast("string").alias("reason"))
+    return good_records.union(rows.where(bad).select(*columns, _unreadable(layout)))
 
 
 def is_bad() -> Column:
@@ -67,6 +77,18 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(is_bad()).select("line_no", "value", "reason")
 
 
+def _converted(rows: DataFrame, field: Field) -> Column:
+    return rows[field.position].try_cast(field.data_type)
+
+
+def _lacks(rows: DataFrame, field: Field) -> Column:
+    """Every timestamp has a date, so there the test is put to the column, where a scan sees it."""
+    _, stored_type = rows.dtypes[field.position]
+    if field.data_type == "date" and stored_type.startswith("timestamp"):
+        return rows[field.position].isNull()
+    return _converted(rows, field).isNull()
+
+
 def _unreadable(layout: Layout) -> Column:
     checks = [
         F.when(F.col(field.name).isNull(), reason)

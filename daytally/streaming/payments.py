@@ -51,25 +51,25 @@ def start_payment_matches(
 ) -> list[StreamingQuery]:
     """Store once each payment made ``within_seconds`` of its order, whichever arrives first.
 
-    The join key includes the clock hour: a payment has its own, an order each hour that its time
-    to pay touches. The notices of one order id are thus spread over the state, and an order is
-    compared only with those near it in time.
+    The join key includes the date: a payment has its own, an order each date that its time to pay
+    touches. Notices that name one order id for months on end are thus spread over the state,
+    while nearly every order is held only once.
     """
     created, paid = F.col("created_at"), F.col("paid_at")
     deadline = plus_seconds(created, F.lit(within_seconds))
-    hours = F.sequence(hour_start(created), hour_start(deadline), F.expr("INTERVAL 1 HOUR"))
+    days = F.sequence(F.unix_date(F.to_date(created)), F.unix_date(F.to_date(deadline)))
     payable = orders.select(
-        F.col("id").alias("order_id"), "buyer_id", created, F.explode(hours).alias("hour")
+        F.col("id").alias("order_id"), "buyer_id", created, F.explode(days).alias("day")
     )
     payments = (
         notices.where((F.col("amount") > 0) & F.col("order_id").isNotNull() & paid.isNotNull())
         .select(F.col("id").alias("pay_id"), "order_id", "amount", paid)
         .dropDuplicates(["pay_id"])
-        .withColumn("hour", hour_start(paid))
+        .withColumn("day", F.unix_date(F.to_date(paid)))
     )
     delay = whole_seconds(created, paid).alias("delay_seconds")
     matches = (
-        payments.join(payable, ["order_id", "hour"])
+        payments.join(payable, ["order_id", "day"])
         .where(paid.between(created, deadline))
         .select("pay_id", "order_id", "buyer_id", "amount", delay)
     )

@@ -1,6 +1,8 @@
-"""Compare a Spark result with the DuckDB statement that defines it."""
+"""Compare a Spark result with expected rows, or with the DuckDB statement that defines it."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,18 @@ def database_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def rows_of(statement: str, folder: Path | str) -> list[tuple]:
+    with database_over(folder) as database:
+        return database.sql(statement).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` has been collected, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) -> None:
     """Same column names and types, and the same rows equally often, in any order."""
     with database_over(folder) as database:

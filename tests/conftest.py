@@ -3,12 +3,18 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daytally.session import build_session
 from daytally.sinks.warehouse import Warehouse
 from tests.marketplace import write_marketplace
 
+# Short queries are over before the JVM's optimising compiler could pay for itself.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,10 +23,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any step that gives a zone to zoneless times.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }
@@ -29,6 +35,36 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from a schema and tuples, without starting a Python worker."""
+
+    def make(columns: str, rows):
+        schema = StructType.fromDDL(columns)
+        named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+    return make
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A marketplace of ordinary data."""
@@ -45,6 +81,12 @@ def empty_tables(tmp_path_factory) -> str:
     return str(write_marketplace(tmp_path_factory.mktemp("empty"), size=0))
 
 
+@pytest.fixture(params=["awkward", "sample", pytest.param("empty", marks=pytest.mark.exhaustive)])
+def tables(request) -> str:
+    """Each of the three marketplaces in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

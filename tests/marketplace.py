@@ -93,9 +93,31 @@ def write_marketplace(folder: Path, size: int, seed: int = 1) -> Path:
     return folder
 
 
-def export_line(table: str, **values: object) -> str:
-    """The export text of a row of ``table``. Columns that are left out are null."""
-    return ",".join(_encoded(table, values))
+def write_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def item_line(item: int, order: int, fee: object, status: int, day: int, quantity: int = 1) -> str:
+    """An order item's export line. Here and below, ``day`` is a day of March 2015."""
+    values = {"id": item, "order_id": order, "fee": fee, "status": status, "quantity": quantity}
+    return _line("order_items", day, product_name="cup, large", **values)
+
+
+def invitation_line(ref_type: object, status: int, day: int) -> str:
+    return _line("register_refs", day, ref_type=ref_type, status=status, greeting="hi, you")
+
+
+def user_line(user: int, status: int, day: int) -> str:
+    return _line("shop_users", day, id=user, status=status, tags="a,b")
+
+
+def profile_line(profile: int, user: int, channel: int) -> str:
+    return _line("user_profiles", 1, id=profile, user_id=user, channel=channel, bio="ends in \\")
+
+
+def _line(table: str, day: int, **values: object) -> str:
+    return ",".join(_encoded(table, {"created_at": datetime(2015, 3, day, 12), **values}))
 
 
 def _encoded(table: str, row: dict) -> list[str]:
