@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
+
 from daytally.jobs.dispatch import JOBS, Job, start_job
 from daytally.jobs.intake import BadInputError
 from daytally.jobs.parameters import RequestError
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(start_job(build_session(), arguments.job, dict(arguments.parameters), jobs))
     except RequestError as error:
         parser.error(str(error))
-    except (BadInputError, FileNotFoundError) as error:
+    except (AnalysisException, BadInputError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

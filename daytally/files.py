@@ -82,11 +82,14 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def new_folder(self, label: str) -> NewFolder:
         """Make a folder below this one, under a name that no other run uses."""
         folder = NewFolder(self.spark, (self / f"{plain_name(label)}-{uuid.uuid4().hex}").path)
-        file_system, path = folder._resolve()
-        file_system.mkdirs(path)
+        folder.make_folder()
         return folder
 
     def _resolve(self):

@@ -12,7 +12,7 @@ from daytally.functions.dates import parse_date
 from daytally.functions.json_text import json_array, row_as_json
 from daytally.jobs import housekeeping, loading, nightly, sql, summaries, transfer
 from daytally.jobs.intake import Mode
-from daytally.jobs.parameters import Parameters, RequestError, names, pairs
+from daytally.jobs.parameters import Parameters, RequestError, count, names, pairs
 from daytally.operators.users import Match
 from daytally.sources.lines import stream_files, stream_text
 from daytally.sources.tables import register_mentioned
@@ -105,10 +105,10 @@ def _sql(given: Parameters) -> Run:
     statement = given.optional(report=reports.statement).get("report") or given.required("sql")
     folders = given.table_folders()
     if job_id := given.optional(job_id=str):
-        options = given.optional(ttl=int, now=datetime.fromisoformat, args=pairs)
+        options = given.optional(ttl=count, now=datetime.fromisoformat, args=pairs)
         execute = partial(sql.store_results, given.warehouse(), statement, **job_id, **options)
     else:
-        options = given.optional(size=int, order=sql.Order, today=parse_date, args=pairs)
+        options = given.optional(size=count, order=sql.Order, today=parse_date, args=pairs)
         execute = partial(sql.answer, given.spark, statement, **options)
 
     def run() -> object:
@@ -120,7 +120,7 @@ def _sql(given: Parameters) -> Run:
 
 
 def _results(given: Parameters) -> Run:
-    options = given.optional(day=parse_date, size=int, now=datetime.fromisoformat)
+    options = given.optional(day=parse_date, size=count, now=datetime.fromisoformat)
     return partial(sql.read_results, given.warehouse(), given.required("job_id"), **options)
 
 
@@ -136,7 +136,7 @@ def _rebuild(job: Callable, logs: list[str], given: Parameters) -> Run:
 
 def _stream(job: Callable, given: Parameters) -> Run:
     landing, warehouse = given.required("landing"), given.warehouse()
-    reading, options = given.optional(files_per_batch=int), given.optional(every=str)
+    reading, options = given.optional(files_per_batch=count), given.optional(every=str)
     return lambda: await_all(
         job(stream_text(given.spark, landing, **reading), warehouse=warehouse, **options)
     )
@@ -149,7 +149,7 @@ def _user_stream(given: Parameters) -> Run:
 def _table_stream(job: Callable, given: Parameters, **schemas: str) -> Run:
     """A job over arriving Parquet files; each of ``schemas`` is named after a landing parameter."""
     landings = [(given.required(name), schema) for name, schema in schemas.items()]
-    reading, options = given.optional(files_per_batch=int), given.optional(every=str)
+    reading, options = given.optional(files_per_batch=count), given.optional(every=str)
     warehouse = given.warehouse()
 
     def run() -> None:
@@ -193,7 +193,7 @@ JOBS = {
     "load_table": Job("load an export into a catalog table", _load),
     "upsert_order_items": Job(
         "apply the order item export to the keyed table",
-        partial(_on_exports, loading.upsert_order_items, loads=int, mode=Mode, export_no=int),
+        partial(_on_exports, loading.upsert_order_items, loads=count, mode=Mode, export_no=int),
     ),
     "quarantine": Job(
         "store the malformed lines of the four exports",

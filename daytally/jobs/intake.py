@@ -15,7 +15,7 @@ from daytally.sinks.partitions import partition_name
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.data_root import DataRoot
 from daytally.sources.layouts import Layout
-from daytally.sources.records import accepted, is_bad, rejected
+from daytally.sources.records import accepted, is_bad, rejected, slimmed
 
 # The rule under which records that do not fit their layout are quarantined.
 LAYOUT_RULE = "layout"
@@ -76,8 +76,7 @@ class Intake(ExitStack):
         records = self._root.records(layout, numbered)
         if day is not None:
             records = records.where(is_bad() | (F.col("created_on") == date_literal(day)))
-        with_text = is_bad() if keep_text is None else is_bad() | keep_text
-        records = records.withColumn("value", F.when(with_text, F.col("value")))
+        records = slimmed(records, keep_text)
         if self._mode != Mode.DROP:
             records = self.enter_context(cached(records))
         self._fail_if_strict(layout, records.where(is_fatal(layout, day)))

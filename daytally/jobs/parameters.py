@@ -68,7 +68,7 @@ class Parameters:
         if source.startswith("jdbc:"):
             login = self.optional(login_file=lambda path: json.loads(Path(path).read_text()))
             options = login.get("login_file", {})
-            return Database(self.spark, source, options, **self.optional(connections=int))
+            return Database(self.spark, source, options, **self.optional(connections=count))
         return self.spark if source == "catalog" else ParquetFolder(self.spark, source)
 
     def table_folders(self) -> list[TableFolder]:
@@ -93,6 +93,12 @@ def boolean(text: str) -> bool:
     return text == "true"
 
 
+def count(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError(f"{text} is negative")
+    return int(text)
+
+
 def names(text: str) -> list[str]:
     """A list written ``a,b``."""
     return text.split(",")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import session_now, time_literal
 from daytally.functions.json_text import json_array, row_as_json
 from daytally.functions.sql_helpers import define_helpers, expand_short_forms
-from daytally.operators.job_log import DEFAULT_TTL, ERROR_ROWID, FAILED, SUCCEEDED
+from daytally.operators.job_log import DEFAULT_TTL, ERROR_ROWID, FAILED, SUCCEEDED, is_live
 from daytally.sinks.warehouse import Warehouse
 
 # Rows in an immediate answer, unless the caller asks for another number.
@@ -58,19 +58,8 @@ def answer_rows(
     today: date | None = None,
     args: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """At most ``size`` rows as ``position``, from 1, and JSON ``result``.
-
-    Every task keeps only its own best ``size`` rows, so the full result is never sorted.
-    """
-    if size < 0:
-        raise ValueError(f"size must not be negative, but is {size}")
-    order = Order(order)
-    rows = run_sql(spark, statement, today, args)
-    result = row_as_json().alias("result")
-    if order == Order.TEXT:
-        chosen = rows.select(result).orderBy(F.desc("result")).limit(size)
-    else:
-        chosen = rows.limit(size).select(result)
+    """At most ``size`` rows as ``position``, from 1, and JSON ``result``."""
+    chosen = _choose(run_sql(spark, statement, today, args), size, order)
     position = F.row_number().over(Window.orderBy("arrival")).alias("position")
     return chosen.withColumn("arrival", F.monotonically_increasing_id()).select(position, "result")
 
@@ -84,8 +73,8 @@ def answer(
     args: Mapping[str, object] | None = None,
 ) -> str:
     """The :func:`answer_rows` as one JSON array text. A failing statement raises its error."""
-    rows = sorted(answer_rows(spark, statement, size, order, today, args).collect())
-    return json_array(row.result for row in rows)
+    chosen = _choose(run_sql(spark, statement, today, args), size, order)
+    return json_array(row.result for row in chosen.collect())
 
 
 def store_results(
@@ -134,7 +123,7 @@ def store_results(
             "finished_at": time_literal(datetime.now(UTC).replace(tzinfo=None)),
         }
         warehouse.job_status.upsert(one_row.withColumns(status))
-    return warehouse.job_results.read(job_id, now.date())
+    return warehouse.job_results.read_job(job_id, now.date())
 
 
 def read_results(
@@ -146,11 +135,19 @@ def read_results(
 ) -> str:
     """Like :func:`answer`, for the live rows that a job stored on ``day``, by default today."""
     now = now or session_now(warehouse.spark)
-    live = warehouse.job_results.live(now, job_id, day or now.date())
+    live = warehouse.job_results.read_job(job_id, day or now.date()).where(is_live(now))
     rows = live.select("result").orderBy(F.desc("result")).take(size)
     return json_array(row.result for row in rows)
 
 
+def _choose(rows: DataFrame, size: int, order: Order) -> DataFrame:
+    """Every task keeps only its own best ``size`` rows, so the full result is never sorted."""
+    result = row_as_json().alias("result")
+    if Order(order) == Order.TEXT:
+        return rows.select(result).orderBy(F.desc("result")).limit(size)
+    return rows.limit(size).select(result)
+
+
 def _error_json(error: Exception) -> str:
     message = str(error).partition("\n\tat ")[0]
     return json.dumps({"error": f"{type(error).__name__}: {message}"}, separators=(",", ":"))

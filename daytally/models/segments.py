@@ -44,7 +44,8 @@ def buyer_segments(orders: DataFrame, segments: int = 4, starts: int = 6) -> Dat
         .select(array_to_vector(F.col("point")).alias("features"), "buyers"),
         "cells",
     )
-    if cells.count() < 2:
+    segments = min(segments, cells.count())
+    if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
     model = _best_fit(cells, segments, starts)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
@@ -58,7 +59,9 @@ def buyer_segments(orders: DataFrame, segments: int = 4, starts: int = 6) -> Dat
 
 def _best_fit(cells: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="buyers", tol=0.01, maxIter=100).fit(cells)
+        # Spark's k-means fails unless seeding finds k centres. Among few cells that takes k steps.
+        seeding = {"k": segments, "initSteps": segments, "seed": seed}
+        return KMeans(weightCol="buyers", tol=0.01, maxIter=100, **seeding).fit(cells)
 
     models = in_parallel(cells.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -17,6 +17,9 @@ _LOG_REGISTERS = 14
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A sketch of a whole table is merged in this many parts first, so that no task merges them all.
+_MERGE_PARTS = 512
+
 # The year_month under which figures for all time are reported.
 ALL_TIME = 0
 
@@ -80,10 +83,16 @@ def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:
     most 2 / ``share`` products can be above the cut.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(candidates), F.lit(tracked))
-    summary = items.where(F.col("product_id").isNotNull()).agg(
-        top.alias("top"), F.count("*").alias("total_rows")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked))
+    parts = (
+        items.where(F.col("product_id").isNotNull())
+        .select("product_id", (F.spark_partition_id() % _MERGE_PARTS).alias("part"))
+        .groupBy("part")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+    summary = parts.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("rows").alias("total_rows"))
     products = summary.select(F.inline("top").alias("product_id", "item_rows"), "total_rows")
     return products.where(F.col("item_rows") >= 0.75 * share * F.col("total_rows"))
 

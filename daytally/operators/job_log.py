@@ -92,8 +92,9 @@ def as_stored(results: DataFrame) -> DataFrame:
     return expiring.drop("ttl").distinct()
 
 
-def is_live(now: datetime) -> Column:
-    return F.col("expires_at") > time_literal(now)
+def is_live(now: datetime | None = None) -> Column:
+    """Whether a result row outlives ``now``, which is by default the start of the query."""
+    return F.col("expires_at") > (F.localtimestamp() if now is None else time_literal(now))
 
 
 def last_runs_results(runs: DataFrame, results: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def deal_summary_trailing_week(spark: SparkSession, data_root: str) -> DataFrame
 def active_user_channels(spark: SparkSession, data_root: str) -> DataFrame:
     """Active users with each of their profiles and its channel, unknown codes included."""
     root = Exports(spark, data_root)
-    accounts, profiles = (root.good_records(layout, numbered=True) for layout in (USERS, PROFILES))
+    accounts = saved(root.good_records(USERS, numbered=True), "users")
+    profiles = saved(root.good_records(PROFILES, numbered=True), "profiles")
     return users.user_channels(accounts, profiles)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,13 +43,11 @@ def overwrite_partitions(
         in_parallel(folder.spark, lambda part: write_empty(part, schema, file_format), passed_over)
 
 
-def write_empty(
-    folder: Location,
-    schema: StructType,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Make ``folder`` a table without rows."""
-    nothing = folder.spark.read.schema(schema).parquet()
-    writer = nothing.write.option("partitionOverwriteMode", "static")
-    writer.save(folder.path, file_format, "overwrite", list(partition_by))
+def write_empty(partition: Location, schema: StructType, file_format: str = "parquet") -> None:
+    """Write a partition that has no rows."""
+    no_rows(partition.spark, schema).write.save(partition.path, file_format, "overwrite")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that, unlike one made from a list, needs no Python on the executors."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)

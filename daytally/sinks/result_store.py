@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from daytally.files import Location
 from daytally.operators.job_log import is_live
-from daytally.parallel import in_parallel
 from daytally.scratch import saved
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.table import Table
@@ -32,24 +31,22 @@ class ResultStore:
     def __init__(self, location: Location):
         self._table = Table(location, _COLUMNS, _PARTITION_BY)
 
-    def read(self, job_id: str | None = None, day: date | None = None) -> DataFrame:
-        """Stored rows, expired or not. Naming a job or a day spares reading the other folders."""
-        rows = self._table.read()
-        if job_id is not None:
-            shelves = F.col("shelf").isin(_shelf_of(job_id), _SHARED_SHELF)
-            rows = rows.where(shelves & (F.col("job_id") == job_id))
-        if day is not None:
-            rows = rows.where(F.col("run_date") == day.isoformat())
-        return rows.drop(*_PARTITION_BY)
+    def read(self) -> DataFrame:
+        """All stored rows, expired or not."""
+        return self._table.read().drop(*_PARTITION_BY)
 
-    def live(self, now: datetime, job_id: str | None = None, day: date | None = None) -> DataFrame:
-        """The stored rows whose lifetime has not run out."""
-        return self.read(job_id, day).where(is_live(now))
+    def read_job(self, job_id: str, day: date) -> DataFrame:
+        """The rows stored for one job and day, expired or not, from at most two folders."""
+        rows = self._table.read(_shelves_for(job_id, day))
+        return rows.where(F.col("job_id") == job_id).drop(*_PARTITION_BY)
+
+    def live(self, now: datetime | None = None) -> DataFrame:
+        """The stored rows whose lifetime has not run out by ``now``, or by the time of reading."""
+        return self.read().where(is_live(now))
 
     def replace(self, job_id: str, day: date, rows: DataFrame) -> None:
         """Make ``rows`` all that is stored for the job and day, even if there are none."""
-        own = partition_name(run_date=day, shelf=_shelf_of(job_id))
-        shared = partition_name(run_date=day, shelf=_SHARED_SHELF)
+        own, shared = _shelves_for(job_id, day)
         labels = {"job_id": job_id, "datetime": day, "run_date": day, "shelf": _shelf_of(job_id)}
         rows = rows.withColumns({name: F.lit(str(value)) for name, value in labels.items()})
         self._table.recover()
@@ -69,7 +66,6 @@ class ResultStore:
     def purge(self, now: datetime) -> DataFrame:
         """Take expired rows out of storage, rewriting only the partitions that hold any.
 
-        A date without any live row goes as a whole, with the folders of all its jobs.
         Returns ``purged_rows``, ``kept_rows`` and ``next_expiry`` for each job and date.
         """
         self._table.recover()
@@ -84,18 +80,19 @@ class ResultStore:
             ),
             "purge",
         )
-        dates = report.groupBy("run_date").agg(F.sum("kept_rows")).collect()
-        expired_dates = [run_date for run_date, kept_rows in dates if not kept_rows]
-        in_parallel(report.sparkSession, self._table.clear, expired_dates)
-        mixed = report.where((F.col("purged_rows") > 0) & ~F.col("run_date").isin(expired_dates))
-        self._table.rewrite(self._table.partitions_of(mixed), lambda rows: rows.where(live))
+        stale = self._table.partitions_of(report.where(F.col("purged_rows") > 0))
+        self._table.rewrite(stale, lambda rows: rows.where(live))
         return report.drop(*_PARTITION_BY)
 
     def _holds(self, partition: str, job_id: str) -> bool:
         if not (self._table.location / partition).exists():
             return False
-        rows = self._table.read().where(self._table.within([partition]))
-        return not rows.where(F.col("job_id") == job_id).isEmpty()
+        return not self._table.read([partition]).where(F.col("job_id") == job_id).isEmpty()
+
+
+def _shelves_for(job_id: str, day: date) -> list[str]:
+    """The two partitions that can hold a job's rows of a day: its own, and the shared one."""
+    return [partition_name(run_date=day, shelf=name) for name in (_shelf_of(job_id), _SHARED_SHELF)]
 
 
 def _shelf_of(job_id: str) -> str:

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from daytally.files import Location
 from daytally.scratch import cached
 from daytally.sinks.partitions import (
+    no_rows,
     overwrite_partitions,
     partition_name,
     partition_of_row,
-    write_empty,
 )
 
 
@@ -40,11 +40,13 @@ class Table:
     columns: str
     partition_by: tuple[str, ...]
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table was never written."""
-        rows = self._scan(self.location)
-        for change, partitions in self._unfinished_changes():
-            rows = rows.where(~self.within(partitions)).union(self._scan(change / "rows"))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of ``partitions`` without listing the other folders."""
+        rows = self._scan(self.location, partitions)
+        for change, changed in self._unfinished_changes():
+            rows = rows.where(~self._within(changed)).union(self._scan(change / "rows"))
+            if partitions is not None:
+                rows = rows.where(self._within(partitions))
         return rows
 
     def append(self, rows: DataFrame) -> None:
@@ -61,7 +63,7 @@ class Table:
         self.recover()
         if not partitions:
             return
-        rows = self._conform(edit(self.read().where(self.within(partitions))))
+        rows = self._conform(edit(self.read(partitions)))
         change = (self.location / "_changes").new_folder("change")
         try:
             self.packed(rows).write.parquet((change / "rows").path)
@@ -72,13 +74,6 @@ class Table:
         self._apply(change, partitions)
         change.remove()
 
-    def clear(self, value: object) -> None:
-        """Empty, in one write, all partitions whose first partition column has ``value``."""
-        self.recover()
-        first, *others = self.partition_by
-        schema = StructType([field for field in self._schema if field.name != first])
-        write_empty(self.location / partition_name(**{first: value}), schema, partition_by=others)
-
     def replace_where(self, rows: DataFrame, **values: object) -> None:
         """Replace the rows that have these column values, which must name a single partition."""
         self.recover()
@@ -110,17 +105,15 @@ class Table:
             self._apply(change, partitions)
 
     def partitions(self) -> list[str]:
-        """Names of the partitions that the table has."""
-        return self.location.matching("/".join(f"{column}=*" for column in self.partition_by))
+        """Names of the partitions that the table has, or is about to get."""
+        stored = self.location.matching("/".join(f"{column}=*" for column in self.partition_by))
+        return sorted(set(stored).union(*(changed for _, changed in self._unfinished_changes())))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that ``rows`` fall in: one short text per folder."""
         names = rows.select(*self.partition_by).distinct()
         return [row[0] for row in names.select(partition_of_row(self.partition_by)).collect()]
 
-    def within(self, partitions: Collection[str]) -> Column:
-        return partition_of_row(self.partition_by).isin(list(partitions))
-
     def packed(self, rows: DataFrame) -> DataFrame:
         """Gather ``rows`` into few files per partition. Spark splits partitions that are large."""
         return rows.hint("rebalance", *self.partition_by)
@@ -132,9 +125,16 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names).to(self._schema)
 
-    def _scan(self, folder: Location) -> DataFrame:
-        paths = [folder.path] if folder.exists() else []
-        return folder.spark.read.schema(self.columns).parquet(*paths).select(*self._schema.names)
+    def _within(self, partitions: Collection[str]) -> Column:
+        return partition_of_row(self.partition_by).isin(list(partitions))
+
+    def _scan(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
+        parts = [folder] if partitions is None else [folder / name for name in partitions]
+        paths = [part.path for part in parts if part.exists()]
+        if not paths:
+            return no_rows(folder.spark, self._schema)
+        reader = folder.spark.read.schema(self.columns).option("basePath", folder.path)
+        return reader.parquet(*paths).select(*self._schema.names)
 
     def _unfinished_changes(self) -> list[tuple[Location, list[str]]]:
         folder = self.location / "_changes"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daytally.files import Location
 from daytally.scratch import scratch_folder
 from daytally.sinks.keyed_table import KeyedTable
+from daytally.sinks.partitions import partition_name
 from daytally.sinks.result_store import ResultStore
 from daytally.sinks.table import Table
 
@@ -104,16 +105,20 @@ class Warehouse:
         return [name for name in self.location.children() if self._is_table(name)]
 
     def table(self, name: str) -> DataFrame:
+        """A table as its readers should see it: expired results are hidden until purged."""
         if not self._is_table(name):
             raise ValueError(f"the warehouse has no table {name!r}")
-        return getattr(self, name).read()
+        table = getattr(self, name)
+        return table.live() if isinstance(table, ResultStore) else table.read()
 
     def read_month(self, summary: str, year_month: int) -> DataFrame:
         """One month of a summary table, from its one partition, numbered newest day first."""
+        if summary not in SUMMARY_GROUPS:
+            raise ValueError(f"{summary!r} is none of {', '.join(SUMMARY_GROUPS)}")
         newest_first = Window.partitionBy("year_month").orderBy(
             F.desc("day"), *SUMMARY_GROUPS[summary]
         )
-        month = self.table(summary).where(F.col("year_month") == year_month)
+        month = getattr(self, summary).read([partition_name(year_month=year_month)])
         position = F.row_number().over(newest_first).alias("position")
         return month.select(position, "*").sortWithinPartitions("position")
 

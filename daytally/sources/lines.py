@@ -41,7 +41,10 @@ def stream_text(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 
 def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    """A moved file keeps its age, and by default Spark passes over one that is a week behind."""
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+    )
 
 
 def _unnumbered(text: DataFrame) -> DataFrame:

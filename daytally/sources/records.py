@@ -67,6 +67,12 @@ def is_bad() -> Column:
     return F.col("reason").isNotNull()
 
 
+def slimmed(records: DataFrame, keep_text: Column | None = None) -> DataFrame:
+    """The records, fit for caching: a good one loses its ``value`` unless ``keep_text`` holds."""
+    with_text = is_bad() if keep_text is None else is_bad() | keep_text
+    return records.withColumn("value", F.when(with_text, F.col("value")))
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The good records: ``line_no`` and the layout's fields."""
     return records.where(~is_bad()).drop("value", "reason")

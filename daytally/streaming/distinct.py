@@ -1,0 +1,51 @@
+"""Deduplicate a stream in which one row may have a great many copies."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from daytally.sinks.warehouse import Warehouse
+from daytally.streaming.runner import await_all, start, stream_folder
+
+
+class DistinctRows:
+    """A folder that one query fills, and from which the next streams each distinct row once.
+
+    Spark's streaming deduplication sends every copy of a row to the same task. The first query
+    therefore collapses each batch's copies with an ordinary aggregate, whose tasks combine rows
+    before the shuffle. A batch that is added again after a stop is just more copies.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        self._warehouse = warehouse
+        self._name = name
+        self._schema = schema
+        self._folder = stream_folder(warehouse, name) / "rows"
+        self._folder.make_folder()
+
+    def add(self, rows: DataFrame) -> None:
+        """Append a batch's rows, which should be distinct among themselves."""
+        rows.to(self._schema).write.parquet(self._folder.path, "append")
+
+    def start_filling(
+        self,
+        arriving: DataFrame,
+        every: str | None,
+        write_batch: Callable[[DataFrame, int], None] | None = None,
+    ) -> StreamingQuery:
+        """Start the first query. It adds each batch's distinct rows, or calls ``write_batch``.
+
+        Without ``every``, it catches up before returning, so that the next query finds all rows.
+        """
+        write_batch = write_batch or (lambda batch, _: self.add(batch.distinct()))
+        query = start(arriving, self._warehouse, self._name, write_batch, every)
+        if every is None:
+            await_all([query])
+        return query
+
+    def stream(self, *key: str) -> DataFrame:
+        """The first row ever added with each ``key``. The state remembers all keys."""
+        reader = self._warehouse.spark.readStream.schema(self._schema)
+        return reader.parquet(self._folder.path).dropDuplicates(list(key))

@@ -7,7 +7,7 @@ from daytally.operators.job_log import latest_status
 from daytally.scratch import cached
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.layouts import ORDER_ITEMS
-from daytally.sources.records import accepted, parse_lines, rejected
+from daytally.sources.records import accepted, parse_lines, rejected, slimmed
 from daytally.streaming.runner import quarantine_batch, start, store_batch
 
 # The columns read from arriving run records.
@@ -24,7 +24,7 @@ def start_order_item_ingest(
     name = "order_item_ingest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records:
+        with cached(slimmed(batch)) as records:
             store_batch(warehouse.ingested_order_items, accepted(records), batch=batch_id)
             quarantine_batch(warehouse, name, batch_id, {ORDER_ITEMS.export: rejected(records)})
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daytally.functions.dates import hour_start, plus_seconds, whole_seconds, year_month
 from daytally.functions.numbers import total
 from daytally.sinks.warehouse import Warehouse
+from daytally.streaming.distinct import DistinctRows
 from daytally.streaming.runner import start, store_batch
 
 # The columns read from arriving orders and payment notices.
@@ -23,11 +24,11 @@ def start_payment_totals(
 ) -> list[StreamingQuery]:
     """Upsert the notices, takings and refunds of each hour and gateway that a batch changes."""
     amount = F.col("amount")
+    dated = notices.where(F.col("paid_at").isNotNull()).select("id", "paid_at", "gateway", amount)
+    distinct = DistinctRows(warehouse, "payment_totals_notices", dated.schema)
     hourly = (
-        notices.where(F.col("paid_at").isNotNull())
-        .select("id", hour_start("paid_at").alias("hour_start"), "gateway", "amount")
-        .dropDuplicates(["id"])
-        .groupBy("hour_start", "gateway")
+        distinct.stream("id")
+        .groupBy(hour_start("paid_at").alias("hour_start"), "gateway")
         .agg(
             F.count("*").alias("payments"),
             total(F.when(amount > 0, amount)).alias("taken"),
@@ -39,7 +40,10 @@ def start_payment_totals(
     def write(changed: DataFrame, _: int) -> None:
         warehouse.payment_totals.upsert(changed, ("hour_start", "gateway"))
 
-    return [start(hourly, warehouse, "payment_totals", write, every, "update")]
+    return [
+        distinct.start_filling(dated, every),
+        start(hourly, warehouse, "payment_totals", write, every, "update"),
+    ]
 
 
 def start_payment_matches(
@@ -61,20 +65,21 @@ def start_payment_matches(
     payable = orders.select(
         F.col("id").alias("order_id"), "buyer_id", created, F.explode(days).alias("day")
     )
-    payments = (
-        notices.where((F.col("amount") > 0) & F.col("order_id").isNotNull() & paid.isNotNull())
-        .select(F.col("id").alias("pay_id"), "order_id", "amount", paid)
-        .dropDuplicates(["pay_id"])
-        .withColumn("day", F.unix_date(F.to_date(paid)))
-    )
+    can_match = (F.col("amount") > 0) & F.col("order_id").isNotNull() & paid.isNotNull()
+    wanted = notices.where(can_match).select("id", "order_id", "amount", paid)
+    distinct = DistinctRows(warehouse, "payment_matches_notices", wanted.schema)
+    payments = distinct.stream("id").withColumn("day", F.unix_date(F.to_date(paid)))
     delay = whole_seconds(created, paid).alias("delay_seconds")
     matches = (
         payments.join(payable, ["order_id", "day"])
         .where(paid.between(created, deadline))
-        .select("pay_id", "order_id", "buyer_id", "amount", delay)
+        .select(F.col("id").alias("pay_id"), "order_id", "buyer_id", "amount", delay)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store_batch(warehouse.payment_matches, batch, batch=batch_id)
 
-    return [start(matches, warehouse, "payment_matches", write, every)]
+    return [
+        distinct.start_filling(wanted, every),
+        start(matches, warehouse, "payment_matches", write, every),
+    ]

@@ -6,6 +6,7 @@ Lines can be weeks late and none may be dropped, so no watermark is set.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from daytally.functions.codes import channel_of
 from daytally.functions.dates import day_keys
@@ -16,30 +17,39 @@ from daytally.scratch import cached, saved
 from daytally.sinks.table import Table, having
 from daytally.sinks.warehouse import DAY_KEY, Warehouse
 from daytally.sources.data_root import Exports
-from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS, Layout
-from daytally.sources.records import accepted, parse_lines, rejected
+from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS
+from daytally.sources.records import accepted, parse_lines, rejected, slimmed
+from daytally.streaming.distinct import DistinctRows
 from daytally.streaming.runner import quarantine_batch, start, store_batch, stream_folder
 
+_DEAL_FACT = (
+    "created_on date, kind string, id bigint, "
+    "gmv bigint, gross_item bigint, deal bigint, deal_item bigint"
+)
+
 
 def start_deal_summary(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
     """Upsert the days that arriving order item lines change.
 
-    Spark's state remembers which orders each day has seen, and seen paid; it is keyed by order,
-    so a large day is spread evenly. Only first sightings reach the daily totals.
+    One query parses each batch, and reduces it to :func:`_deal_facts`. A second one adds up the
+    facts that are new. Its state is keyed by order, so a large day is spread evenly.
     """
-    records = parse_lines(lines, ORDER_ITEMS)
-    items = deals.item_amounts(accepted(records))
-    counted_in = F.array_compact(F.array(F.lit("gross_order"), F.when(items.paid, "deal_order")))
-    sightings = items.select("created_on", "order_id", F.explode(counted_in).alias("counted_in"))
+    facts = DistinctRows(warehouse, "deal_facts", StructType.fromDDL(_DEAL_FACT))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with cached(slimmed(batch)) as records:
+            rejects = {ORDER_ITEMS.export: rejected(records)}
+            quarantine_batch(warehouse, "deal_summary", batch_id, rejects)
+            facts.add(_deal_facts(accepted(records), batch_id))
+
     daily = (
-        items.select("created_on", *deals.AMOUNTS)
-        .unionByName(sightings.dropDuplicates(), allowMissingColumns=True)
+        facts.stream("created_on", "kind", "id")
         .groupBy("created_on")
         .agg(
             *(total(name).alias(name) for name in deals.AMOUNTS),
-            *(F.count_if(F.col("counted_in") == name).alias(name) for name in deals.ORDER_COUNTS),
+            *(F.count_if(F.col("kind") == name).alias(name) for name in deals.ORDER_COUNTS),
         )
         .select(*day_keys("created_on"), *deals.deal_figures())
     )
@@ -48,8 +58,8 @@ def start_deal_summary(
         warehouse.deal_summary.upsert(changed, DAY_KEY)
 
     return [
+        facts.start_filling(parse_lines(lines, ORDER_ITEMS), every, take_in),
         start(daily, warehouse, "deal_summary", write, every, "update"),
-        _start_quarantine(records, ORDER_ITEMS, warehouse, "deal_summary", every),
     ]
 
 
@@ -63,9 +73,12 @@ def start_reference_summary(
     def write(changed: DataFrame, _: int) -> None:
         warehouse.reference_summary.upsert(changed, (*DAY_KEY, "type"))
 
+    def quarantine(rejects: DataFrame, batch_id: int) -> None:
+        quarantine_batch(warehouse, "reference_summary", batch_id, {INVITATIONS.export: rejects})
+
     return [
         start(daily, warehouse, "reference_summary", write, every, "update"),
-        _start_quarantine(records, INVITATIONS, warehouse, "reference_summary", every),
+        start(rejected(records), warehouse, "reference_summary_rejects", quarantine, every),
     ]
 
 
@@ -107,7 +120,7 @@ def start_user_summary(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before = signups_after(batch_id - 1)
-        with cached(batch) as records:
+        with cached(slimmed(batch)) as records:
             quarantine(records, batch_id)
             so_far = (
                 before.union(users.signups(accepted(records), channels))
@@ -122,10 +135,22 @@ def start_user_summary(
     return [start(parse_lines(lines, USERS), warehouse, name, write, every)]
 
 
-def _start_quarantine(
-    records: DataFrame, layout: Layout, warehouse: Warehouse, stream: str, every: str | None
-) -> StreamingQuery:
-    def write(rejects: DataFrame, batch_id: int) -> None:
-        quarantine_batch(warehouse, stream, batch_id, {layout.export: rejects})
+def _deal_facts(items: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch says about each day, as rows that count once however often they are repeated.
 
-    return start(rejected(records), warehouse, f"{stream}_rejects", write, every)
+    A fact is the day's ``amounts`` in the batch ``id``, or that the order ``id`` belongs in its
+    ``gross_order`` or its ``deal_order``.
+    """
+    kinds = F.array_compact(F.array(F.lit("gross_order"), F.when(F.col("paid"), "deal_order")))
+    days = deals.item_amounts(items)
+    orders = (
+        days.groupBy("created_on", "order_id")
+        .agg(F.bool_or("paid").alias("paid"))
+        .select("created_on", F.explode(kinds).alias("kind"), F.col("order_id").alias("id"))
+    )
+    amounts = (
+        days.groupBy("created_on")
+        .agg(*(total(name).alias(name) for name in deals.AMOUNTS))
+        .withColumns({"kind": F.lit("amounts"), "id": F.lit(batch_id)})
+    )
+    return orders.unionByName(amounts, allowMissingColumns=True)

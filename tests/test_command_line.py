@@ -10,6 +10,7 @@ from daytally.cli import main
 from daytally.jobs.dispatch import JOBS, start_job
 from daytally.jobs.parameters import RequestError
 from daytally.plans.listing import RUNS
+from daytally.sinks.warehouse import Warehouse
 from tests.marketplace import invitation_line, item_line, write_lines
 
 
@@ -34,6 +35,7 @@ def command(spark, capsys, tmp_path, awkward_tables):
         ("deal_summary", {"mode": "lenient"}, "mode"),
         ("export", {"source": "catalog"}, "tables is missing"),
         ("sql", {"report": "nothing"}, "unknown report"),
+        ("sql", {"sql": "SELECT 1", "size": "-1"}, "negative"),
     ],
 )
 def test_a_bad_request_is_refused_before_any_work(spark, tmp_path, job, parameters, complaint):
@@ -50,6 +52,7 @@ def test_exit_codes_tell_a_bad_request_from_bad_input(command, tmp_path):
         ("deal_summary data_root=~", 2),
         ("deal_summary data_root=~ warehouse=~/w mode=strict", 1),
         ("user_summary data_root=~ warehouse=~/w", 1),
+        ("sql sql=SELEKT", 1),
     ):
         with pytest.raises(SystemExit) as stopped:
             command(line)
@@ -70,15 +73,17 @@ def test_from_source_tables_to_a_queried_summary(command):
     assert command("sql warehouse=~/w args=day:10", statement) == f'[{{"gmv":{from_text["gmv"]}}}]'
 
 
-def test_a_stored_report_can_be_fetched_until_it_expires(command):
+def test_a_stored_report_can_be_fetched_until_it_expires(spark, command, tmp_path):
     command("sql report=reference_cube data_root=@ warehouse=~ job_id=7 ttl=60 now=2015-04-01")
     fetch = "read_results warehouse=~ job_id=7 day=2015-04-01 size=2"
     rows = json.loads(command(fetch, "now=2015-04-01T00:00:59"))
     assert len(rows) == 2 and all("activation_rate" in row for row in rows)
     assert command(fetch, "now=2015-04-01T00:01:00") == "[]"
 
+    store = Warehouse(spark, tmp_path).job_results
+    assert store.read().count() > 2
     command("purge_results warehouse=~")
-    assert command("sql warehouse=~", "sql=SELECT count(*) AS n FROM job_results") == '[{"n":0}]'
+    assert store.read().count() == 0
 
 
 def test_an_export_is_loaded_by_a_list_of_fields(command, tmp_path):

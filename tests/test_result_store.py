@@ -42,7 +42,7 @@ def test_job_ids_are_exact_text_whatever_they_hold(store, results):
         store.replace(job_id, MONDAY, results((job_id, MONDAY, f"of {job_id}", 1)))
     expected = [(job_id, f"of {job_id}") for job_id in job_ids]
     assert_same_rows(store.read().select("job_id", "rowid"), expected)
-    assert rowids(store.read("02", MONDAY)) == ["of 02"]
+    assert rowids(store.read_job("02", MONDAY)) == ["of 02"]
 
 
 def test_a_run_replaces_rows_that_were_loaded_in_bulk(store, results):
@@ -58,6 +58,12 @@ def test_a_row_is_live_until_but_not_at_its_expiry(store, results):
     assert rowids(store.live(NOW)) == ["on"]
 
 
+def test_sql_over_the_warehouse_sees_no_expired_row(warehouse, store, results):
+    centuries = 10**10
+    store.load(results(("a", MONDAY, "long gone", 1), ("a", MONDAY, "lasting", centuries)))
+    assert rowids(warehouse.table("job_results")) == ["lasting"]
+
+
 def test_a_purge_takes_expired_rows_out_of_the_files(spark, store, results, tmp_path):
     store.load(results(("a", MONDAY, "x", -1), ("a", TUESDAY, "y", 0), ("a", TUESDAY, "live", 9)))
     store.replace("b", MONDAY, results(("b", MONDAY, "z", 0)))
@@ -75,7 +81,6 @@ def test_a_purge_takes_expired_rows_out_of_the_files(spark, store, results, tmp_
     )
     files = [str(path) for path in tmp_path.rglob("*.parquet")]
     assert rowids(spark.read.schema("rowid string").parquet(*files)) == ["live"]
-    assert not list(tmp_path.rglob("run_date=2015-03-30/shelf=*"))
     assert_same_rows(store.purge(NOW), [("a", "2015-03-31", 0, 1, expiry)])
 
 

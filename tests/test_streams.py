@@ -3,14 +3,18 @@
 The corrupted lines are made up for the tests.
 """
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
+import pytest
+
 from daytally.sinks.keyed_table import KeyedTable
 from daytally.sinks.table import Table
 from daytally.sources.data_root import Exports
 from daytally.sources.lines import stream_files, stream_text
 from daytally.streaming import ingest, payments, summaries
+from daytally.streaming.distinct import DistinctRows
 from daytally.streaming.runner import await_all
 from tests.comparing import assert_same_rows
 from tests.faults import stopping_at
@@ -29,25 +33,43 @@ def after(**delay: float) -> datetime:
     return LATE_EVENING + timedelta(**delay)
 
 
-def test_an_order_spread_over_batches_counts_once(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("stop", [(DistinctRows, "add"), (Table, "upsert")], ids=["facts", "days"])
+def test_an_order_spread_over_batches_counts_once(spark, warehouse, tmp_path, stop):
     landing = tmp_path / "landing"
     write_lines(landing / "1", item_line(1, 1, 100, 0, day=1), item_line(2, 2, 7, 1, day=30), "cut")
     start = partial(summaries.start_deal_summary, stream_text(spark, str(landing)), warehouse)
     await_all(start())
     write_lines(landing / "2", item_line(3, 1, 50, 1, day=1), item_line(4, 1, 5, 1, day=1), "cut")
-    stop_and_resume(start, Table, "upsert")
+    stop_and_resume(start, *stop)
 
     expected = [(201503, 1, 155, 1, 3, 55, 55, 1, 2), (201503, 30, 7, 1, 1, 7, 7, 1, 1)]
     assert_same_rows(warehouse.deal_summary.read(), expected)
     assert_same_rows(warehouse.stream_rejects.read().select("value"), [("cut",), ("cut",)])
 
 
-def test_a_batch_keeps_the_types_that_it_does_not_change(spark, warehouse, tmp_path):
+def test_a_job_with_an_interval_keeps_running_as_files_arrive(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    queries = summaries.start_deal_summary(stream_text(spark, str(landing)), warehouse, "1 second")
+    try:
+        for order in (1, 2):
+            write_lines(tmp_path / "draft", item_line(order, order, 100, 1, day=10))
+            (tmp_path / "draft").rename(landing / str(order))
+            for query in queries:
+                query.processAllAvailable()
+            assert warehouse.deal_summary.read().first().deal_order == order
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_a_very_late_file_changes_its_own_types_and_keeps_the_others(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     write_lines(landing / "1", invitation_line(1, 1, day=10), invitation_line(2, 0, day=10))
     start = partial(summaries.start_reference_summary, stream_text(spark, str(landing)), warehouse)
     await_all(start())
     write_lines(landing / "2", invitation_line(1, 2, day=10))
+    os.utime(landing / "2", (LATE_EVENING.timestamp(),) * 2)
     stop_and_resume(start, Table, "upsert")
 
     expected = [(201503, 10, 1, 2, 1, 1), (201503, 10, 2, 1, 0, 0)]
@@ -110,6 +132,15 @@ def test_a_notice_counts_once_however_late_its_repeat(spark, warehouse, frame, t
     assert_same_rows(totals, [(None, 2, 500, 200), ("bank", 1, 1, 0)])
 
 
+def test_copies_in_a_batch_reach_the_state_as_one_row(spark, warehouse, frame, tmp_path):
+    landing = str(tmp_path / "landing")
+    frame(payments.NOTICE_SCHEMA, [(1, 1, "bank", 500, after())] * 1000).write.parquet(landing)
+    notices = stream_files(spark, landing, payments.NOTICE_SCHEMA)
+    queries = payments.start_payment_totals(notices, warehouse)
+    await_all(queries)
+    assert [query.lastProgress.numInputRows for query in queries] == [1000, 1]
+
+
 def test_payments_match_across_midnight_whichever_side_is_first(spark, warehouse, frame, tmp_path):
     def deliver(name: str, orders: list, notices: list) -> None:
         frame(payments.ORDER_SCHEMA, orders).write.parquet(str(tmp_path / "orders" / name))

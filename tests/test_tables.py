@@ -60,6 +60,8 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(table, frame):
     write_empty(table.location / "month=1", change.drop("month").schema)
 
     assert_same_rows(table.read(), [(1, "a", 99), (1, None, 11), (2, "a", 20)])
+    assert_same_rows(table.read(["month=1"]), [(1, "a", 99), (1, None, 11)])
+    assert_same_rows(table.read(["month=2", "month=3"]), [(2, "a", 20)])
     table.upsert(frame(COLUMNS, [(1, "b", 5)]), ["month", "name"])
     assert_same_rows(table.read(), [(1, "a", 99), (1, None, 11), (1, "b", 5), (2, "a", 20)])
 
