@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -16,6 +17,11 @@ def plain_name(name: object) -> str:
     return str(name)
 
 
+def digest_name(text: str) -> str:
+    """A folder name for any text, which differs between texts even where case is ignored."""
+    return "id-" + hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
 @dataclass(frozen=True)
 class Location:
     """A path that all executors can reach. Extend it with ``/``."""

@@ -4,7 +4,7 @@ import json
 import threading
 import time
 from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -89,7 +89,8 @@ def store_results(
 
     The rows replace those of the same job and date, and appear only once all are written. If the
     statement fails, one error row takes their place, the status says so, and the error is raised.
-    ``now`` sets the run's date and the start of the lifetime. Returns the stored rows.
+    ``now`` sets the run's date and the start of the lifetime. Jobs with different ids may run at
+    the same time. Returns the stored rows.
     """
     if ttl < 0:
         raise ValueError(f"ttl must not be negative, but is {ttl}")
@@ -115,14 +116,15 @@ def store_results(
         store(one_row.select(F.lit(ERROR_ROWID), F.lit(_error_json(error))))
         raise
     finally:
+        seconds = time.monotonic() - started
         status = {
             "job_id": F.lit(job_id),
             "run_id": F.lit(run_id),
-            "last_time_cost": F.lit(int(time.monotonic() - started)),
+            "last_time_cost": F.lit(int(seconds)),
             "last_exec_stat": F.lit(outcome),
-            "finished_at": time_literal(datetime.now(UTC).replace(tzinfo=None)),
+            "finished_at": time_literal(now + timedelta(seconds=seconds)),
         }
-        warehouse.job_status.upsert(one_row.withColumns(status))
+        warehouse.job_status.put(job_id, one_row.withColumns(status))
     return warehouse.job_results.read_job(job_id, now.date())
 
 

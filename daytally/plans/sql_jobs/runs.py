@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from daytally import reports
 from daytally.jobs import housekeeping
 from daytally.jobs.sql import Order, answer_rows, store_results
 from daytally.operators import job_log
+from daytally.parallel import in_parallel
 from daytally.plans import SALE_MONTH_CLOSE
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.tables import ParquetFolder, register_tables
@@ -81,8 +83,7 @@ def sql_async_failure(
     """
     register_tables(ParquetFolder(spark, data_root), ["shop_orders"])
     warehouse = Warehouse.in_scratch(spark)
-    for job_id in ("1", "2", "3"):
-        store_results(warehouse, ORDER_FEES, job_id, now=now)
+    in_parallel(spark, partial(store_results, warehouse, ORDER_FEES, now=now), ["1", "2", "3"])
     failing = {
         "1": "SELECT id, fee FROM table_that_does_not_exist",
         "2": f"{ORDER_FEES} UNION ALL SELECT count(*), raise_error('drill') FROM shop_orders",

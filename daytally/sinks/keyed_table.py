@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.files import Location
+from daytally.files import Location, digest_name
 from daytally.operators.latest import latest_per_key
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.table import Table
@@ -45,8 +45,12 @@ class KeyedTable:
         if recent_files > max(self._loose_files, merged_files):
             self.compact()
 
+    def put(self, key: str, row: DataFrame) -> None:
+        """Write one key's newest row to a folder of its own. Other keys may be put meanwhile."""
+        self._history.overwrite(row.withColumn("tier", F.lit(digest_name(key))))
+
     def compact(self) -> None:
-        """Rewrite the table without its superseded rows."""
+        """Rewrite the loads without their superseded rows."""
         self._history.rewrite(
             [_MERGED, _RECENT], lambda rows: self._latest(rows).withColumn("tier", F.lit("merged"))
         )

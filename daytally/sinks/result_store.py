@@ -1,12 +1,11 @@
 """The rows that stored SQL jobs produce, by job and date, each with a moment of expiry."""
 
-import hashlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.files import Location
+from daytally.files import Location, digest_name
 from daytally.operators.job_log import is_live
 from daytally.scratch import saved
 from daytally.sinks.partitions import partition_name
@@ -47,7 +46,7 @@ class ResultStore:
     def replace(self, job_id: str, day: date, rows: DataFrame) -> None:
         """Make ``rows`` all that is stored for the job and day, even if there are none."""
         own, shared = _shelves_for(job_id, day)
-        labels = {"job_id": job_id, "datetime": day, "run_date": day, "shelf": _shelf_of(job_id)}
+        labels = {"job_id": job_id, "datetime": day, "run_date": day, "shelf": digest_name(job_id)}
         rows = rows.withColumns({name: F.lit(str(value)) for name, value in labels.items()})
         self._table.recover()
         if self._holds(shared, job_id):
@@ -92,9 +91,5 @@ class ResultStore:
 
 def _shelves_for(job_id: str, day: date) -> list[str]:
     """The two partitions that can hold a job's rows of a day: its own, and the shared one."""
-    return [partition_name(run_date=day, shelf=name) for name in (_shelf_of(job_id), _SHARED_SHELF)]
-
-
-def _shelf_of(job_id: str) -> str:
-    """Job ids are free text, so a folder is named after the id's digest."""
-    return "job-" + hashlib.sha256(job_id.encode()).hexdigest()[:32]
+    shelves = (digest_name(job_id), _SHARED_SHELF)
+    return [partition_name(run_date=day, shelf=shelf) for shelf in shelves]

@@ -10,6 +10,9 @@ from pyspark.sql.types import IntegralType
 
 from daytally.files import Location, plain_name
 
+# Fetch rows in portions, and keep timestamps as written instead of reading them in the JVM's zone.
+_JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
 
 class TableSource(Protocol):
     """Anything that finds a table by name. A ``SparkSession`` is one: it asks its catalog."""
@@ -72,7 +75,7 @@ class Database:
         )
 
     def _reader(self) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options, "url": self.url}
+        options = {**_JDBC_DEFAULTS, **self.options, "url": self.url}
         return self.spark.read.format("jdbc").options(**options)
 
     def _quoted(self, column: str) -> str:

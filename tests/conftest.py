@@ -81,7 +81,7 @@ def empty_tables(tmp_path_factory) -> str:
     return str(write_marketplace(tmp_path_factory.mktemp("empty"), size=0))
 
 
-@pytest.fixture(params=["awkward", "sample", pytest.param("empty", marks=pytest.mark.exhaustive)])
+@pytest.fixture(scope="module", params=["awkward", "sample", "empty"])
 def tables(request) -> str:
     """Each of the three marketplaces in turn."""
     return request.getfixturevalue(f"{request.param}_tables")

@@ -1,5 +1,6 @@
 """Bringing tables to the data root, as text and as typed copies."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -86,8 +87,10 @@ def test_a_snapshot_replaces_the_earlier_copy_only_once_it_is_whole(spark, frame
 def test_a_database_table_is_copied_over_several_connections(spark, frame, tmp_path):
     # Derby, which comes with Spark, runs inside the test's own JVM. The login is made up.
     url, login = "jdbc:derby:memory:shop;create=true", {"user": "app", "password": "made-up-secret"}
-    rows = [(number, f"note {number}") for number in range(-5, 95)] + [(None, "no id")]
-    frame(NOTES, rows).coalesce(1).write.jdbc(url, "notes", properties=login)
+    moment = datetime(2015, 3, 10, 23, 59, 59, 5)
+    rows = [(number, f"note {number}", moment) for number in [*range(-5, 95), None]]
+    notes = frame(f"{NOTES}, written_at timestamp_ntz", rows)
+    notes.coalesce(1).write.jdbc(url, "notes", properties=login)
     database = Database(spark, url, login, connections=4)
 
     assert database.table("notes").rdd.getNumPartitions() == 4

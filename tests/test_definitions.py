@@ -1,6 +1,7 @@
 """Every ready-made run against the plain SQL that defines its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,9 +12,25 @@ from tests.comparing import assert_matches_sql, plan_of
 DEFINED = [name for name, run in RUNS.items() if defining_sql(run)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected runs, several under way at once: on small tables, each keeps one core busy."""
+
+    def computed(name: str):
+        result = RUNS[name](spark, tables)
+        result.collect()
+        return result
+
+    tests = (t for t in request.session.items if t.function is test_run_matches_its_definition)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(computed, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_run_matches_its_definition(spark, tables, name):
-    result = RUNS[name](spark, tables)
+def test_run_matches_its_definition(results, tables, name):
+    result = results[name].result()
     assert not re.search("Cartesian|NestedLoopJoin|Python|Pandas", plan_of(result))
     assert_matches_sql(result, defining_sql(RUNS[name]), tables)
 

@@ -10,9 +10,12 @@ from pyspark.errors import AnalysisException
 
 from daytally import reports
 from daytally.functions.sql_helpers import expand_short_forms
+from daytally.jobs.housekeeping import job_overview, rebuild_status
 from daytally.jobs.sql import Order, answer, run_sql, store_results
+from daytally.parallel import in_parallel
 from daytally.plans.sql_jobs import runs
 from daytally.sources.tables import ParquetFolder, register_mentioned
+from daytally.streaming.ingest import RUN_SCHEMA
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 NOW = datetime(2015, 4, 1)
@@ -119,6 +122,26 @@ def test_a_failure_is_recorded_and_raised_and_the_next_run_clears_it(warehouse,
     assert_same_rows(status(), [("1", 1)])
 
 
+def test_jobs_that_run_at_once_keep_their_own_dates_rows_and_status(spark, warehouse):
+    def run(day: int):
+        return store_results(warehouse, "SELECT date(0) AS day", str(day), now=NOW.replace(day=day))
+
+    days = range(1, 7)
+    for day, stored in zip(days, in_parallel(spark, run, days)):
+        assert stored.first().result == f'{{"day":"2015-04-0{day}"}}'
+    overview = job_overview(warehouse).select("job_id", "stored_rows", "last_exec_stat")
+    assert_same_rows(overview, [(str(day), 1, 1) for day in days])
+
+
+def test_rebuilding_the_status_table_keeps_a_newer_status(warehouse, frame):
+    for job_id in ("older in the log", "newer in the log"):
+        store_results(warehouse, IDS, job_id, now=NOW)
+    before, later = datetime(2015, 3, 1), datetime(2015, 5, 1)
+    log = [(1, "older in the log", before, before, "x"), (2, "newer in the log", later, later, "x")]
+    status = rebuild_status(frame(RUN_SCHEMA, log), warehouse).select("job_id", "last_exec_stat")
+    assert_same_rows(status, [("older in the log", 1), ("newer in the log", -1)])
+
+
 def test_every_result_row_is_stored_under_an_id_of_its_own(spark, tables):
     stored = runs.sql_async_job(spark, tables).collect()
     names = ("order_id", "product_id", "fee", "quantity")
