@@ -133,11 +133,17 @@ def restate_deals(root: Exports, warehouse: Warehouse, mode: Mode = Mode.QUARANT
     Each item counts once, as its last line has it. Only days whose figures changed are written;
     a stored day that has lost all its items gets zeros. Returns all days, marked ``restated``.
     """
-    table = warehouse.deal_summary
     with Intake(root, warehouse, mode) as intake:
-        current = latest_per_key(intake.read(ORDER_ITEMS, numbered=True), ["id"], ["line_no"])
+        items = intake.read(ORDER_ITEMS, numbered=True)
         intake.quarantine()
-        days = saved(deals.restatement(table.read(), current), "restated")
+        return restate_from(items, warehouse)
+
+
+def restate_from(items: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """:func:`restate_deals` for numbered order items that have been read already."""
+    table = warehouse.deal_summary
+    current = latest_per_key(items, ["id"], ["line_no"])
+    days = saved(deals.restatement(table.read(), current), "restated")
     table.upsert(days.where("restated"), DAY_KEY)
     return table.read().join(days.select(*DAY_KEY, "restated"), list(DAY_KEY))
 

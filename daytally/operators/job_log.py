@@ -5,7 +5,7 @@ Both logs only grow and may deliver a row twice. Copies count once throughout.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import exact_date, plus_seconds, time_literal, whole_seconds
@@ -131,6 +131,42 @@ def totals_by_label(results: DataFrame) -> DataFrame:
     )
 
 
+def changes_between_dates(stored: DataFrame) -> DataFrame:
+    """How a job's result on each date differs from its last earlier one; equal rows each count.
+
+    Each result text is compared with its own previous date, and only the sums of these
+    comparisons are lined up by job, so a job with very many rows is never held by one task.
+    """
+    rows, previous = F.col("rows"), F.col("previous_datetime")
+    of_text = Window.partitionBy("job_id", "result").orderBy("datetime")
+    dates = (
+        stored.where(~is_error_row())
+        .groupBy("job_id", "result", "datetime")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("seen_on", F.lag("datetime").over(of_text))
+        .withColumn("again", F.least(rows, F.lag(rows, default=0).over(of_text)))
+        .groupBy("job_id", "datetime", "seen_on")
+        .agg(F.sum(rows).alias("rows"), F.sum("again").alias("again"))
+        .groupBy("job_id", "datetime")
+        .agg(F.sum(rows).alias("rows"), F.max(F.struct("seen_on", "again")).alias("nearest"))
+    )
+    of_job = Window.partitionBy("job_id").orderBy("datetime")
+    kept = F.when(F.col("nearest.seen_on") == previous, F.col("nearest.again")).otherwise(0)
+    return (
+        dates.withColumn("previous_datetime", F.lag("datetime").over(of_job))
+        .withColumn("previous_rows", F.lag(rows).over(of_job))
+        .where(previous.isNotNull())
+        .select(
+            "job_id",
+            "datetime",
+            previous,
+            kept.alias("kept_rows"),
+            (rows - kept).alias("added_rows"),
+            (F.col("previous_rows") - kept).alias("removed_rows"),
+        )
+    )
+
+
 def failures_by_kind(results: DataFrame) -> DataFrame:
     """Error rows by their message's text before a colon, with the rows their runs left behind."""
     kind = F.substring_index(error_message(), ":", 1).alias("kind")

@@ -1,7 +1,8 @@
 """One row per key, chosen by a version.
 
 These are aggregates, not windows: each task reduces its own rows first, so a key that was
-written very often reaches the shuffle as one row per task.
+written very often reaches the shuffle as one row per task. Rows that share both key and version
+are taken to be copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,6 +27,7 @@ def _pick(
     version: Sequence[str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    chosen = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*version)).alias("chosen"))
-    return chosen.select(*(name if name in key else f"chosen.{name}" for name in rows.columns))
+    """Columns are picked singly: Spark aggregates numbers by hashing, but structs by sorting."""
+    order = F.col(*version) if len(version) == 1 else F.struct(*version)
+    others = (choose(F.col(name), order).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*others).select(*rows.columns)

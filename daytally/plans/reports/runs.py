@@ -78,6 +78,11 @@ def sql_order_fee_reconciliation(spark: SparkSession, data_root: str) -> DataFra
     return _report(spark, data_root, "order_fee_reconciliation")
 
 
+def sql_table_integrity(spark: SparkSession, data_root: str) -> DataFrame:
+    """How many rows of each table point at an order or a user that does not exist."""
+    return _report(spark, data_root, "table_integrity")
+
+
 def sql_lapsed_buyers(
     spark: SparkSession, data_root: str, since: date = SALE_MONTH_START
 ) -> DataFrame:
@@ -90,6 +95,11 @@ def sql_referral_first_week(spark: SparkSession, data_root: str) -> DataFrame:
     return _report(spark, data_root, "referral_first_week")
 
 
+def sql_campaign_payback(spark: SparkSession, data_root: str) -> DataFrame:
+    """Each invitation campaign's rewards against what the users it won have paid."""
+    return _report(spark, data_root, "campaign_payback")
+
+
 def sql_orders_above_shop_average(spark: SparkSession, data_root: str) -> DataFrame:
     """Orders that are larger than their shop's average."""
     return _report(spark, data_root, "orders_above_shop_average")

@@ -7,7 +7,6 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally import reports
 from daytally.jobs import housekeeping
@@ -141,6 +140,13 @@ def job_results_read_back(spark: SparkSession, data_root: str) -> DataFrame:
     return job_log.totals_by_label(_result_log(spark, data_root))
 
 
+def job_results_changes(spark: SparkSession, data_root: str) -> DataFrame:
+    """The rows that each stored job kept, gained and lost from one date to its next."""
+    logs = ParquetFolder(spark, data_root)
+    stored = job_log.last_runs_results(logs.table("job_runs"), logs.table("job_results"))
+    return job_log.changes_between_dates(stored)
+
+
 def job_error_report(spark: SparkSession, data_root: str) -> DataFrame:
     """The logged failures by kind, with the partial results that they left behind."""
     return job_log.failures_by_kind(_result_log(spark, data_root))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.functions.dates import day_key_values
 from daytally.jobs import summaries
 from daytally.jobs.dispatch import start_job
+from daytally.jobs.intake import Intake, Mode
 from daytally.jobs.nightly import stored_figures
 from daytally.operators import deals, job_log, overview, summary_audit, users
 from daytally.operators.latest import earliest_per_key
@@ -87,10 +88,12 @@ def deal_summary_requested_days(spark: SparkSession, data_root: str) -> DataFram
 def deal_summary_late_restate(spark: SparkSession, data_root: str) -> DataFrame:
     """Deal summaries stored from items as they were first sent, then restated as last sent."""
     root, warehouse = _workplace(spark, data_root)
-    items = root.good_records(ORDER_ITEMS, numbered=True)
-    as_first_sent = earliest_per_key(items, ["id"], ["line_no"])
-    warehouse.deal_summary.upsert(deals.by_day(as_first_sent), DAY_KEY)
-    return summaries.restate_deals(root, warehouse)
+    with Intake(root, warehouse, Mode.QUARANTINE) as intake:
+        items = intake.read(ORDER_ITEMS, numbered=True)
+        intake.quarantine()
+        as_first_sent = earliest_per_key(items, ["id"], ["line_no"])
+        warehouse.deal_summary.upsert(deals.by_day(as_first_sent), DAY_KEY)
+        return summaries.restate_from(items, warehouse)
 
 
 def reference_summary_month_read(

@@ -18,16 +18,13 @@ entries AS (
     FROM shop_orders
     WHERE is_paid(status) AND buyer_id IS NOT NULL AND created_at IS NOT NULL
 ),
+timed AS (
+    SELECT *, unix_date(cast(moment AS DATE)) * 24 + hour(moment) AS hour FROM entries
+),
 timeline AS (
-    SELECT
-        user_id,
-        moment,
-        lane,
-        unix_date(cast(moment AS DATE)) * 24 + hour(moment) AS hour,
-        sum(orders) AS orders,
-        sum(fee) AS fee
-    FROM entries
-    GROUP BY user_id, moment, lane
+    SELECT user_id, hour, moment, lane, sum(orders) AS orders, sum(fee) AS fee
+    FROM timed
+    GROUP BY ALL
 ),
 earlier_hours AS (
     SELECT
@@ -35,7 +32,7 @@ earlier_hours AS (
         hour,
         (sum(orders) OVER hours) - orders AS earlier_orders,
         (sum(fee) OVER hours) - fee AS earlier_fee
-    FROM (SELECT user_id, hour, sum(orders) AS orders, sum(fee) AS fee FROM timeline GROUP BY ALL)
+    FROM (SELECT user_id, hour, sum(orders) AS orders, sum(fee) AS fee FROM timed GROUP BY ALL)
     WINDOW hours AS (PARTITION BY user_id ORDER BY hour)
 ),
 running AS (

@@ -11,23 +11,20 @@ WITH items AS (
     WHERE is_paid(status) AND shop_id IS NOT NULL AND created_at IS NOT NULL
 ),
 changes AS (
-    SELECT shop_id, stack(
-        2,
-        moment, block, fee, fee,
-        moment + INTERVAL 24 HOURS 1 MICROSECOND, NULL, 0L, -fee
-    ) AS (moment, block, fee, net_fee)
+    SELECT
+        shop_id,
+        change.*,
+        unix_date(cast(change.moment AS DATE)) * 24 + hour(change.moment) AS hour
     FROM items
+    LATERAL VIEW inline(array(
+        (moment, block, fee, fee AS net_fee),
+        (moment + INTERVAL 24 HOURS 1 MICROSECOND AS moment, block, 0L AS fee, -fee AS net_fee)
+    )) change
 ),
 cells AS (
-    SELECT
-        shop_id,
-        moment,
-        block,
-        unix_date(cast(moment AS DATE)) * 24 + hour(moment) AS hour,
-        sum(fee) AS fee,
-        sum(net_fee) AS net_fee
+    SELECT shop_id, hour, moment, block, sum(fee) AS fee, sum(net_fee) AS net_fee
     FROM changes
-    GROUP BY shop_id, moment, block
+    GROUP BY ALL
 ),
 earlier_hours AS (
     SELECT
@@ -35,7 +32,7 @@ earlier_hours AS (
         hour,
         (sum(fee) OVER hours) - fee AS earlier_fee,
         (sum(net_fee) OVER hours) - net_fee AS earlier_net_fee
-    FROM (SELECT shop_id, hour, sum(fee) AS fee, sum(net_fee) AS net_fee FROM cells GROUP BY ALL)
+    FROM (SELECT shop_id, hour, sum(fee) AS fee, sum(net_fee) AS net_fee FROM changes GROUP BY ALL)
     WINDOW hours AS (PARTITION BY shop_id ORDER BY hour)
 ),
 cell_totals AS (
