@@ -11,7 +11,7 @@ from daytally.jobs.dispatch import JOBS, start_job
 from daytally.jobs.parameters import RequestError
 from daytally.plans.listing import RUNS
 from daytally.sinks.warehouse import Warehouse
-from tests.marketplace import invitation_line, item_line, write_lines
+from tests.marketplace import invitation_line, item_line, user_line, write_lines
 
 
 @pytest.fixture
@@ -107,6 +107,41 @@ def test_streams_catch_up_on_text_and_parquet_files(command, awkward_tables, tmp
     assert command("sql warehouse=~/w", status) == command("sql warehouse=~/rebuilt", status)
 
 
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("reference_summary data_root=@ sum_for=2015-03-10 mode=drop", "reference_summary"),
+        ("user_summary data_root=@ match=id escapes=drop mode=drop", "user_summary"),
+        ("deal_backfill data_root=@ escapes=ignore mode=drop", "deal_summary"),
+        ("reference_backfill data_root=@ mode=drop", "reference_summary"),
+        ("user_backfill data_root=@ match=user_id mode=drop", "user_summary"),
+        ("deal_requests source=@ data_root=@", "deal_summary"),
+        ("deal_restate data_root=~ file_names=order_items:items", "deal_summary"),
+        ("upsert_order_items data_root=@ loads=2 export_no=7", "current_order_items"),
+        ("quarantine data_root=@", "rejects"),
+        ("rebuild_results source=@", "job_results"),
+        ("deal_stream landing=~/items", "deal_summary"),
+        ("ingest_stream landing=~/items files_per_batch=5", "ingested_order_items"),
+        ("user_stream landing=~/users data_root=@", "user_summary"),
+        ("takings_stream landing=~/order_pays", "payment_totals"),
+        ("match_stream orders=~/shop_orders payments=~/order_pays", "payment_matches"),
+    ],
+)
+def test_a_job_fills_its_table(spark, command, awkward_tables, tmp_path, line, table):
+    write_lines(tmp_path / "items" / "1", item_line(1, order=1, fee=250, status=1, day=10))
+    write_lines(tmp_path / "users" / "1", user_line(4, status=1, day=10))
+    for name in ("shop_orders", "order_pays"):
+        (tmp_path / name).mkdir()
+        shutil.copy(Path(awkward_tables) / f"{name}.parquet", tmp_path / name)
+    command(f"{line} warehouse=~/w")
+    assert not Warehouse(spark, tmp_path / "w").table(table).isEmpty()
+
+
+def test_the_strict_check_replies_even_if_exports_fail(command):
+    report = json.loads(command("strict_check data_root=@ sum_for=2015-03-10"))
+    assert [export["passed"] for export in report] == [False] * 4
+
+
 def test_a_ready_made_run_takes_options_and_writes_its_result(spark, command, tmp_path):
     assert not JOBS.keys() & RUNS.keys()
     command("sql_day_offset data_root=@ output=~/days today=2015-01-01")
