@@ -108,14 +108,7 @@ def store_results(
         stamped = rows.toDF("rowid", "result").withColumns(stamps)
         warehouse.job_results.replace(job_id, now.date(), stamped)
 
-    outcome = FAILED
-    try:
-        store(run_sql(spark, statement, now.date(), args).select(F.expr("uuid()"), row_as_json()))
-        outcome = SUCCEEDED
-    except Exception as error:
-        store(one_row.select(F.lit(ERROR_ROWID), F.lit(_error_json(error))))
-        raise
-    finally:
+    def record(outcome: int) -> None:
         seconds = time.monotonic() - started
         status = {
             "job_id": F.lit(job_id),
@@ -125,6 +118,14 @@ def store_results(
             "finished_at": time_literal(now + timedelta(seconds=seconds)),
         }
         warehouse.job_status.put(job_id, one_row.withColumns(status))
+
+    try:
+        store(run_sql(spark, statement, now.date(), args).select(F.expr("uuid()"), row_as_json()))
+    except Exception as error:
+        store(one_row.select(F.lit(ERROR_ROWID), F.lit(_error_json(error))))
+        record(FAILED)
+        raise
+    record(SUCCEEDED)
     return warehouse.job_results.read_job(job_id, now.date())
 
 

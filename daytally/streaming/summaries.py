@@ -142,14 +142,14 @@ def _deal_facts(items: DataFrame, batch_id: int) -> DataFrame:
     ``gross_order`` or its ``deal_order``.
     """
     kinds = F.array_compact(F.array(F.lit("gross_order"), F.when(F.col("paid"), "deal_order")))
-    days = deals.item_amounts(items)
+    items = deals.item_amounts(items)
     orders = (
-        days.groupBy("created_on", "order_id")
+        items.groupBy("created_on", "order_id")
         .agg(F.bool_or("paid").alias("paid"))
         .select("created_on", F.explode(kinds).alias("kind"), F.col("order_id").alias("id"))
     )
     amounts = (
-        days.groupBy("created_on")
+        items.groupBy("created_on")
         .agg(*(total(name).alias(name) for name in deals.AMOUNTS))
         .withColumns({"kind": F.lit("amounts"), "id": F.lit(batch_id)})
     )

@@ -122,6 +122,17 @@ def test_a_failure_is_recorded_and_raised_and_the_next_run_clears_it(warehouse,
     assert_same_rows(status(), [("1", 1)])
 
 
+def test_an_interrupted_run_replaces_neither_rows_nor_status(warehouse, monkeypatch):
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    store_results(warehouse, IDS, "1", now=NOW)
+    monkeypatch.setattr("daytally.jobs.sql.run_sql", interrupt)
+    with pytest.raises(KeyboardInterrupt):
+        store_results(warehouse, IDS, "1", now=NOW)
+    assert_same_rows(job_overview(warehouse).drop("last_time_cost"), [("1", 4, 0, 1)])
+
+
 def test_jobs_that_run_at_once_keep_their_own_dates_rows_and_status(spark, warehouse):
     def run(day: int):
         return store_results(warehouse, "SELECT date(0) AS day", str(day), now=NOW.replace(day=day))
