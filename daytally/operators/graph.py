@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from daytally.operators.skew import salted_join
 from daytally.scratch import saved
 
-# Fewer rows than this are no burden to one task, so looking for hot keys would not pay.
-_WORTH_SALTING = 50_000
-
 
 def roots(parents: DataFrame) -> DataFrame:
     """Add ``root`` and ``depth`` to rows of ``(node, parent)``, which name each node once.
@@ -32,7 +29,7 @@ def roots(parents: DataFrame) -> DataFrame:
         above = _union([climbing, *arrived]).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("above")
         )
-        jumped = _look_up(climbing, above, "ancestor", counts["climbing"]).select(
+        jumped = salted_join(climbing, above, "ancestor", "left").select(
             "node",
             "parent",
             F.coalesce("above.ancestor", "ancestor").alias("ancestor"),
@@ -77,7 +74,7 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     while counts["climbing"]:
         receivers_before = counts.get("receivers")
         step, counts = _save_pass(
-            _hand_up(step.where(climbs), counts["climbing"]),
+            _hand_up(step.where(climbs)),
             "totals",
             climbing=climbs,
             receivers=handed_to,
@@ -109,25 +106,25 @@ def components(edges: DataFrame) -> DataFrame:
     while counts["edges"]:
         hooks = remaining.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         merged = roots(hooks).select("node", F.col("root").alias("component"))
-        phases.append((merged, counts["edges"]))
+        phases.append(merged)
         for end in ("a", "b"):
-            remaining = _relabel(remaining, end, merged, counts["edges"])
+            remaining = _relabel(remaining, end, merged)
         remaining, counts = _distinct_edges(remaining)
 
     if not phases:
         return remaining.toDF("node", "component")
-    labels, _ = phases.pop()
-    for merged, size in reversed(phases):
-        labels = saved(_relabel(merged, "component", labels, size).unionByName(labels), "labels")
+    labels = phases.pop()
+    for merged in reversed(phases):
+        labels = saved(_relabel(merged, "component", labels).unionByName(labels), "labels")
     return labels.select("node", "component")
 
 
-def _hand_up(climbing: DataFrame, size: int) -> DataFrame:
+def _hand_up(climbing: DataFrame) -> DataFrame:
     """One pass of :func:`descendant_totals`. ``least`` is the least ancestor met so far."""
     above = climbing.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "least").alias("above")
     )
-    kept = _look_up(climbing, above, "ancestor", size).select(
+    kept = salted_join(climbing, above, "ancestor", "left").select(
         "node",
         "size",
         "amount",
@@ -168,20 +165,13 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return _save_pass(ordered.where(proper).distinct(), "edges", edges=proper)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, size: int) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where ``labels`` gives one."""
     new_names = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    labelled = _look_up(rows, new_names, column, size)
+    labelled = salted_join(rows, new_names, column, "left")
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
-def _look_up(rows: DataFrame, nodes: DataFrame, key: str, size: int) -> DataFrame:
-    """Left join of at most ``size`` rows, any share of which may point at the same node."""
-    if size < _WORTH_SALTING:
-        return rows.join(nodes, key, "left")
-    return salted_join(rows, nodes, key, "left")
-
-
 def _save_pass(rows: DataFrame, label: str, **counted: Column) -> tuple[DataFrame, dict[str, int]]:
     """Save ``rows``, and count those that meet each of the named conditions."""
     table = saved(rows, label)
