@@ -241,7 +241,8 @@ def _block_against_block(
     around = labelled.withColumn("home", F.xxhash64("pivot", F.col("label") == F.col("pivot")))
     lanes = around.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("lanes"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "lanes")).alias("block")
-    blocks = work.save(salted_join(around, lanes, "home").select("doc_id", "label", block), "blocks")
+    blocks = salted_join(around, lanes, "home").select("doc_id", "label", block)
+    blocks = work.save(blocks, "blocks")
 
     # A cell is a block's part of a list. It has a label if all its sets have the same.
     common_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")

@@ -37,7 +37,7 @@ def profile_sets(shingle_words: int, share: Fraction, texts: pa.Array) -> pa.Arr
 
 
 def spanning_links(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """For rows of ``(doc_id, shingles)``, one link ``(a, b)`` from each set to its group's first."""
+    """For rows of ``(doc_id, shingles)``, a link ``(a, b)`` from each set to its group's first."""
     shingles = sets["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
     shared = _overlaps(shingles.flatten().to_numpy(), sizes)

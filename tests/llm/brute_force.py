@@ -71,7 +71,8 @@ def url_rules(pages, rules):
         rest = re.split("[?#]", (url or "").partition("://")[2])[0]
         host, slash, path = rest.partition("/")
         host, path = host.translate(_LOWER), slash + path
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in on_host if path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
         yield page_id, host, path, best and best.host + best.path, best and best.verdict
 
@@ -127,7 +128,8 @@ def base_quality(docs):
         lines = [line for line in (text or "").split("\n") if spaced_words(line)]
         triples = windows(words, 3)
         counts = Counter(triples)
-        repeated = {at + i for at, triple in enumerate(triples) if counts[triple] > 1 for i in range(3)}
+        starts = [at for at, triple in enumerate(triples) if counts[triple] > 1]
+        repeated = {at + step for at in starts for step in range(3)}
         yield (
             doc_id,
             len(words),
@@ -142,7 +144,9 @@ def base_quality(docs):
 def without_repeats(docs, size=200):
     """Per document: its id, its removed spans and the bytes that are left."""
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    counts = Counter(data[at : at + size] for _, data in encoded for at in range(len(data) - size + 1))
+    counts = Counter(
+        data[at : at + size] for _, data in encoded for at in range(len(data) - size + 1)
+    )
     for doc_id, data in encoded:
         spans = []
         for at in range(len(data) - size + 1):

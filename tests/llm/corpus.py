@@ -24,7 +24,8 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, the same for the same seed."""
     chance = random.Random(seed)
     parts = ("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
-    return "".join(part + chance.choices([" ", ", ", ".\n"], [16, 2, 1])[0] for part in parts).strip()
+    spaced = (part + chance.choices([" ", ", ", ".\n"], [16, 2, 1])[0] for part in parts)
+    return "".join(spaced).strip()
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -41,7 +42,8 @@ def jumble(seed: int, parts: list[str], count: int, most: int) -> list[str]:
 
 
 def write_corpus(folder: Path, empty: bool = False) -> Path:
-    items = [(10, prose(900, 30)), (9, "Three short WORDS"), (2, None), (3, "?!"), (10, prose(901, 12))]
+    item_texts = [prose(900, 30), "Three short WORDS", None, "?!", prose(901, 12)]
+    items = list(zip([10, 9, 2, 3, 10], item_texts))
     texts = [
         None,
         "",
@@ -58,11 +60,14 @@ def write_corpus(folder: Path, empty: bool = False) -> Path:
         f"{prose(4, 60)} {items[0][1].upper()} three, short; words {items[4][1]}",
         f"{prose(5, 80)} {items[0][1][20:]}",
         f"{prose(6, 80)}\nReleased under the MIT License.\nCC BY-NC cc by nc\nCC BY-NC cc by nc",
-        f"{prose(7, 80)} é\U0001f600 ann@mail.example 4111 1111 1111 1111, +1 (202) 555-0143 1.2.3.4",
+        f"{prose(7, 80)} é\U0001f600 a@b.example 4111 1111 1111 1111, +1 (202) 555-0143 1.2.3.4",
         *(f"{prose(seed, 70)} {INSULTS[seed % 3] * (seed % 4 == 0)}" for seed in range(100, 160)),
     ]
-    documents = [(7 * n - 20, text, None, "web", text and len(text) or 0) for n, text in enumerate(texts)]
-    labels = [(row[0], 1, row[1] and int(any(i in row[1] for i in INSULTS)) or 0) for row in documents]
+    documents = [(7 * n - 20, text, None, "web", len(text or "")) for n, text in enumerate(texts)]
+    labels = [
+        (doc_id, 1, int(any(insult in text for insult in INSULTS)))
+        for doc_id, text, *_ in documents[1:]
+    ] + [(documents[0][0], None, None)]
     urls = [
         None,
         "",
@@ -77,19 +82,20 @@ def write_corpus(folder: Path, empty: bool = False) -> Path:
         "https://example.com?/fr/",
         "https://example.com/fr/" + "9" * 20_000,
     ]
-    html = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1", texts[6]]
+    html = [None, "", *["x" * 99] * 2, *["é" * 50] * 3, "\r\n\r\nWARC/1.1", texts[6]]
     pages = [(5 - n, url, html[n % len(html)]) for n, url in enumerate(urls)]
     document_types = dict(doc_id=_NUMBER, text=_TEXT, lang=_TEXT, source=_TEXT, n_chars=_NUMBER)
     tables = {
         "documents": (document_types, documents),
         "benchmark": (dict(item_id=_NUMBER, text=_TEXT), [*items, items[0], (None, "one")]),
-        "labels": (dict(doc_id=_NUMBER, quality=_NUMBER, toxic=_NUMBER), [*labels, (-20, None, None)]),
+        "labels": (dict(doc_id=_NUMBER, quality=_NUMBER, toxic=_NUMBER), labels),
         "pages": (dict(page_id=_NUMBER, url=_TEXT, html=_TEXT), pages),
     }
+    extra = dict.fromkeys(CLASHING, "?")
     for name, (types, rows) in tables.items():
-        named = [dict(zip(types, row)) | dict.fromkeys(CLASHING, "?") for row in rows]
+        named = [dict(zip(types, row)) | extra for row in rows if not empty]
         schema = pa.schema(types | dict.fromkeys(CLASHING, _TEXT))
-        pq.write_table(pa.Table.from_pylist([] if empty else named, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
     return folder
 
 

@@ -107,8 +107,8 @@ def test_quality_verdicts(spark, corpus):
 def test_repeated_spans(spark, corpus):
     expected = []
     for doc_id, spans, kept in brute_force.without_repeats(_documents(corpus)):
-        removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), brute_force.sha256(kept)))
+        removed, digest = sum(end - start for start, end in spans), brute_force.sha256(kept)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     _assert_starts_with(
         queries.repeated_spans(spark, corpus),
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
