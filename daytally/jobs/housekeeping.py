@@ -23,7 +23,11 @@ def rebuild_status(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def purge_results(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
-    """Take expired result rows out of storage, and report per job and date what went and stays."""
+    """Take expired result rows out of storage, and report per job and date what went and stays.
+
+    The status rows that single jobs have left since the last purge are folded together as well.
+    """
+    warehouse.job_status.compact()
     return warehouse.job_results.purge(now or session_now(warehouse.spark))
 
 

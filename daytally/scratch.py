@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,17 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="daytally-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_on_this_machine()
     folder = (Location(spark, shared) / f"daytally-{context.applicationId}").new_folder(label)
     _made.append(folder)
     return folder
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="daytally-")
+
+
 @contextmanager
 def scratch_released() -> Iterator[None]:
     """On leaving the block, remove the scratch folders that this process made during it.

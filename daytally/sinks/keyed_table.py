@@ -10,7 +10,8 @@ from daytally.operators.latest import latest_per_key
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.table import Table
 
-_MERGED = partition_name(tier="merged")
+_SHARED_SHELF = "shared"
+_MERGED = partition_name(tier="merged", shelf=_SHARED_SHELF)
 _RECENT = partition_name(tier="recent")
 
 
@@ -30,7 +31,7 @@ class KeyedTable:
         version: Sequence[str],
         loose_files: int = 64,
     ):
-        self._history = Table(location, f"{columns}, tier string", ("tier",))
+        self._history = Table(location, f"{columns}, tier string, shelf string", ("tier", "shelf"))
         self._key = key
         self._version = version
         self._loose_files = loose_files
@@ -39,7 +40,7 @@ class KeyedTable:
         return self._latest(self._history.read())
 
     def upsert(self, rows: DataFrame) -> None:
-        self._history.append(rows.withColumn("tier", F.lit("recent")))
+        self._history.append(_shelved(rows, "recent"))
         folder = self._history.location
         recent_files, merged_files = ((folder / tier).file_count() for tier in (_RECENT, _MERGED))
         if recent_files > max(self._loose_files, merged_files):
@@ -47,13 +48,18 @@ class KeyedTable:
 
     def put(self, key: str, row: DataFrame) -> None:
         """Write one key's newest row to a folder of its own. Other keys may be put meanwhile."""
-        self._history.overwrite(row.withColumn("tier", F.lit(digest_name(key))))
+        self._history.overwrite(_shelved(row, "recent", digest_name(key)))
 
     def compact(self) -> None:
-        """Rewrite the loads without their superseded rows."""
-        self._history.rewrite(
-            [_MERGED, _RECENT], lambda rows: self._latest(rows).withColumn("tier", F.lit("merged"))
-        )
+        """Fold the loads and the single keys' folders together, without superseded rows."""
+        if (self._history.location / _RECENT).any_child():
+            self._history.rewrite(
+                [_MERGED, _RECENT], lambda rows: _shelved(self._latest(rows), "merged")
+            )
 
     def _latest(self, history: DataFrame) -> DataFrame:
-        return latest_per_key(history.drop("tier"), self._key, self._version)
+        return latest_per_key(history.drop("tier", "shelf"), self._key, self._version)
+
+
+def _shelved(rows: DataFrame, tier: str, shelf: str = _SHARED_SHELF) -> DataFrame:
+    return rows.withColumns({"tier": F.lit(tier), "shelf": F.lit(shelf)})

@@ -43,6 +43,16 @@ def overwrite_partitions(
         in_parallel(folder.spark, lambda part: write_empty(part, schema, file_format), passed_over)
 
 
+def write_empty_branch(branch: Location, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Write a folder of partitions, such as a date's, that has none. It is one job for them all."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    writer = no_rows(branch.spark, schema).write.options(**options)
+    writer.parquet(branch.path, "overwrite", list(partition_by))
+
+
 def write_empty(partition: Location, schema: StructType, file_format: str = "parquet") -> None:
     """Write a partition that has no rows."""
     no_rows(partition.spark, schema).write.save(partition.path, file_format, "overwrite")

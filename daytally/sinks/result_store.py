@@ -60,10 +60,14 @@ class ResultStore:
         day = F.col("datetime").try_cast("date")
         run_date = F.when(F.year(day).between(1, 9999), day.cast("string")).otherwise("undated")
         rows = rows.withColumns({"run_date": run_date, "shelf": F.lit(_SHARED_SHELF)})
+        self._table.recover()
         self._table.overwrite(self._table.packed(rows), self._table.partitions())
 
     def purge(self, now: datetime) -> DataFrame:
-        """Take expired rows out of storage, rewriting only the partitions that hold any.
+        """Take expired rows out of storage, rewriting only the dates that hold any.
+
+        The live rows of those dates move to their shared shelves in one write, which takes the
+        place of the jobs' own folders. Work on the submitting side grows only with the dates.
 
         Returns ``purged_rows``, ``kept_rows`` and ``next_expiry`` for each job and date.
         """
@@ -79,10 +83,25 @@ class ResultStore:
             ),
             "purge",
         )
-        stale = self._table.partitions_of(report.where(F.col("purged_rows") > 0))
-        self._table.rewrite(stale, lambda rows: rows.where(live))
+        shared = {"shelf": F.lit(_SHARED_SHELF)}
+        self._table.rewrite(self._stale(report), lambda rows: rows.where(live).withColumns(shared))
         return report.drop(*_PARTITION_BY)
 
+    def _stale(self, report: DataFrame) -> list[str]:
+        """What a purge must rewrite: dates with expired rows, or with only empty folders."""
+        dates = report.groupBy("run_date").agg(
+            F.sum("purged_rows") > 0,
+            (F.sum("kept_rows") > 0) & F.every(F.col("shelf") == _SHARED_SHELF),
+        )
+        folder, stale = self._table.location, []
+        without_rows = set(folder.matching("run_date=*"))
+        for run_date, has_expired, stays_shared in dates.collect():
+            without_rows.discard(partition_name(run_date=run_date))
+            if has_expired:
+                shelf = {"shelf": _SHARED_SHELF} if stays_shared else {}
+                stale.append(partition_name(run_date=run_date, **shelf))
+        return stale + [name for name in without_rows if (folder / name).any_child()]
+
     def _holds(self, partition: str, job_id: str) -> bool:
         if not (self._table.location / partition).exists():
             return False

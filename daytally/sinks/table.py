@@ -4,19 +4,21 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.files import Location
+from daytally.parallel import in_parallel
 from daytally.scratch import cached
 from daytally.sinks.partitions import (
     no_rows,
     overwrite_partitions,
     partition_name,
     partition_of_row,
+    write_empty_branch,
 )
 
 
@@ -34,6 +36,9 @@ class Table:
     A change that keeps some rows of a partition is first saved in full under ``_changes``.
     Should the job stop while the partitions are being swapped, readers take them from there and
     the next writer completes the change, so no stored row is ever lost.
+
+    :meth:`read` and :meth:`rewrite` also take branches: names that give only the leading
+    partition columns, and stand for all partitions below them.
     """
 
     location: Location
@@ -107,7 +112,8 @@ class Table:
     def partitions(self) -> list[str]:
         """Names of the partitions that the table has, or is about to get."""
         stored = self.location.matching("/".join(f"{column}=*" for column in self.partition_by))
-        return sorted(set(stored).union(*(changed for _, changed in self._unfinished_changes())))
+        coming = (name for _, changed in self._unfinished_changes() for name in changed)
+        return sorted({*stored, *(name for name in coming if not self._below(name))})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that ``rows`` fall in: one short text per folder."""
@@ -126,7 +132,12 @@ class Table:
         return rows.select(*self._schema.names).to(self._schema)
 
     def _within(self, partitions: Collection[str]) -> Column:
-        return partition_of_row(self.partition_by).isin(list(partitions))
+        levels = (self.partition_by[: depth + 1] for depth in range(len(self.partition_by)))
+        return reduce(or_, (partition_of_row(level).isin(list(partitions)) for level in levels))
+
+    def _below(self, name: str) -> tuple[str, ...]:
+        """The partition columns that a branch leaves open; none for a partition."""
+        return self.partition_by[name.count("/") + 1 :]
 
     def _scan(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
         parts = [folder] if partitions is None else [folder / name for name in partitions]
@@ -145,6 +156,10 @@ class Table:
         ]
 
     def _apply(self, change: Location, partitions: Collection[str]) -> None:
-        rows = self._scan(change / "rows")
-        overwrite_partitions(rows, self.location, self.partition_by, partitions)
+        def empty(branch: str) -> None:
+            write_empty_branch(self.location / branch, self._schema, self._below(branch))
+
+        in_parallel(self.location.spark, empty, filter(self._below, partitions))
+        leaves = [name for name in partitions if not self._below(name)]
+        overwrite_partitions(self._scan(change / "rows"), self.location, self.partition_by, leaves)
         (change / "pending").rename(change / "applied")

@@ -31,11 +31,13 @@ def walk(parents: dict, node: int) -> list[int]:
     return path
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_roots_and_depths(frame, monkeypatch, salted):
-    if salted:
-        monkeypatch.setattr(graph, "_WORTH_SALTING", 0)
-        monkeypatch.setattr("daytally.operators.skew.ROWS_PER_LANE", 10)
+@pytest.fixture(autouse=True)
+def narrow_lanes(monkeypatch):
+    """Have even these small graphs' popular nodes split as hot keys."""
+    monkeypatch.setattr("daytally.operators.skew.ROWS_PER_LANE", 10)
+
+
+def test_roots_and_depths(frame):
     parents = tangle()
     children = [(node, parent) for node, parent in parents.items() if parent is not None]
     expected = []

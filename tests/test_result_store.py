@@ -2,7 +2,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from daytally.jobs.housekeeping import purge_results
+from daytally.jobs.sql import store_results
+from daytally.parallel import in_parallel
 from daytally.sinks import table as table_module
+from daytally.sinks.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.faults import stopping_at
 
@@ -86,8 +90,33 @@ def test_a_purge_takes_expired_rows_out_of_the_files(spark, store, results, tmp_
 
 def test_a_stopped_purge_loses_no_live_row(store, results):
     store.load(results(("a", MONDAY, "expired", 0), ("a", MONDAY, "live", 1)))
+    store.replace("b", TUESDAY, results(("b", TUESDAY, "expired", 0), ("b", TUESDAY, "own", 1)))
     with stopping_at(table_module, "overwrite_partitions"):
         store.purge(NOW)
-    assert rowids(store.live(NOW)) == ["live"]
+    assert rowids(store.live(NOW)) == ["live", "own"]
+    assert rowids(store.read_job("b", TUESDAY)) == ["own"]
     store.purge(NOW)
-    assert rowids(store.read()) == ["live"]
+    assert rowids(store.read()) == ["live", "own"]
+
+
+def test_a_purge_folds_any_number_of_job_folders_with_the_same_spark_jobs(spark, tmp_path):
+    def jobs_to_purge(folders: int) -> int:
+        root, context = tmp_path / str(folders), spark.sparkContext
+        warehouse = Warehouse(spark, root)
+
+        def run(job: int) -> None:
+            started, ttl = NOW - timedelta(days=1 + job % 2), 10**6 if job == 0 else 1
+            store_results(warehouse, "SELECT 1", str(job), ttl, started)
+
+        in_parallel(spark, run, range(folders))
+        store_results(warehouse, "SELECT 1 WHERE false", "0", now=NOW)
+        context.setLocalProperty("spark.jobGroup.id", str(root))
+        purge_results(warehouse, NOW)
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+        assert [row.job_id for row in warehouse.job_results.read().collect()] == ["0"]
+        assert warehouse.job_status.read().count() == folders
+        assert [folder.name for folder in root.rglob("shelf=*")] == ["shelf=shared"] * 2
+        return len(context.statusTracker().getJobIdsForGroup(str(root)))
+
+    assert jobs_to_purge(16) == jobs_to_purge(4)
