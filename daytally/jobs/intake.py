@@ -13,7 +13,7 @@ from daytally.operators.export_audit import is_fatal
 from daytally.scratch import cached
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.warehouse import Warehouse
-from daytally.sources.data_root import DataRoot
+from daytally.sources.data_root import DataRoot, Exports
 from daytally.sources.layouts import Layout
 from daytally.sources.records import accepted, is_bad, rejected, slimmed
 
@@ -73,7 +73,8 @@ class Intake(ExitStack):
 
         Records have their text in ``value`` where ``keep_text`` holds, for rejecting them later.
         """
-        records = self._root.records(layout, numbered)
+        lists_lines = self._mode != Mode.DROP and isinstance(self._root, Exports)
+        records = self._root.records(layout, numbered or lists_lines)
         if day is not None:
             records = records.where(is_bad() | (F.col("created_on") == date_literal(day)))
         records = slimmed(records, keep_text)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.codes import channel_of
-from daytally.functions.dates import day_key_values, summary_date
+from daytally.functions.dates import day_key_values, day_keys, summary_date
 from daytally.jobs.intake import Intake, Mode, quarantine
 from daytally.operators import deals, invitations, users
 from daytally.operators.job_log import DEAL_SUMMARY_PATH, summary_requests
@@ -110,8 +110,8 @@ def serve_deal_requests(
     requests = summary_requests(runs, DEAL_SUMMARY_PATH)
     refused = (
         requests.where(F.col("day").isNull())
-        .select("run_id", "sum_for", F.lit(BAD_DATE))
-        .toDF("line_no", "value", "reason")
+        .select("run_id", "sum_for", F.lit(BAD_DATE), F.lit(None).cast("string"))
+        .toDF("line_no", "value", "reason", "file")
     )
     days = (
         requests.where(F.col("day").isNotNull())
@@ -130,8 +130,9 @@ def serve_deal_requests(
 def restate_deals(root: Exports, warehouse: Warehouse, mode: Mode = Mode.QUARANTINE) -> DataFrame:
     """Bring the stored deal summaries up to date with an export that sends items again.
 
-    Each item counts once, as its last line has it. Only days whose figures changed are written;
-    a stored day that has lost all its items gets zeros. Returns all days, marked ``restated``.
+    Each item counts once, as its last line has it. Only days whose figures changed are written.
+    A day whose items all moved to other days gets zeros, and a day that no line of the export
+    names stays as it is. Returns all stored days, marked ``restated``.
     """
     with Intake(root, warehouse, mode) as intake:
         items = intake.read(ORDER_ITEMS, numbered=True)
@@ -143,9 +144,11 @@ def restate_from(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     """:func:`restate_deals` for numbered order items that have been read already."""
     table = warehouse.deal_summary
     current = latest_per_key(items, ["id"], ["line_no"])
-    days = saved(deals.restatement(table.read(), current), "restated")
+    named = table.read().join(items.select(*day_keys("created_on")).distinct(), list(DAY_KEY))
+    days = saved(deals.restatement(named, current), "restated")
     table.upsert(days.where("restated"), DAY_KEY)
-    return table.read().join(days.select(*DAY_KEY, "restated"), list(DAY_KEY))
+    marked = table.read().join(days.select(*DAY_KEY, "restated"), list(DAY_KEY), "left")
+    return marked.fillna(False, ["restated"])
 
 
 def _read_signups(intake: Intake, match: Match) -> DataFrame:

@@ -86,9 +86,10 @@ def for_days(items: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def restatement(stored: DataFrame, items: DataFrame) -> DataFrame:
-    """The summary by ``items`` of each day that has items or is in the summary table ``stored``.
+    """The summary by ``items`` of each day that has items or is among the summaries ``stored``.
 
-    ``restated`` says whether the day is new to that table or differs from it.
+    ``restated`` says whether the day is new or differs. A stored day without items gets zeros, so
+    pass only days that ``items`` speak for.
     """
     figures = [*AMOUNTS, *ORDER_COUNTS]
     current = deal_totals(items, ["created_on"]).select(*day_keys("created_on"), *figures)

@@ -1,10 +1,15 @@
 """Put together export records that newlines inside text fields cut into several lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.delimited import ends_in_escape
-from daytally.scratch import lookup_table
+from daytally.scratch import saved
 
 # A piece is described by two numbers, so this many take some tens of megabytes.
 _PIECES_TO_BROADCAST = 1_000_000
@@ -14,25 +19,59 @@ def rejoin_records(lines: DataFrame, block_size: int = 65536) -> DataFrame:
     """One row per record: its first ``line_no``, its ``line_count`` and its text as ``line``.
 
     A line that ends in an unpaired backslash goes on in the line with the next number, if there
-    is one. Only such lines are grouped; the great majority are whole and pass straight through.
+    is one. Any further columns are those of the record's first line.
+
+    Whole lines, the great majority, are not shuffled. If the pieces are few, their numbers are
+    broadcast to pick them out. Otherwise each task joins the neighbours that it has read, and
+    only what is left at the edges of its batches is shuffled.
     """
+    others = [name for name in lines.columns if name not in ("line_no", "line")]
+    lines = lines.select("line_no", F.lit(1).alias("line_count"), "line", *others)
+    pieces = saved(_pieces(lines, block_size), "pieces")
+    if pieces.count() <= _PIECES_TO_BROADCAST:
+        return _assembled(lines, F.broadcast(pieces))
+    joined = _join_neighbours(lines)
+    edges = saved(joined.where("loose").drop("loose"), "edges")
+    return joined.where("NOT loose").drop("loose").union(_assembled(edges, pieces))
+
+
+def _pieces(lines: DataFrame, block_size: int) -> DataFrame:
+    """The ``line_no`` of each piece of a cut record, with that record's ``first_line_no``."""
     number, first = F.col("line_no"), F.col("first_line_no")
     open_lines = _runs(lines.where(ends_in_escape(F.col("line"))).select("line_no"), block_size)
     members = F.when(number == first, F.array(number, number + 1)).otherwise(F.array(number + 1))
-    pieces = open_lines.select(F.explode(members).alias("line_no"), first)
-    pieces = lookup_table(pieces, "pieces", _PIECES_TO_BROADCAST)
-    # The inner join implies this filter. With it on both joins, they share any shuffle of lines.
-    lines = lines.where(number.isNotNull())
-    whole = lines.join(pieces, "line_no", "left_anti").select(
-        "line_no", F.lit(1).alias("line_count"), "line"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    return open_lines.select(F.explode(members).alias("line_no"), first)
+
+
+def _assembled(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*lines.columns)))
+    of_first = (in_order[0][name] for name in lines.columns[3:])
     rejoined = (
         lines.join(pieces, "line_no")
-        .groupBy(first)
-        .agg(F.count("*").cast("int"), F.array_join(in_order["line"], "\n"))
+        .groupBy("first_line_no")
+        .agg(F.count("*").cast("int"), F.array_join(in_order["line"], "\n"), *of_first)
     )
-    return whole.union(rejoined)
+    return lines.join(pieces, "line_no", "left_anti").union(rejoined)
+
+
+def _join_neighbours(lines: DataFrame) -> DataFrame:
+    """Join the records whose beginning and end one batch shows. Other lines stay ``loose``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            is_open = batch["loose"].to_numpy(zero_copy_only=False)
+            adjacent = np.append(False, np.diff(batch["line_no"].to_numpy()) == 1)
+            bounds = np.append(np.flatnonzero(~(adjacent & np.roll(is_open, 1))), len(batch))
+            sizes, whole = np.diff(bounds), adjacent[bounds[:-1]] & ~is_open[bounds[1:] - 1]
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "\n")
+            records = dict(zip(batch.column_names, batch.take(bounds[:-1]).columns))
+            records.update(line_count=sizes.astype(np.int32), line=texts, loose=~whole)
+            yield pa.record_batch(records).filter(whole)
+            rest = dict(zip(batch.column_names, batch.columns), loose=np.repeat(~whole, sizes))
+            yield pa.record_batch(rest).filter(rest["loose"])
+
+    marked = lines.withColumn("loose", ends_in_escape(F.col("line")))
+    return marked.mapInArrow(join, marked.schema.toNullable())
 
 
 def _runs(numbers: DataFrame, block_size: int) -> DataFrame:

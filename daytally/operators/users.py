@@ -16,6 +16,7 @@ from daytally.functions.dates import date_literal, day_keys
 from daytally.functions.numbers import total
 from daytally.operators.calendar import fill_days, running_total
 from daytally.operators.skew import salted_join, salted_join_both
+from daytally.sources.records import located
 
 UNKNOWN_CHANNEL = "unknown_channel"
 
@@ -79,12 +80,12 @@ def unknown_channels(
     users: DataFrame, profiles: DataFrame, match: Match = Match.USER_ID
 ) -> DataFrame:
     """Active users' profiles with an unknown code, as rejects. Other users' codes don't matter."""
-    suspects = profiles.where(channel_of().isNull()).select(
-        F.col(Match(match).value).alias("user_id"), "line_no", "value"
+    suspects = located(profiles.where(channel_of().isNull())).select(
+        F.col(Match(match).value).alias("user_id"), "line_no", "value", "file"
     )
     active_ids = _active(users).select("user_id").distinct()
     return salted_join(suspects, active_ids, "user_id", "left_semi").select(
-        "line_no", "value", F.lit(UNKNOWN_CHANNEL).alias("reason")
+        "line_no", "value", F.lit(UNKNOWN_CHANNEL).alias("reason"), "file"
     )
 
 

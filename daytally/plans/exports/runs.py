@@ -87,7 +87,8 @@ def export_resent_changes(spark: SparkSession, data_root: str) -> DataFrame:
 
 def export_rejects(spark: SparkSession, data_root: str) -> DataFrame:
     """Every malformed line of the four exports with its reason, from the rejects table."""
-    return loading.quarantine_exports(Exports(spark, data_root), Warehouse.in_scratch(spark))
+    rejects = loading.quarantine_exports(Exports(spark, data_root), Warehouse.in_scratch(spark))
+    return rejects.drop("file")
 
 
 def export_strict_check(spark: SparkSession, data_root: str, sum_for: date = SALE_DAY) -> DataFrame:

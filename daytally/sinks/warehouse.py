@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from daytally.files import Location
 from daytally.scratch import scratch_folder
+from daytally.sinks.catalog import Catalog
 from daytally.sinks.keyed_table import KeyedTable
 from daytally.sinks.partitions import partition_name
 from daytally.sinks.result_store import ResultStore
+from daytally.sinks.run_log import RunLog
 from daytally.sinks.table import Table
 
 DAY_KEY = ("year_month", "day")
@@ -18,7 +20,7 @@ DAY_KEY = ("year_month", "day")
 SUMMARY_GROUPS = {"deal_summary": (), "reference_summary": ("type",), "user_summary": ("channel",)}
 
 _DAY = "year_month int, day int"
-_REJECT = "line_no bigint, value string, reason string"
+_REJECT = "line_no bigint, value string, reason string, file string"
 _ORDER_ITEM = (
     "id bigint, line_no bigint, order_id bigint, fee bigint, quantity int, status int, "
     "created_on date"
@@ -65,6 +67,8 @@ class Warehouse:
             partition_by=("source", "rule"),
         )
 
+        self.catalog = Catalog(root / "catalog")
+        self.job_runs = RunLog(root / "job_runs")
         self.job_results = ResultStore(root / "job_results")
         self.job_status = KeyedTable(
             root / "job_status",
@@ -75,7 +79,9 @@ class Warehouse:
         )
 
         self.ingested_order_items = Table(
-            root / "ingested_order_items", f"{_ORDER_ITEM}, batch bigint", partition_by=("batch",)
+            root / "ingested_order_items",
+            f"{_ORDER_ITEM}, file string, batch bigint",
+            partition_by=("batch",),
         )
         self.stream_rejects = Table(
             root / "stream_rejects",
@@ -123,4 +129,4 @@ class Warehouse:
         return month.select(position, "*").sortWithinPartitions("position")
 
     def _is_table(self, name: str) -> bool:
-        return isinstance(getattr(self, name, None), (Table, KeyedTable, ResultStore))
+        return isinstance(getattr(self, name, None), (Table, KeyedTable, ResultStore, RunLog))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.scratch import lookup_table, saved
+from daytally.scratch import lookup_table
 
 LINE_SCHEMA = "line_no bigint, line string"
 
 # About 50 MB of paths and offsets, which describe 30 TB of text.
 _SPLITS_TO_BROADCAST = 250_000
+_SPLIT = ["file", "split"]
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -22,10 +23,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read text files, in which only a newline ends a line; a carriage return is data.
 
-    Numbering costs a pass over the data, so ``line_no`` is null unless ``numbered`` is set.
+    Numbering costs a pass over the data, so ``line_no`` is null unless ``numbered`` is set. If it
+    is, lines also have their ``origin``.
     """
-    text = spark.read.text(path, lineSep="\n")
-    return _numbered(text) if numbered else _unnumbered(text)
+    lines = _unnumbered(spark.read.text(path, lineSep="\n"))
+    if not numbered:
+        return lines.drop(*_SPLIT)
+    lines = _with_fixed_splits(lines)
+    return _numbered(lines, lookup_table(_shifts(lines), "splits", _SPLITS_TO_BROADCAST))
 
 
 def stream_files(
@@ -36,10 +41,18 @@ def stream_files(
 
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """Lines of the text exports that arrive at any depth below ``path``."""
+    """Lines of the text exports that arrive at any depth below ``path``, not yet numbered."""
     return _unnumbered(_arrivals(spark, files_per_batch).text(path, lineSep="\n"))
 
 
+def numbered_batch(batch: DataFrame) -> DataFrame:
+    """One batch of arriving lines, with those from :func:`stream_text` numbered."""
+    if not set(_SPLIT) <= set(batch.columns):
+        return batch
+    # A batch has a bounded number of files, and so of splits.
+    return _numbered(batch, F.broadcast(_shifts(batch)))
+
+
 def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A moved file keeps its age, and by default Spark passes over one that is a week behind."""
     return spark.readStream.options(
@@ -48,28 +61,46 @@ def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 
 def _unnumbered(text: DataFrame) -> DataFrame:
-    return text.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    """The lines, each with the ``file`` and the start of the ``split`` that it was read from."""
+    return text.select(
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Number lines from 1, by file name and position, skipping one number between files.
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """The same rows, from a scan that is planned once. It stays in the JVM and copies nothing.
 
-    A task numbers the lines of a file split consecutively; the splits' sizes, one row each, then
-    say where each split begins. The lines are saved first because a second scan, on a cluster
-    that has changed size, could split the files elsewhere.
+    Otherwise a second scan, on a cluster that has changed size, could split the files elsewhere.
     """
-    split = ["file_path", "file_block_start"]
-    lines = saved(
-        text.select(
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
+    spark, scan = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.javaRDD(), scan.schema()), spark)
+
+
+def _shifts(lines: DataFrame) -> DataFrame:
+    """For each split, what to add to the consecutive serial numbers that a task gives its lines."""
+    size, last = F.col("size"), F.col("last")
+    splits = (
+        lines.withColumn("serial", F.monotonically_increasing_id())
+        .groupBy(*_SPLIT)
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    numbers_used = F.col("size") + (F.col("file_block_start") == 0).cast("int")
-    last_line_no = F.sum(numbers_used).over(Window.orderBy(*split)) - 1
-    shifts = splits.select(*split, (last_line_no - F.col("last")).alias("shift"))
-    placed = lines.join(lookup_table(shifts, "splits", _SPLITS_TO_BROADCAST), split)
-    return placed.select((F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    numbers_used = size + (F.col("split") == 0).cast("int")
+    return splits.select(
+        *_SPLIT,
+        (F.sum(numbers_used).over(Window.orderBy(*_SPLIT)) - 1 - last).alias("overall"),
+        (F.sum(size).over(Window.partitionBy("file").orderBy("split")) - last).alias("in_file"),
+    )
+
+
+def _numbered(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Number lines from 1, by file name and position, skipping one number between files.
+
+    ``origin`` has the file, and the line's number within it.
+    """
+    serial = F.col("serial")
+    placed = lines.withColumn("serial", F.monotonically_increasing_id()).join(shifts, _SPLIT)
+    origin = F.struct("file", (serial + F.col("in_file")).alias("line_no")).alias("origin")
+    return placed.select((serial + F.col("overall")).alias("line_no"), "line", origin)

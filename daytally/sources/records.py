@@ -1,7 +1,8 @@
 """Turn export lines or table rows into typed records, each with a verdict.
 
-A frame of records has the layout's fields and three more columns: ``line_no``, ``value`` (the
-record as export text) and ``reason``, which says what is wrong and is null for a good record.
+A frame of records has the layout's fields and four more columns: ``line_no``, ``origin`` (the text
+file and the line in it, where known), ``value`` (the record as export text) and ``reason``, which
+says what is wrong and is null for a good record.
 """
 
 from functools import reduce
@@ -23,10 +24,11 @@ MISSING_TEXT = "missing_text"
 def parse_lines(lines: DataFrame, layout: Layout, escapes: Escapes = Escapes.DECODE) -> DataFrame:
     """Judge each row of ``(line_no, line)`` on its own. Works on batches and streams."""
     pieces = F.col("pieces")
-    cut_lines = lines.select("line_no", "line", cut(F.col("line"), escapes).alias("pieces"))
-    texts = cut_lines.select(
-        "line_no",
-        "line",
+    if "origin" not in lines.columns:
+        lines = lines.withColumn("origin", _no_origin())
+    carried = ["line_no", "origin", "line"]
+    texts = lines.select(*carried, cut(F.col("line"), escapes).alias("pieces")).select(
+        *carried,
         F.size(pieces).alias("width"),
         *(
             field_text(F.get(pieces, field.position), escapes).alias(field.name)
@@ -36,10 +38,11 @@ def parse_lines(lines: DataFrame, layout: Layout, escapes: Escapes = Escapes.DEC
     values = (typed_value(F.col(f.name), f.data_type).alias(f.name) for f in layout.fields)
     # A filter cannot move below a generator. Without this one-row generator, Spark would copy
     # the whole split into a later filter once for every field that the filter depends on.
-    typed = texts.select("line_no", "line", F.inline(F.array(F.struct("width", *values))))
+    typed = texts.select(*carried, F.inline(F.array(F.struct("width", *values))))
     too_short = F.when(F.col("width") < layout.width, SHORT_LINE)
     return typed.select(
         "line_no",
+        "origin",
         *(field.name for field in layout.fields),
         F.col("line").alias("value"),
         F.coalesce(too_short, _unreadable(layout)).alias("reason"),
@@ -54,6 +57,7 @@ def judge_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     """
     columns = [
         F.lit(None).cast("bigint").alias("line_no"),
+        _no_origin().alias("origin"),
         *(_converted(rows, field).alias(field.name) for field in layout.fields),
         encode_record(rows.schema).alias("value"),
     ]
@@ -68,19 +72,29 @@ def is_bad() -> Column:
 
 
 def slimmed(records: DataFrame, keep_text: Column | None = None) -> DataFrame:
-    """The records, fit for caching: a good one loses its ``value`` unless ``keep_text`` holds."""
+    """The records, fit for caching: a good one loses text and origin unless ``keep_text``."""
     with_text = is_bad() if keep_text is None else is_bad() | keep_text
-    return records.withColumn("value", F.when(with_text, F.col("value")))
+    return records.withColumns({n: F.when(with_text, F.col(n)) for n in ("value", "origin")})
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The good records: ``line_no`` and the layout's fields."""
-    return records.where(~is_bad()).drop("value", "reason")
+    return records.where(~is_bad()).drop("origin", "value", "reason")
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The bad records: ``line_no``, ``value`` and ``reason``."""
-    return records.where(is_bad()).select("line_no", "value", "reason")
+    """The bad records: ``line_no``, ``value``, ``reason`` and ``file``."""
+    return located(records.where(is_bad())).select("line_no", "value", "reason", "file")
+
+
+def located(records: DataFrame) -> DataFrame:
+    """Name each record's ``file``, if it came from text, and count its ``line_no`` within that."""
+    place = {"file": F.col("origin.file"), "line_no": F.coalesce("origin.line_no", "line_no")}
+    return records.withColumns(place)
+
+
+def _no_origin() -> Column:
+    return F.lit(None).cast("struct<file: string, line_no: bigint>")
 
 
 def _converted(rows: DataFrame, field: Field) -> Column:

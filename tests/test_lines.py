@@ -35,14 +35,30 @@ def test_records_are_rejoined_across_blocks_but_not_across_gaps(frame, block_siz
     assert_same_rows(records, rejoin_in_order(lines))
 
 
-def test_too_many_pieces_to_broadcast_cost_one_shuffle_of_the_lines(frame, settings, monkeypatch):
+@pytest.mark.parametrize("order", [sorted, reversed])
+def test_too_many_pieces_are_not_broadcast(frame, settings, monkeypatch, order):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(rejoin, "_PIECES_TO_BROADCAST", 10)
     lines = random_lines()
-    records = rejoin.rejoin_records(frame(LINE_SCHEMA, lines.items()))
+    records = rejoin.rejoin_records(frame(LINE_SCHEMA, order(lines.items())))
     assert_same_rows(records, rejoin_in_order(lines))
     assert "Broadcast" not in plan_of(records)
-    assert "ReusedExchange" in plan_of(records)
+
+
+def test_of_a_large_export_only_the_edges_of_splits_are_shuffled(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
+    save, tables = rejoin.saved, {}
+    monkeypatch.setattr(rejoin, "_PIECES_TO_BROADCAST", 10)
+    monkeypatch.setattr(rejoin, "saved", lambda rows, key: tables.setdefault(key, save(rows, key)))
+    written = [f"{number}\\\nmiddle\\\nend" for number in range(2000)]
+    (tmp_path / "a.txt").write_text("\n".join(written))
+
+    records = rejoin.rejoin_records(read_text(spark, str(tmp_path), numbered=True))
+    expected = [(3 * number + 1, text) for number, text in enumerate(written)]
+    assert_same_rows(records.select("origin.line_no", "line"), expected)
+    assert tables["edges"].count() < 0.1 * len(written)
 
 
 def test_lines_are_numbered_in_order_however_the_files_are_split(spark, settings, tmp_path):
@@ -51,4 +67,7 @@ def test_lines_are_numbered_in_order_however_the_files_are_split(spark, settings
     (tmp_path / "a.txt").write_bytes("\n".join(first).encode())
     (tmp_path / "b.txt").write_text("the second\n")
     expected = [*enumerate(first, 1), (len(first) + 2, "the second")]
-    assert_same_rows(read_text(spark, str(tmp_path), numbered=True), expected)
+    lines = read_text(spark, str(tmp_path), numbered=True)
+    settings({"spark.sql.files.maxPartitionBytes": "170"})
+    assert_same_rows(lines.drop("origin"), expected)
+    assert lines.where("line = 'the second'").first().origin == (f"file:{tmp_path}/b.txt", 1)

@@ -18,7 +18,8 @@ def test_a_load_by_the_callers_layout_replaces_the_catalog_table(spark, warehous
     loading.load_catalog_table(root, warehouse, layout, "loaded_gifts")
 
     assert_same_rows(spark.table("loaded_gifts"), [(2, 2, "love, Kim"), (3, 3, None)])
-    assert_same_rows(warehouse.rejects.read(), [("gifts", "layout", 1, "one,x,y", "bad_number")])
+    reject = ("gifts", "layout", 1, "one,x,y", "bad_number", f"file:{tmp_path}/gifts.csv")
+    assert_same_rows(warehouse.rejects.read(), [reject])
 
 
 def test_an_items_last_line_wins_however_the_export_is_divided(spark, warehouse, tmp_path):

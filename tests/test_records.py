@@ -34,7 +34,7 @@ def test_a_bad_line_gets_the_first_reason_that_applies(frame):
         "2015-03-10,\\N,1": "missing_text",
     }
     records = parse_lines(frame(LINE_SCHEMA, enumerate(reasons)), NOTES)
-    assert dict(rejected(records).drop("line_no").collect()) == reasons
+    assert dict(rejected(records).select("value", "reason").collect()) == reasons
 
 
 def test_optional_and_surplus_fields_never_make_a_line_bad(frame):
@@ -57,7 +57,7 @@ def test_typed_rows_are_bad_only_if_they_lack_a_required_field(frame):
     )
     records = judge_rows(rows, NOTES)
     assert_same_rows(accepted(records), [(None, DAY, "x,\n", 1, None)])
-    assert dict(rejected(records).drop("line_no").collect()) == {
+    assert dict(rejected(records).select("value", "reason").collect()) == {
         "\\N,x\\,y,2,5": "bad_date",
         "2015-03-10 12:00:00,x,two,5": "bad_number",
     }

@@ -157,6 +157,23 @@ def test_a_resent_item_restates_its_old_and_its_new_day_once(exports, warehouse)
     assert set(warehouse.deal_summary.read().inputFiles()) == files
 
 
+def test_restating_leaves_days_outside_the_export_alone(exports, warehouse):
+    summaries.backfill_deals(exports(order_items=ITEMS), warehouse)
+    root = exports(order_items=[item_line(6, order=4, fee=5, status=1, day=11)])
+    eleventh = (201503, 11, 5, 1, 1, 5, 5, 1, 1)
+    expected = [(*TENTH, False), (*eleventh, True), (*TWELFTH, False)]
+    assert_same_rows(summaries.restate_deals(root, warehouse), expected)
+
+
+def test_a_rejected_line_is_listed_with_its_file_and_its_place_there(spark, warehouse, tmp_path):
+    folder = tmp_path / "order_items.csv"
+    write_lines(folder / "a", *ITEMS, "cut")
+    write_lines(folder / "b", ITEMS[0], "off")
+    summaries.summarise_deals(Exports(spark, tmp_path), warehouse, "2015-03-10")
+    expected = [(f"file:{folder}/a", 6, "cut"), (f"file:{folder}/b", 2, "off")]
+    assert_same_rows(warehouse.rejects.read().select("file", "line_no", "value"), expected)
+
+
 def test_both_order_counts_come_from_one_scan_without_copying_rows(exports):
     plan = plan_of(deals.for_every_day(exports(order_items=ITEMS).good_records(ORDER_ITEMS)))
     assert plan.count(") Scan text") == 1
