@@ -4,6 +4,7 @@ Each takes streaming DataFrames and returns its running queries. Checkpoints lie
 warehouse, beside the tables that they describe, and every write can be repeated: a job that is
 started again goes on where it stopped, without losing or doubling a row.
 
-A streamed summary covers the lines that came through its stream. For the days it touches, it
-replaces whatever a batch job stored.
+A streamed summary covers only the lines that came through its stream, so it refuses to replace
+what a batch job stored. To move a table from batches to a stream, deliver its whole history to
+the stream and start that with ``take_over``.
 """

@@ -7,7 +7,8 @@ from daytally.operators.job_log import latest_status
 from daytally.scratch import cached
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.layouts import ORDER_ITEMS
-from daytally.sources.records import accepted, parse_lines, rejected, slimmed
+from daytally.sources.lines import numbered_batch
+from daytally.sources.records import accepted, located, parse_lines, rejected, slimmed
 from daytally.streaming.runner import quarantine_batch, start, store_batch
 
 # The columns read from arriving run records.
@@ -20,15 +21,19 @@ RUN_SCHEMA = (
 def start_order_item_ingest(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Put each arriving line exactly once into the typed table or else into the quarantine."""
+    """Put each arriving line exactly once into the typed table or else into the quarantine.
+
+    In both, a line from text has its ``file`` and its ``line_no`` there, counted from 1.
+    """
     name = "order_item_ingest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(slimmed(batch)) as records:
+        parsed = located(parse_lines(numbered_batch(batch), ORDER_ITEMS))
+        with cached(slimmed(parsed)) as records:
             store_batch(warehouse.ingested_order_items, accepted(records), batch=batch_id)
             quarantine_batch(warehouse, name, batch_id, {ORDER_ITEMS.export: rejected(records)})
 
-    return [start(parse_lines(lines, ORDER_ITEMS), warehouse, name, write, every)]
+    return [start(lines, warehouse, name, write, every)]
 
 
 def start_job_status(

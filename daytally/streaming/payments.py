@@ -1,49 +1,52 @@
 """Takings and order matches from a stream of payment notices that come late and more than once.
 
-Nothing bounds how late a notice or its repeat may be, so no watermark is set and the state
-remembers every id.
+Nothing bounds how late a notice or its repeat may be, so no watermark is set and every id is
+remembered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.functions.dates import hour_start, plus_seconds, whole_seconds, year_month
-from daytally.functions.numbers import total
+from daytally.operators.skew import salted_join
+from daytally.scratch import cached
+from daytally.sinks.partitions import partition_name
+from daytally.sinks.table import Table
 from daytally.sinks.warehouse import Warehouse
-from daytally.streaming.distinct import DistinctRows
-from daytally.streaming.runner import start, store_batch
+from daytally.streaming.runner import start, store_batch, stream_folder
+from daytally.streaming.sightings import first_sightings
+from daytally.streaming.totals import RunningTotals
 
 # The columns read from arriving orders and payment notices.
 ORDER_SCHEMA = "id bigint, buyer_id bigint, created_at timestamp_ntz"
 NOTICE_SCHEMA = "id bigint, order_id bigint, gateway string, amount bigint, paid_at timestamp_ntz"
 
+# Orders and payments that have arrived; an order has no pay_id.
+_ARRIVAL = (
+    "order_id bigint, buyer_id bigint, pay_id bigint, amount bigint, moment timestamp_ntz, "
+    "day int, period int, batch bigint"
+)
+_DAYS_PER_PERIOD = 16
+
 
 def start_payment_totals(
-    notices: DataFrame, warehouse: Warehouse, every: str | None = None
+    notices: DataFrame, warehouse: Warehouse, every: str | None = None, take_over: bool = False
 ) -> list[StreamingQuery]:
     """Upsert the notices, takings and refunds of each hour and gateway that a batch changes."""
+    name, key = "payment_totals", ("hour_start", "gateway")
+    groups, figures = "hour_start timestamp_ntz, gateway string", ("payments", "taken", "refunded")
+    totals = RunningTotals(warehouse, name, key, groups, figures, take_over)
     amount = F.col("amount")
-    dated = notices.where(F.col("paid_at").isNotNull()).select("id", "paid_at", "gateway", amount)
-    distinct = DistinctRows(warehouse, "payment_totals_notices", dated.schema)
-    hourly = (
-        distinct.stream("id")
-        .groupBy(hour_start("paid_at").alias("hour_start"), "gateway")
-        .agg(
-            F.count("*").alias("payments"),
-            total(F.when(amount > 0, amount)).alias("taken"),
-            total(F.when(amount < 0, -amount)).alias("refunded"),
-        )
-        .select("*", year_month("hour_start"))
-    )
+    dated = notices.dropna(subset="paid_at").withColumn("hour_start", hour_start("paid_at"))
+    sightings = first_sightings(dated, ("id", *key, "amount"), payments=F.lit(True))
+    amounts = {"taken": F.when(amount > 0, amount), "refunded": F.when(amount < 0, -amount)}
 
-    def write(changed: DataFrame, _: int) -> None:
-        warehouse.payment_totals.upsert(changed, ("hour_start", "gateway"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("payments = 1").withColumns(amounts)
+        totals.add(new, batch_id, lambda sums: sums.select("*", year_month("hour_start")))
 
-    return [
-        distinct.start_filling(dated, every),
-        start(hourly, warehouse, "payment_totals", write, every, "update"),
-    ]
+    return [start(sightings, warehouse, name, write, every, "update")]
 
 
 def start_payment_matches(
@@ -55,31 +58,63 @@ def start_payment_matches(
 ) -> list[StreamingQuery]:
     """Store once each payment made ``within_seconds`` of its order, whichever arrives first.
 
-    The join key includes the date: a payment has its own, an order each date that its time to pay
-    touches. Notices that name one order id for months on end are thus spread over the state,
-    while nearly every order is held only once.
+    What has arrived is kept once, in a table: a payment under its date, an order under each date
+    that its time to pay touches. A batch reads back only the dates that it has itself. Unlike the
+    state of a streaming join, that lets the notices of one order be spread over many tasks.
     """
-    created, paid = F.col("created_at"), F.col("paid_at")
-    deadline = plus_seconds(created, F.lit(within_seconds))
-    days = F.sequence(F.unix_date(F.to_date(created)), F.unix_date(F.to_date(deadline)))
-    payable = orders.select(
-        F.col("id").alias("order_id"), "buyer_id", created, F.explode(days).alias("day")
+    name, moment, is_payment = "payment_matches", F.col("moment"), F.col("pay_id").isNotNull()
+    arrived = Table(stream_folder(warehouse, name) / "arrived", _ARRIVAL, ("period", "batch"))
+    days_to_pay = F.sequence(_day(moment), _day(plus_seconds(moment, F.lit(within_seconds))))
+    payable = (
+        orders.select("id", "buyer_id", "created_at")
+        .toDF("order_id", "buyer_id", "moment")
+        .withColumn("day", F.explode(days_to_pay))
     )
-    can_match = (F.col("amount") > 0) & F.col("order_id").isNotNull() & paid.isNotNull()
-    wanted = notices.where(can_match).select("id", "order_id", "amount", paid)
-    distinct = DistinctRows(warehouse, "payment_matches_notices", wanted.schema)
-    payments = distinct.stream("id").withColumn("day", F.unix_date(F.to_date(paid)))
-    delay = whole_seconds(created, paid).alias("delay_seconds")
-    matches = (
-        payments.join(payable, ["order_id", "day"])
-        .where(paid.between(created, deadline))
-        .select(F.col("id").alias("pay_id"), "order_id", "buyer_id", "amount", delay)
+    paying = (
+        notices.select("id", "order_id", "amount", "paid_at")
+        .toDF("pay_id", "order_id", "amount", "moment")
+        .dropna()
+        .where("amount > 0")
+        .withColumn("day", _day(moment))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_batch(warehouse.payment_matches, batch, batch=batch_id)
+        with cached(batch):
+            days = [day for (day,) in batch.select("day").distinct().collect()]
+            periods = {partition_name(period=abs(day) // _DAYS_PER_PERIOD) for day in days}
+            is_earlier = F.col("day").isin(days) & (F.col("batch") < batch_id)
+            earlier = arrived.read(periods).where(is_earlier)
+            period = F.floor(F.abs("day") / _DAYS_PER_PERIOD)
+            unseen = batch.where(is_payment).distinct().join(earlier, "pay_id", "left_anti")
+            new = batch.where(~is_payment).unionByName(unseen)
+            new = new.withColumns({"period": period, "batch": F.lit(batch_id)})
+            arrived.overwrite(arrived.packed(new))
+        known = arrived.read(periods)
+        earlier, new = known.where(is_earlier), known.where(F.col("batch") == batch_id)
+        matches = match_payments(new, new.union(earlier), within_seconds).union(
+            match_payments(earlier, new, within_seconds)
+        )
+        store_batch(warehouse.payment_matches, matches, batch=batch_id)
+
+    both = payable.unionByName(paying, allowMissingColumns=True)
+    return [start(both, warehouse, name, write, every)]
+
+
+def match_payments(payments: DataFrame, orders: DataFrame, within_seconds: int) -> DataFrame:
+    """The payments among some arrivals that were made in time for the orders among others."""
+    created, paid = F.col("created_at"), F.col("moment")
+    paying = payments.where("pay_id IS NOT NULL").select("order_id", "pay_id", "amount", paid)
+    payable = orders.where("pay_id IS NULL").select(
+        "order_id", "buyer_id", "day", paid.alias("created_at")
+    )
+    in_time = paid.between(created, plus_seconds(created, F.lit(within_seconds)))
+    delay = whole_seconds(created, paid).alias("delay_seconds")
+    return (
+        salted_join(paying, payable, "order_id")
+        .where(in_time & (F.col("day") == _day(paid)))
+        .select("pay_id", "order_id", "buyer_id", "amount", delay)
+    )
+
 
-    return [
-        distinct.start_filling(wanted, every),
-        start(matches, warehouse, "payment_matches", write, every),
-    ]
+def _day(moment: Column) -> Column:
+    return F.unix_date(F.to_date(moment))

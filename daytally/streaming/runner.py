@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.files import Location
+from daytally.parallel import in_parallel
 from daytally.sinks.table import Table
 from daytally.sinks.warehouse import Warehouse
 
@@ -55,6 +57,11 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def side_by_side(warehouse: Warehouse, *writes: Callable[[], None]) -> None:
+    """Do a batch's writes to different tables at the same time."""
+    in_parallel(warehouse.spark, call, writes)
+
+
 def store_batch(table: Table, rows: DataFrame, **partition: object) -> None:
     """Write a batch's rows as a partition of their own, which a repeat of the batch replaces."""
     labels = {column: F.lit(value) for column, value in partition.items()}

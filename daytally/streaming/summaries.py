@@ -1,156 +1,128 @@
 """The three daily summaries, kept current from streams of ``(line_no, line)``.
 
-Lines can be weeks late and none may be dropped, so no watermark is set.
+Lines can be weeks late and none may be dropped, so no watermark is set. For ``take_over``, see
+:class:`daytally.streaming.totals.RunningTotals`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from daytally.functions.codes import channel_of
-from daytally.functions.dates import day_keys
-from daytally.functions.numbers import total
+from daytally.functions.codes import channel_of, is_paid
+from daytally.functions.dates import date_of_keys, day_keys
 from daytally.jobs.intake import Intake, Mode
 from daytally.operators import deals, invitations, users
 from daytally.scratch import cached, saved
-from daytally.sinks.table import Table, having
+from daytally.sinks.table import having
 from daytally.sinks.warehouse import DAY_KEY, Warehouse
 from daytally.sources.data_root import Exports
-from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS
+from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS, Layout
+from daytally.sources.lines import numbered_batch
 from daytally.sources.records import accepted, parse_lines, rejected, slimmed
-from daytally.streaming.distinct import DistinctRows
-from daytally.streaming.runner import quarantine_batch, start, store_batch, stream_folder
-
-_DEAL_FACT = (
-    "created_on date, kind string, id bigint, "
-    "gmv bigint, gross_item bigint, deal bigint, deal_item bigint"
-)
+from daytally.streaming.runner import quarantine_batch, side_by_side, start
+from daytally.streaming.sightings import first_sightings
+from daytally.streaming.totals import RunningTotals
 
 
 def start_deal_summary(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, take_over: bool = False
 ) -> list[StreamingQuery]:
     """Upsert the days that arriving order item lines change.
 
-    One query parses each batch, and reduces it to :func:`_deal_facts`. A second one adds up the
-    facts that are new. Its state is keyed by order, so a large day is spread evenly.
+    Amounts simply add up. To count an order once, the state has one row per day and order, which
+    says when it was first seen and first paid. Keyed so, a large day is spread evenly.
     """
-    facts = DistinctRows(warehouse, "deal_facts", StructType.fromDDL(_DEAL_FACT))
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(slimmed(batch)) as records:
-            rejects = {ORDER_ITEMS.export: rejected(records)}
-            quarantine_batch(warehouse, "deal_summary", batch_id, rejects)
-            facts.add(_deal_facts(accepted(records), batch_id))
-
-    daily = (
-        facts.stream("created_on", "kind", "id")
-        .groupBy("created_on")
-        .agg(
-            *(total(name).alias(name) for name in deals.AMOUNTS),
-            *(F.count_if(F.col("kind") == name).alias(name) for name in deals.ORDER_COUNTS),
-        )
-        .select(*day_keys("created_on"), *deals.deal_figures())
-    )
+    name, figures = "deal_summary", deals.AMOUNTS + deals.ORDER_COUNTS
+    totals = RunningTotals(warehouse, name, DAY_KEY, "created_on date", figures, take_over)
+    items, order = accepted(parse_lines(lines, ORDER_ITEMS)), ("created_on", "order_id")
+    orders = first_sightings(items, order, gross_order=F.lit(True), deal_order=is_paid())
 
-    def write(changed: DataFrame, _: int) -> None:
-        warehouse.deal_summary.upsert(changed, DAY_KEY)
+    def as_rows(sums: DataFrame) -> DataFrame:
+        return sums.select(*day_keys("created_on"), *deals.deal_figures())
 
-    return [
-        facts.start_filling(parse_lines(lines, ORDER_ITEMS), every, take_in),
-        start(daily, warehouse, "deal_summary", write, every, "update"),
-    ]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        is_order = F.col("order_id").isNotNull()
+        with cached(batch):
+            arrived = batch.where(~is_order).select(lines.columns)
+            with cached(_records(arrived, ORDER_ITEMS)) as records:
+                amounts = deals.item_amounts(accepted(records)).unionByName(
+                    batch.where(is_order).select(orders.columns), allowMissingColumns=True
+                )
+                rejects = {ORDER_ITEMS.export: rejected(records)}
+                side_by_side(
+                    warehouse,
+                    lambda: quarantine_batch(warehouse, name, batch_id, rejects),
+                    lambda: totals.add(amounts, batch_id, as_rows),
+                )
+
+    both = orders.unionByName(lines, allowMissingColumns=True)
+    return [start(both, warehouse, name, write, every, "update")]
 
 
 def start_reference_summary(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, take_over: bool = False
 ) -> list[StreamingQuery]:
     """Upsert the days and types that arriving invitation lines change."""
-    records = parse_lines(lines, INVITATIONS)
-    daily = invitations.for_every_day(accepted(records))
-
-    def write(changed: DataFrame, _: int) -> None:
-        warehouse.reference_summary.upsert(changed, (*DAY_KEY, "type"))
+    name, groups = "reference_summary", "year_month int, day int, type int"
+    figures = ("total", "registered", "activated")
+    totals = RunningTotals(warehouse, name, (*DAY_KEY, "type"), groups, figures, take_over)
 
-    def quarantine(rejects: DataFrame, batch_id: int) -> None:
-        quarantine_batch(warehouse, "reference_summary", batch_id, {INVITATIONS.export: rejects})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(_records(batch, INVITATIONS)) as records:
+            amounts = invitations.for_every_day(accepted(records))
+            rejects = {INVITATIONS.export: rejected(records)}
+            side_by_side(
+                warehouse,
+                lambda: quarantine_batch(warehouse, name, batch_id, rejects),
+                lambda: totals.add(amounts, batch_id, lambda sums: sums),
+            )
 
-    return [
-        start(daily, warehouse, "reference_summary", write, every, "update"),
-        start(rejected(records), warehouse, "reference_summary_rejects", quarantine, every),
-    ]
+    return [start(lines, warehouse, name, write, every)]
 
 
 def start_user_summary(
-    lines: DataFrame, root: Exports, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame,
+    root: Exports,
+    warehouse: Warehouse,
+    every: str | None = None,
+    take_over: bool = False,
 ) -> list[StreamingQuery]:
     """Upsert the rows that arriving user lines change, against the profile export in ``root``.
 
-    A late user raises the total of every later day, which a streaming aggregate cannot express.
-    Each batch therefore adds its sign-ups per day and channel to those that the batch before it
-    left, and derives the totals from these few rows. Batches use two slots in turn, so one that
-    is repeated after a stop finds the same starting point.
+    A late user raises the total of every later day that has sign-ups or is in the table already.
     """
-    name = "user_summary"
+    name, key, groups = "user_summary", (*DAY_KEY, "channel"), "created_on date, channel int"
+    totals = RunningTotals(warehouse, name, key, groups, ["net_increase"], take_over)
     with Intake(root, warehouse, Mode.QUARANTINE) as intake:
-        profiles = intake.read(PROFILES, numbered=True, keep_text=channel_of().isNull())
+        profiles = intake.read(PROFILES, keep_text=channel_of().isNull())
         intake.quarantine()
         channels = saved(users.channel_counts(profiles), "channels")
         suspects = saved(profiles.where(channel_of().isNull()), "suspects")
-    signups = Table(
-        stream_folder(warehouse, name) / "signups",
-        "created_on date, channel int, net_increase bigint, slot int",
-        partition_by=("slot",),
-    )
 
-    def signups_after(batch_id: int) -> DataFrame:
-        return signups.read().where(F.col("slot") == batch_id % 2).drop("slot")
+    def as_rows(signups: DataFrame) -> DataFrame:
+        stored_days = warehouse.user_summary.read().select(date_of_keys(), "channel", F.lit(0))
+        days = signups.union(stored_days).groupBy("created_on", "channel")
+        return users.for_signup_days(days.agg(F.sum("net_increase").alias("net_increase")))
 
     def quarantine(records: DataFrame, batch_id: int) -> None:
+        unknown = users.unknown_channels(accepted(records), suspects)
         reported = warehouse.stream_rejects.read().where(
             having(stream=name, reason=users.UNKNOWN_CHANNEL) & (F.col("batch") < batch_id)
         )
-        unreported = suspects.join(reported, "line_no", "left_anti")
-        rejects = {
-            USERS.export: rejected(records),
-            PROFILES.export: users.unknown_channels(accepted(records), unreported),
-        }
+        unreported = unknown.subtract(reported.select(unknown.columns))
+        rejects = {USERS.export: rejected(records), PROFILES.export: unreported}
         quarantine_batch(warehouse, name, batch_id, rejects)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = signups_after(batch_id - 1)
-        with cached(slimmed(batch)) as records:
-            quarantine(records, batch_id)
-            so_far = (
-                before.union(users.signups(accepted(records), channels))
-                .groupBy("created_on", "channel")
-                .agg(F.sum("net_increase").alias("net_increase"))
+        with cached(_records(batch, USERS)) as records:
+            side_by_side(
+                warehouse,
+                lambda: quarantine(records, batch_id),
+                lambda: totals.add(users.signups(accepted(records), channels), batch_id, as_rows),
             )
-            store_batch(signups, so_far, slot=batch_id % 2)
-        summary = users.for_signup_days(signups_after(batch_id))
-        changed = summary.subtract(users.for_signup_days(before))
-        warehouse.user_summary.upsert(changed, (*DAY_KEY, "channel"))
 
-    return [start(parse_lines(lines, USERS), warehouse, name, write, every)]
+    return [start(lines, warehouse, name, write, every)]
 
 
-def _deal_facts(items: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch says about each day, as rows that count once however often they are repeated.
-
-    A fact is the day's ``amounts`` in the batch ``id``, or that the order ``id`` belongs in its
-    ``gross_order`` or its ``deal_order``.
-    """
-    kinds = F.array_compact(F.array(F.lit("gross_order"), F.when(F.col("paid"), "deal_order")))
-    items = deals.item_amounts(items)
-    orders = (
-        items.groupBy("created_on", "order_id")
-        .agg(F.bool_or("paid").alias("paid"))
-        .select("created_on", F.explode(kinds).alias("kind"), F.col("order_id").alias("id"))
-    )
-    amounts = (
-        items.groupBy("created_on")
-        .agg(*(total(name).alias(name) for name in deals.AMOUNTS))
-        .withColumns({"kind": F.lit("amounts"), "id": F.lit(batch_id)})
-    )
-    return orders.unionByName(amounts, allowMissingColumns=True)
+def _records(batch: DataFrame, layout: Layout) -> DataFrame:
+    return slimmed(parse_lines(numbered_batch(batch), layout))

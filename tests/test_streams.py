@@ -8,14 +8,16 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from daytally.jobs import summaries as batch_jobs
 from daytally.sinks.keyed_table import KeyedTable
 from daytally.sinks.table import Table
 from daytally.sources.data_root import Exports
 from daytally.sources.lines import stream_files, stream_text
 from daytally.streaming import ingest, payments, summaries
-from daytally.streaming.distinct import DistinctRows
 from daytally.streaming.runner import await_all
+from daytally.streaming.totals import ForeignRowsError, RunningTotals
 from tests.comparing import assert_same_rows
 from tests.faults import stopping_at
 from tests.marketplace import invitation_line, item_line, profile_line, user_line, write_lines
@@ -33,7 +35,7 @@ def after(**delay: float) -> datetime:
     return LATE_EVENING + timedelta(**delay)
 
 
-@pytest.mark.parametrize("stop", [(DistinctRows, "add"), (Table, "upsert")], ids=["facts", "days"])
+@pytest.mark.parametrize("stop", [(RunningTotals, "_changes"), (Table, "upsert")])
 def test_an_order_spread_over_batches_counts_once(spark, warehouse, tmp_path, stop):
     landing = tmp_path / "landing"
     write_lines(landing / "1", item_line(1, 1, 100, 0, day=1), item_line(2, 2, 7, 1, day=30), "cut")
@@ -104,6 +106,63 @@ def test_each_line_is_ingested_exactly_once(spark, warehouse, tmp_path):
     assert_same_rows(rejects.select("batch", "value"), [(0, "cut"), (1, "cut")])
 
 
+def test_ingested_lines_keep_their_file_and_position(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    landing, numbers = tmp_path / "landing", range(1, 41)
+    for name in "ab":
+        write_lines(landing / name, *(item_line(n, 1, 1, 1, day=10) for n in numbers), "cut")
+    await_all(ingest.start_order_item_ingest(stream_text(spark, str(landing)), warehouse))
+
+    files = [f"file:{landing}/{name}" for name in "ab"]
+    items = warehouse.ingested_order_items.read().select("file", "line_no", "id")
+    assert_same_rows(items, [(file, number, number) for file in files for number in numbers])
+    rejects = warehouse.stream_rejects.read().select("file", "line_no")
+    assert_same_rows(rejects, [(file, 41) for file in files])
+
+
+@pytest.mark.parametrize(
+    ("summary", "history", "late", "figure", "combined"),
+    [
+        ("deal", item_line(1, 1, 1500, 1, day=10), item_line(2, 1, 5, 1, day=10), "gmv", 1505),
+        ("reference", invitation_line(1, 1, day=10), invitation_line(1, 2, day=10), "total", 2),
+        ("user", user_line(1, 1, day=10), user_line(1, 1, day=9), "total", 2),
+    ],
+    ids=["deal", "reference", "user"],
+)
+def test_a_stream_leaves_a_backfilled_table_alone_until_it_takes_over(
+    spark, warehouse, tmp_path, summary, history, late, figure, combined
+):
+    root, landing = Exports(spark, tmp_path), tmp_path / "landing"
+    export = {"deal": "order_items", "reference": "register_refs", "user": "shop_users"}[summary]
+    write_lines(tmp_path / f"{export}.csv", history)
+    write_lines(tmp_path / "user_profiles.csv", profile_line(1, user=1, channel=1))
+    backfilled = getattr(batch_jobs, f"backfill_{summary}s")(root, warehouse).collect()
+    write_lines(landing / "late", late)
+    inputs = [stream_text(spark, str(landing)), *[root] * (summary == "user"), warehouse]
+    start = partial(getattr(summaries, f"start_{summary}_summary"), *inputs)
+
+    with pytest.raises(ForeignRowsError):
+        start()
+    assert_same_rows(warehouse.table(f"{summary}_summary"), backfilled)
+    write_lines(landing / "history", history)
+    await_all(start(take_over=True))
+    assert warehouse.table(f"{summary}_summary").where("day = 10").first()[figure] == combined
+
+
+def test_a_running_stream_replaces_no_day_that_a_batch_job_stored(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    write_lines(landing / "1", item_line(1, 1, 7, 1, day=9))
+    start = partial(summaries.start_deal_summary, stream_text(spark, str(landing)), warehouse)
+    await_all(start())
+    write_lines(tmp_path / "order_items.csv", item_line(2, 2, 1500, 1, day=10))
+    batch_jobs.summarise_deals(Exports(spark, tmp_path), warehouse, "2015-03-10")
+    write_lines(landing / "2", item_line(3, 3, 5, 1, day=10))
+
+    with pytest.raises(Exception, match="did not come from this stream"):
+        await_all(start())
+    assert_same_rows(warehouse.deal_summary.read().select("day", "gmv"), [(9, 7), (10, 1500)])
+
+
 def test_a_late_record_of_an_older_run_changes_no_status(spark, warehouse, frame, tmp_path):
     landing = tmp_path / "landing"
     newer, older = (2, "a", after(), after(seconds=9.9), None), (1, "a", after(), after(), "Lost")
@@ -136,9 +195,25 @@ def test_copies_in_a_batch_reach_the_state_as_one_row(spark, warehouse, frame, t
     landing = str(tmp_path / "landing")
     frame(payments.NOTICE_SCHEMA, [(1, 1, "bank", 500, after())] * 1000).write.parquet(landing)
     notices = stream_files(spark, landing, payments.NOTICE_SCHEMA)
-    queries = payments.start_payment_totals(notices, warehouse)
-    await_all(queries)
-    assert [query.lastProgress.numInputRows for query in queries] == [1000, 1]
+    (query,) = payments.start_payment_totals(notices, warehouse)
+    await_all([query])
+    progress = query.lastProgress
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1000, 1)
+
+
+def test_the_notices_of_one_order_are_matched_in_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    arrivals = spark.range(60_001).selectExpr(
+        "1L AS order_id",
+        "7L AS buyer_id",
+        "nullif(id, 0) AS pay_id",
+        "5L AS amount",
+        "TIMESTAMP_NTZ'1970-01-01 12:00:00' AS moment",
+        "0 AS day",
+    )
+    matches = payments.match_payments(arrivals, arrivals, within_seconds=1800)
+    per_task = [n for _, n in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 20_000
 
 
 def test_payments_match_across_midnight_whichever_side_is_first(spark, warehouse, frame, tmp_path):
