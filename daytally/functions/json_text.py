@@ -5,15 +5,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser stops after the first value and overlooks whatever follows it. The text is
+# Asked for a string, Spark's parser gives any other value as its JSON text, so that 7 and "7" look
+# alike. Every string, names included, therefore first gets the prefix s, with which no other value
+# can begin. Unlike parsing into variants, this accepts repeated names in any session.
+_MARK_STRINGS = r"""regexp_replace({text}, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
+
+# The parser also stops after the first value and overlooks whatever follows it. The text is
 # therefore parsed as the first of two list elements. The second holds the text's own hash, and
 # comes second only if nothing stands between the two. Handing the outcome to a lambda makes
 # Spark parse once for all of its uses.
 _STRICT_OBJECT = """
     transform(
         array(from_json(
-            concat('{{"pair":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}'),
-            'pair array<struct<{members}, _seal: variant>>, malformed string',
+            concat('{{"pair":[', {marked}, ',{{"seal":', xxhash64({text}), '}}]}}'),
+            'pair array<struct<{members}, seal: bigint>>, malformed string',
             map(
                 'allowSingleQuotes', 'false',
                 'allowNonNumericNumbers', 'false',
@@ -22,12 +27,26 @@ _STRICT_OBJECT = """
         )),
         parsed -> CASE
             WHEN parsed.malformed IS NULL
-                AND try_cast(get(parsed.pair, 1)._seal AS BIGINT) = xxhash64({text})
-            THEN get(parsed.pair, 0)
+                AND get(parsed.pair, 0) IS NOT NULL
+                AND get(parsed.pair, 1).seal = xxhash64({text})
+            THEN named_struct({values})
         END
     )[0]
 """
 
+# How a member is read. One that is absent or of another type is null.
+TEXT = "if(startswith({member}, 's'), substr({member}, 2), NULL)"
+INTEGER = "if({member} RLIKE '^-?[0-9]+$', try_cast({member} AS BIGINT), NULL)"
+TEXTS = """
+    transform(
+        filter(
+            if(startswith({member}, '['), from_json({member}, 'array<string>'), NULL),
+            element -> startswith(element, 's')
+        ),
+        element -> substr(element, 2)
+    )
+"""
+
 
 def row_as_json() -> Column:
     """The whole row as one compact JSON object, in column order and without null members."""
@@ -39,22 +58,23 @@ def json_array(documents: Iterable[str]) -> str:
     return f"[{','.join(documents)}]"
 
 
-def json_members(column: str, *names: str) -> Column:
-    """The named members as a struct of variants; null unless the text is exactly one object."""
-    return F.expr(json_members_sql(column, *names))
+def json_members(column: str, **types: str) -> Column:
+    """The named members as a struct; null unless the text is exactly one object.
 
+    A member is ``TEXT``, an ``INTEGER`` of 64 bits, or ``TEXTS``: the strings in an array.
+    """
+    return F.expr(json_members_sql(column, **types))
 
-def json_members_sql(column: str, *names: str) -> str:
-    """The SQL form of :func:`json_members`."""
-    members = ", ".join(f"`{name}`: variant" for name in names)
-    return _STRICT_OBJECT.format(text=column, members=members)
 
-
-def as_text(member: Column) -> Column:
-    """A member's decoded text; null if it is absent or not a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-
-
-def as_integer(member: Column) -> Column:
-    """A member's value; null if it is absent or not written as a 64-bit integer."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+def json_members_sql(column: str, **types: str) -> str:
+    """The SQL form of :func:`json_members`."""
+    values = (
+        f"'{name}', " + reading.format(member=f"get(parsed.pair, 0).`s{name}`")
+        for name, reading in types.items()
+    )
+    return _STRICT_OBJECT.format(
+        text=column,
+        marked=_MARK_STRINGS.format(text=column),
+        members=", ".join(f"`s{name}`: string" for name in types),
+        values=", ".join(values),
+    )

@@ -3,52 +3,119 @@
 - ``day_offset(n)``: today plus n days, as ``yyyy-MM-dd`` text;
 - ``month_offset(n)``: this month plus n months, as ``yyyy-MM`` text;
 - ``is_paid(status)``: whether an order or item with this status was paid for;
-- ``order_extra(extra_json)``: an order's ``source`` and ``tags`` as variants, null if malformed.
+- ``order_extra(extra_json)``: an order's ``source`` and ``tags``; null if the JSON is malformed.
 
-They are SQL functions, which Spark inlines: a filter on ``day_offset(-1)`` becomes a filter on
-a constant, and reaches the file scan.
+All become built-in expressions: a filter on ``day_offset(-1)`` is a filter on a constant, and
+reaches the file scan.
 
-With a literal number, the offsets can also be written ``date(-1)`` and ``month(-1)``. Spark's own
-functions of those names take no numbers, and keep their meaning for dates and texts.
+Given any integer expression, the offsets can also be called ``date`` and ``month``. Spark's own
+functions of those names take no numbers, and keep their meaning for dates, times and texts.
 """
 
 import re
+import threading
+from collections.abc import Callable, Iterator
 from datetime import date
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException, QueryContextType
 from pyspark.sql import SparkSession
 
 from daytally.functions.codes import UNPAID_STATUSES
-from daytally.functions.json_text import json_members_sql
+from daytally.functions.json_text import TEXT, TEXTS, json_members_sql
 
-_SHORT_FORMS = {"date": "day_offset", "month": "month_offset"}
+# What may stand before a statement's first word.
+PREAMBLE = r"(?:\s|--[^\n]*|/\*(?s:.*?)\*/)*+"
+
+_DAYS = "string(date_add({today}, int({n})))"
+_MONTHS = "date_format(add_months({today}, int({n})), 'yyyy-MM')"
+_LONG_FORMS = {"day_offset": _DAYS, "month_offset": _MONTHS}
+_FORMS = _LONG_FORMS | {"date": _DAYS, "month": _MONTHS}
+_INTEGER_TYPES = {'"TINYINT"', '"SMALLINT"', '"INT"', '"BIGINT"'}
+_NUMBER = re.compile(r"\s*[+-]?\s*[0-9]+\s*")
 
 # Quoted text and comments are matched only so that they are passed over.
-_SHORT_CALL = re.compile(
+_BRACKETS = re.compile(
     r"""
     \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
     | --[^\n]* | /\*.*?\*/
-    | (?<![\w.]) (?P<name>date|month) (?=\s*\(\s*[+-]?\s*[0-9]+\s*\))
+    | (?: (?<![\w.]) (?P<name>date|month|day_offset|month_offset) \s* )? (?P<open>\()
+    | (?P<close>\))
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 
+_FUNCTIONS = {
+    "is_paid": ("status INT", f"status NOT IN {UNPAID_STATUSES}"),
+    "order_extra": ("extra STRING", json_members_sql("extra", source=TEXT, tags=TEXTS)),
+}
+_defining = threading.Lock()
+
+
+def define_helpers(spark: SparkSession, statement: str) -> None:
+    """Define those helpers in ``statement`` that are the same on every day."""
+    with _defining:
+        for name, (parameter, body) in _FUNCTIONS.items():
+            if name in statement.lower():
+                spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameter}) RETURN {body}")
+
+
+class _Call(NamedTuple):
+    name: str
+    argument: str
+    start: int
+    end: int
+
+    @property
+    def wording(self) -> tuple[str, str]:
+        return self.name, "".join(self.argument.lower().split())
+
+
+class DatedStatement:
+    """A statement in whose ``text`` the offsets from ``today`` are written out.
+
+    The day is thus part of the statement and not of the session, and statements for different
+    days can run at the same time. By default it is the current date.
+    """
+
+    def __init__(self, statement: str, today: date | None = None):
+        self.text = statement
+        self._today = "current_date()" if today is None else f"DATE '{today.isoformat()}'"
+        self._written_out: set[tuple[str, str]] = set()
+        while self._write_out(lambda c: c.name in _LONG_FORMS or _NUMBER.fullmatch(c.argument)):
+            pass
+
+    def mend(self, error: AnalysisException) -> bool:
+        """Write out the ``date`` or ``month`` that caused ``error``; false if none did.
+
+        Only Spark's analysis knows an expression's type, and its error says where the call stands.
+        It also complains of a twin, in ``ORDER BY`` say, of a call that was written out before.
+        """
+        places = (c for c in error.getQueryContext() if c.contextType() == QueryContextType.SQL)
+        at = next((place.startIndex() for place in places if not place.objectName()), -1)
+        details = error.getMessageParameters() or {}
+        if details.get("srcType", details.get("inputType")) in _INTEGER_TYPES:
+            return self._write_out(lambda call: call.start == at)
+        return self._write_out(lambda c: c.start <= at < c.end and c.wording in self._written_out)
+
+    def undated(self, column: str) -> str:
+        """The name of a result column, made the same on every day if it spells out an offset."""
+        return re.sub(rf"(date_add|add_months)\({self._today},", r"\1(current_date(),", column)
+
+    def _write_out(self, wanted: Callable[[_Call], object]) -> bool:
+        call = next(filter(wanted, _calls(self.text)), None)
+        if call:
+            expression = _FORMS[call.name].format(today=self._today, n=call.argument)
+            self.text = self.text[: call.start] + expression + self.text[call.end :]
+            self._written_out.add(call.wording)
+        return call is not None
+
 
-def expand_short_forms(statement: str) -> str:
-    """Write ``date(n)`` and ``month(n)`` out as ``day_offset(n)`` and ``month_offset(n)``."""
-    return _SHORT_CALL.sub(
-        lambda found: _SHORT_FORMS[found["name"].lower()] if found["name"] else found[0], statement
-    )
-
-
-def define_helpers(spark: SparkSession, statement: str, today: date | None = None) -> None:
-    """Define the helpers that ``statement`` mentions. ``today`` defaults to the current date."""
-    anchor = "current_date()" if today is None else f"DATE'{today.isoformat()}'"
-    helpers = {
-        "day_offset": ("n INT", f"cast(date_add({anchor}, n) AS STRING)"),
-        "month_offset": ("n INT", f"date_format(add_months({anchor}, n), 'yyyy-MM')"),
-        "is_paid": ("status INT", f"status NOT IN {UNPAID_STATUSES}"),
-        "order_extra": ("extra STRING", json_members_sql("extra", "source", "tags")),
-    }
-    for name, (parameter, body) in helpers.items():
-        if name in statement.lower():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameter}) RETURN {body}")
+def _calls(text: str) -> Iterator[_Call]:
+    opened = []
+    for bracket in _BRACKETS.finditer(text):
+        if bracket["open"]:
+            opened.append(bracket)
+        elif bracket["close"] and opened and (head := opened.pop())["name"]:
+            argument = text[head.end() : bracket.start()]
+            yield _Call(head["name"].lower(), argument, head.start(), bracket.end())

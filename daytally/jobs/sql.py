@@ -1,27 +1,31 @@
 """The ad-hoc SQL job: run a caller's statement, and answer at once or store the results."""
 
 import json
+import logging
+import re
 import threading
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from enum import StrEnum
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import session_now, time_literal
 from daytally.functions.json_text import json_array, row_as_json
-from daytally.functions.sql_helpers import define_helpers, expand_short_forms
+from daytally.functions.sql_helpers import PREAMBLE, DatedStatement, define_helpers
 from daytally.operators.job_log import DEFAULT_TTL, ERROR_ROWID, FAILED, SUCCEEDED, is_live
+from daytally.sinks.run_log import error_text
 from daytally.sinks.warehouse import Warehouse
 
 # Rows in an immediate answer, unless the caller asks for another number.
 DEFAULT_SIZE = 200
 
-# The helpers belong to the session, so one request's "today" must stand until its statement
-# has been analysed.
-_analysis = threading.Lock()
+_SCRIPT = re.compile(rf"{PREAMBLE}BEGIN\b", re.IGNORECASE)
 
 
 class Order(StrEnum):
@@ -44,10 +48,19 @@ def run_sql(
     The statement may call the functions in :mod:`daytally.functions.sql_helpers`, such as
     ``day_offset(n)`` and ``month_offset(n)``, and hold ``:name`` markers for values in ``args``.
     """
-    statement = expand_short_forms(statement)
-    with _analysis:
-        define_helpers(spark, statement, today)
-        return spark.sql(statement, dict(args) if args else None)
+    define_helpers(spark, statement)
+    dated = DatedStatement(statement, today)
+    while True:
+        try:
+            with _errors_unlogged():
+                rows = spark.sql(dated.text, dict(args) if args else None)
+        except AnalysisException as error:
+            # A script may have done part of its work by now, so it cannot be tried again.
+            if _SCRIPT.match(statement) or not dated.mend(error):
+                raise
+        else:
+            names = [dated.undated(name) for name in rows.columns]
+            return rows if names == rows.columns else rows.toDF(*names)
 
 
 def answer_rows(
@@ -143,6 +156,21 @@ def read_results(
     return json_array(row.result for row in rows)
 
 
+@contextmanager
+def _errors_unlogged() -> Iterator[None]:
+    """PySpark logs every SQL error before raising it, also those that are then mended."""
+    logger, thread = PySparkLogger.getLogger("SQLQueryContextLogger"), threading.get_ident()
+
+    def from_elsewhere(record: logging.LogRecord) -> bool:
+        return record.thread != thread
+
+    logger.addFilter(from_elsewhere)
+    try:
+        yield
+    finally:
+        logger.removeFilter(from_elsewhere)
+
+
 def _choose(rows: DataFrame, size: int, order: Order) -> DataFrame:
     """Every task keeps only its own best ``size`` rows, so the full result is never sorted."""
     result = row_as_json().alias("result")
@@ -152,5 +180,4 @@ def _choose(rows: DataFrame, size: int, order: Order) -> DataFrame:
 
 
 def _error_json(error: Exception) -> str:
-    message = str(error).partition("\n\tat ")[0]
-    return json.dumps({"error": f"{type(error).__name__}: {message}"}, separators=(",", ":"))
+    return json.dumps({"error": error_text(error)}, separators=(",", ":"))

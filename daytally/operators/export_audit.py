@@ -62,16 +62,28 @@ def plain_split_audit(item_lines: DataFrame) -> DataFrame:
     )
 
 
-def late_lines(items: DataFrame) -> DataFrame:
-    """Per day, the item lines and their fee that came only after a line of some later day.
+def late_lines(items: DataFrame, run: int = 3) -> DataFrame:
+    """Per day, the item lines and their fee that came only after later days had begun.
 
-    That is what a summary taken at the end of the day misses. A day closes at the first line of
-    any later one, which is found from one row per day, so the lines themselves are never sorted.
+    That is what a summary taken at the end of the day misses. A day closes where ``run`` lines
+    with consecutive numbers all belong to later days, so a stray line with a wrong date closes
+    nothing. Closings are found from one row per day, and the lines themselves are never sorted.
     """
+    number = F.col("line_no")
+    openings = (
+        items.select(F.explode(F.sequence(number - (run - 1), number)).alias("first"), "created_on")
+        .groupBy("first")
+        .agg(F.min("created_on").alias("created_on"), F.count("*").alias("lines"))
+        .where(F.col("lines") == run)
+    )
+    days = (
+        openings.unionByName(items.select("created_on"), allowMissingColumns=True)
+        .groupBy("created_on")
+        .agg(F.min("first").alias("opened_at"))
+    )
     later_days = Window.orderBy(F.desc("created_on")).rowsBetween(Window.unboundedPreceding, -1)
-    days = items.groupBy("created_on").agg(F.min("line_no").alias("opened_at"))
     closings = days.select("created_on", F.min("opened_at").over(later_days).alias("closed_at"))
-    late, fee = F.col("line_no") > F.col("closed_at"), F.col("fee")
+    late, fee = number > F.col("closed_at"), F.col("fee")
     # One row per date is bounded by the calendar, and so always small enough to broadcast.
     return (
         items.join(F.broadcast(closings), "created_on")

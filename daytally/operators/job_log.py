@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import exact_date, plus_seconds, time_literal, whole_seconds
-from daytally.functions.json_text import as_integer, as_text, json_members
+from daytally.functions.json_text import INTEGER, TEXT, json_members
 from daytally.functions.numbers import total
-from daytally.operators.calendar import fill_days
 from daytally.operators.latest import latest_per_key
 from daytally.operators.skew import salted_join
 
@@ -25,7 +24,8 @@ ERROR_ROWID = "1"
 SUCCEEDED = 1
 FAILED = -1
 
-# How the run log names requests for the deal, reference and user summary.
+# How the run log names requests for SQL, and for the deal, reference and user summary.
+SQL_PATH = "/sql"
 DEAL_SUMMARY_PATH = "/job/dealsummary"
 SUMMARY_PATHS = (DEAL_SUMMARY_PATH, "/job/refsummary", "/job/usersummary")
 
@@ -56,10 +56,16 @@ def summary_gaps(runs: DataFrame) -> DataFrame:
     """The days that each summary job still owes, with the runs that failed or were stopped.
 
     A job owes the eve of every day that the log spans, until a run for that date has succeeded.
+    Runs of any kind make up that span, so a job that stopped running, or never ran, shows too.
     """
     stopped, failed = F.col("stopped"), F.col("failed")
     requests = runs.where(F.col("job_path").isin(*SUMMARY_PATHS))
-    eves = requests.select("job_path", _eve().alias("sum_for")).distinct()
+    due = (
+        runs.agg(F.sequence(F.min(F.unix_date(_eve())), F.max(F.unix_date(_eve()))).alias("days"))
+        .select(F.explode("days").alias("day"))
+        .select(F.explode(F.lit(list(SUMMARY_PATHS))), F.date_from_unix_date("day"))
+        .toDF("job_path", "sum_for")
+    )
     attempts = (
         requests.select(
             "run_id",
@@ -77,8 +83,7 @@ def summary_gaps(runs: DataFrame) -> DataFrame:
         )
     )
     return (
-        fill_days(eves, "sum_for", ["job_path"])
-        .join(attempts, ["job_path", "sum_for"], "left")
+        due.join(attempts, ["job_path", "sum_for"], "left")
         .fillna(0)
         .where(F.col("successes") == 0)
         .drop("successes")
@@ -99,15 +104,7 @@ def is_live(now: datetime | None = None) -> Column:
 
 def last_runs_results(runs: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of the last finished run of each job and date; of a failed one, only its error."""
-    candidates = _finished_stored_runs(runs).select(
-        "job_id",
-        F.to_date("started_at").alias("day"),
-        "started_at",
-        "run_id",
-        F.col("error_text").isNull().alias("succeeded"),
-    )
-    winners = latest_per_key(candidates, ["job_id", "day"], ["started_at", "run_id"])
-    rows = salted_join(results, winners.select("run_id", "succeeded"), "run_id")
+    rows = salted_join(results, _last_runs(runs).select("run_id", "succeeded"), "run_id")
     return as_stored(rows.where(F.col("succeeded") | is_error_row()).drop("succeeded"))
 
 
@@ -117,38 +114,43 @@ def is_error_row() -> Column:
 
 def error_message() -> Column:
     """The message of an error row; null for other rows and for malformed ones."""
-    return F.when(is_error_row(), as_text(json_members("result", "error")["error"]))
+    return F.when(is_error_row(), json_members("result", error=TEXT)["error"])
 
 
 def totals_by_label(results: DataFrame) -> DataFrame:
     """Read JSON results as typed data again: their number, ``n`` and ``fee`` per run and label."""
     rows = results.where(~is_error_row()).select("run_id", "rowid", "result").distinct()
-    members = json_members("result", "label", "n", "fee")
+    members = json_members("result", label=TEXT, n=INTEGER, fee=INTEGER)
     objects = rows.select("run_id", F.inline(F.array_compact(F.array(members))))
-    return objects.groupBy("run_id", as_text(F.col("label")).alias("label")).agg(
-        F.count("*").alias("row_count"),
-        *(total(as_integer(F.col(name))).alias(name) for name in ("n", "fee")),
+    return objects.groupBy("run_id", "label").agg(
+        F.count("*").alias("row_count"), *(total(name).alias(name) for name in ("n", "fee"))
     )
 
 
-def changes_between_dates(stored: DataFrame) -> DataFrame:
+def changes_between_dates(runs: DataFrame, results: DataFrame) -> DataFrame:
     """How a job's result on each date differs from its last earlier one; equal rows each count.
 
+    A job has a result on every date whose last run succeeded, also if that returned no rows.
+
     Each result text is compared with its own previous date, and only the sums of these
     comparisons are lined up by job, so a job with very many rows is never held by one task.
     """
     rows, previous = F.col("rows"), F.col("previous_datetime")
     of_text = Window.partitionBy("job_id", "result").orderBy("datetime")
+    succeeded = _last_runs(runs).where("succeeded").select("run_id", "job_id", "datetime")
+    written = results.where(~is_error_row()).select("run_id", "rowid", "result")
     dates = (
-        stored.where(~is_error_row())
+        salted_join(written, succeeded, "run_id")
+        .distinct()
         .groupBy("job_id", "result", "datetime")
         .agg(F.count("*").alias("rows"))
         .withColumn("seen_on", F.lag("datetime").over(of_text))
         .withColumn("again", F.least(rows, F.lag(rows, default=0).over(of_text)))
         .groupBy("job_id", "datetime", "seen_on")
         .agg(F.sum(rows).alias("rows"), F.sum("again").alias("again"))
+        .unionByName(succeeded, allowMissingColumns=True)
         .groupBy("job_id", "datetime")
-        .agg(F.sum(rows).alias("rows"), F.max(F.struct("seen_on", "again")).alias("nearest"))
+        .agg(total(rows).alias("rows"), F.max(F.struct("seen_on", "again")).alias("nearest"))
     )
     of_job = Window.partitionBy("job_id").orderBy("datetime")
     kept = F.when(F.col("nearest.seen_on") == previous, F.col("nearest.again")).otherwise(0)
@@ -190,6 +192,18 @@ def failures_by_kind(results: DataFrame) -> DataFrame:
     )
 
 
+def _last_runs(runs: DataFrame) -> DataFrame:
+    """The last finished run of each stored job and ``datetime``, and whether it ``succeeded``."""
+    candidates = _finished_stored_runs(runs).select(
+        "job_id",
+        F.to_date("started_at").cast("string").alias("datetime"),
+        "started_at",
+        "run_id",
+        F.col("error_text").isNull().alias("succeeded"),
+    )
+    return latest_per_key(candidates, ["job_id", "datetime"], ["started_at", "run_id"])
+
+
 def _eve() -> Column:
     return F.to_date("started_at") - 1
 

@@ -1,5 +1,7 @@
 """Checks that explain a summary figure, or say when not to trust it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from daytally.functions.codes import (
     channel_of,
     is_paid,
 )
-from daytally.functions.dates import date_of_keys, day_keys
+from daytally.functions.dates import date_literal, day_keys
 from daytally.functions.numbers import total
-from daytally.operators.calendar import running_total
+from daytally.operators.calendar import fill_days, running_total
 from daytally.operators.users import active_records
 
 _WEEKS_COMPARED = 4
@@ -41,31 +43,48 @@ def deal_bridge(items: DataFrame) -> DataFrame:
     return daily.select(*day_keys("created_on"), "gmv", *parts, net_deal)
 
 
-def unusual_days(deal_summary: DataFrame, factor: int = 2, deviations: int = 3) -> DataFrame:
-    """Judge each day's orders against the median of the same weekday in the four weeks before.
+def unusual_days(
+    items: DataFrame, as_of: date, factor: float = 1.5, deviations: int = 3
+) -> DataFrame:
+    """A ``verdict`` on the item lines of each day from the first to ``as_of``. The first that fits:
 
-    The ``verdict`` is ``spike`` or ``drop`` if they differ by more than ``factor`` times, and also
-    by more than ``deviations`` of the noise that a count of that size has; else it is ``usual``.
-    A cut-off or doubled export shows up so, as do a sale and an outage. Days without all four
-    earlier weeks are not judged.
+    - ``missing``: the export ends before this day;
+    - ``doubled``: there are at least ``factor`` times as many lines as different items;
+    - ``spike`` or ``drop``: the lines differ from the median of the same weekday in the four weeks
+      before, by ``factor`` times and by more than ``deviations`` of the noise in such a count;
+    - ``usual``, or null if the day does not have those four weeks behind it.
     """
-    day, orders, expected = F.col("sum_for"), F.col("gross_order"), F.col("expected_orders")
+    day, lines, expected = F.col("sum_for"), F.col("line_count"), F.col("expected_lines")
+    no_lines = F.lit(0).cast("bigint")
+    last_day = items.sparkSession.range(1).select(date_literal(as_of), no_lines)
+    daily = (
+        items.where(F.col("created_on") <= date_literal(as_of))
+        .groupBy(F.col("created_on").alias("sum_for"), "id")
+        .count()
+        .drop("id")
+        .union(last_day)
+        .groupBy(day)
+        .agg(F.sum("count").alias("line_count"), F.count_if(F.col("count") > 0).alias("item_count"))
+    )
     earlier = (
         Window.partitionBy(F.weekday(day))
         .orderBy(F.unix_date(day))
         .rangeBetween(-7 * _WEEKS_COMPARED, -7)
     )
     has_history = F.count("*").over(earlier) == _WEEKS_COMPARED
-    days = deal_summary.select(date_of_keys().alias("sum_for"), orders).withColumn(
-        "expected_orders", F.when(has_history, F.percentile(orders, 0.5).over(earlier))
-    )
-    beyond_noise = F.abs(orders - expected) > deviations * F.sqrt(F.greatest(expected, F.lit(1)))
+    beyond_noise = F.abs(lines - expected) > deviations * F.sqrt(F.greatest(expected, F.lit(1)))
     verdict = (
-        F.when(beyond_noise & (orders > expected * factor), "spike")
-        .when(beyond_noise & (orders * factor < expected), "drop")
-        .otherwise("usual")
+        F.when(F.sum(lines).over(Window.orderBy(day.desc())) == 0, "missing")
+        .when((lines > 0) & (lines >= F.col("item_count") * factor), "doubled")
+        .when(beyond_noise & (lines >= expected * factor), "spike")
+        .when(beyond_noise & (lines * factor <= expected), "drop")
+        .when(expected.isNotNull(), "usual")
+    )
+    return (
+        fill_days(daily, "sum_for")
+        .withColumn("expected_lines", F.when(has_history, F.percentile(lines, 0.5).over(earlier)))
+        .withColumn("verdict", verdict)
     )
-    return days.where(expected.isNotNull()).withColumn("verdict", verdict)
 
 
 def match_differences(users: DataFrame, profiles: DataFrame) -> DataFrame:

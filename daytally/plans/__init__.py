@@ -3,7 +3,8 @@
 They wire sources, operators and jobs together over one folder that holds the marketplace's
 tables as ``<name>.parquet``. Whatever they store goes to a new warehouse in the cluster's scratch
 folder, so they can be tried on any data without touching the tables in use. Dates default to the
-marketplace's first big sale, in March 2015.
+marketplace's first big sale, in March 2015. The command line offers only the runs that are pure
+analyses, and asks for their dates.
 
 Where plain SQL can state a run's result, a ``.sql`` file of the same name lies beside it; see
 :mod:`daytally.plans.definitions`.
@@ -11,6 +12,9 @@ Where plain SQL can state a run's result, a ``.sql`` file of the same name lies
 
 from datetime import date, datetime
 
+CLOSED_DAY = date(2015, 2, 19)
 SALE_DAY = date(2015, 3, 10)
+DAY_AFTER_SALE = date(2015, 3, 11)
 SALE_MONTH_START = date(2015, 3, 1)
+SALE_MONTH_END = date(2015, 3, 31)
 SALE_MONTH_CLOSE = datetime(2015, 4, 1)

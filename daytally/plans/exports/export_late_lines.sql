@@ -1,5 +1,10 @@
-WITH arrivals AS (
-    SELECT *, created_on < max(created_on) OVER (ORDER BY line_no) AS late FROM good_items
+WITH runs AS (
+    SELECT *, if(count(*) OVER run = 3, min(created_on) OVER run, NULL) AS begun
+    FROM good_items
+    WINDOW run AS (ORDER BY line_no RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING)
+),
+arrivals AS (
+    SELECT *, created_on < max(begun) OVER (ORDER BY line_no) AS late FROM runs
 )
 SELECT
     created_on,

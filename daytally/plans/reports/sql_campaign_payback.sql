@@ -1,7 +1,10 @@
 WITH accepted AS (
-    SELECT *, id = min(id) OVER (PARTITION BY invitee_id) AS wins
+    SELECT
+        *,
+        id = min(id) FILTER (invitee_id IS NOT NULL AND invitee_id IS DISTINCT FROM inviter_id)
+            OVER (PARTITION BY invitee_id) AS wins
     FROM register_refs
-    WHERE status IN (1, 2) AND invitee_id IS NOT NULL AND created_at IS NOT NULL
+    WHERE status IN (1, 2)
 ),
 valued AS (
     SELECT campaign, reward, wins, count(orders.id) AS order_count, sum(fee) AS fee

@@ -1,5 +1,6 @@
 SELECT
     job_path,
+    job_id,
     started_at::DATE AS started_on,
     count(*) AS runs,
     count(error_text) FILTER (finished_at IS NOT NULL) AS failed_runs,

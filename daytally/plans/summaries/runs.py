@@ -12,7 +12,7 @@ from daytally.jobs.nightly import stored_figures
 from daytally.operators import deals, job_log, overview, summary_audit, users
 from daytally.operators.latest import earliest_per_key
 from daytally.operators.users import Match
-from daytally.plans import SALE_DAY
+from daytally.plans import SALE_DAY, SALE_MONTH_END
 from daytally.scratch import saved, scratch_folder
 from daytally.sinks.warehouse import DAY_KEY, Warehouse
 from daytally.sources.data_root import Exports
@@ -148,10 +148,11 @@ def deal_summary_bridge(spark: SparkSession, data_root: str) -> DataFrame:
     return summary_audit.deal_bridge(Exports(spark, data_root).good_records(ORDER_ITEMS))
 
 
-def deal_summary_anomalies(spark: SparkSession, data_root: str) -> DataFrame:
-    """Whether each day's number of orders is a spike, a drop or usual for its weekday."""
-    items = Exports(spark, data_root).good_records(ORDER_ITEMS)
-    return summary_audit.unusual_days(deals.for_every_day(items))
+def deal_summary_anomalies(
+    spark: SparkSession, data_root: str, as_of: date = SALE_MONTH_END
+) -> DataFrame:
+    """Whether each day up to ``as_of`` is missing, doubled, a spike, a drop or usual."""
+    return summary_audit.unusual_days(Exports(spark, data_root).good_records(ORDER_ITEMS), as_of)
 
 
 def user_summary_match_audit(spark: SparkSession, data_root: str) -> DataFrame:

@@ -11,11 +11,11 @@ WITH requests AS (
 ),
 calendar AS (
     SELECT range(min(started_at)::DATE - 1, max(started_at)::DATE, INTERVAL 1 DAY) AS days
-    FROM requests
+    FROM job_runs
 ),
 due AS (
     SELECT job_path, unnest((SELECT days FROM calendar))::DATE AS sum_for
-    FROM (SELECT DISTINCT job_path FROM requests)
+    FROM unnest(['/job/dealsummary', '/job/refsummary', '/job/usersummary']) AS jobs (job_path)
 )
 SELECT
     job_path,

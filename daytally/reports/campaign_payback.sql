@@ -1,14 +1,16 @@
 -- What each invitation campaign offered in rewards for accepted invitations, against what the
 -- users it won have paid since. A user is won by the first accepted invitation, by id, that names
--- them, and their orders count from the day it was sent.
+-- them and is not their own, and their orders count from the day it was sent, if that is known.
+-- Rewards count whether or not the invitation won anybody.
 WITH accepted AS (
-    SELECT id, invitee_id, campaign, reward, cast(created_at AS DATE) AS sent_on
+    SELECT id, inviter_id, invitee_id, campaign, reward, cast(created_at AS DATE) AS sent_on
     FROM register_refs
-    WHERE status IN (1, 2) AND invitee_id IS NOT NULL AND created_at IS NOT NULL
+    WHERE status IN (1, 2)
 ),
 won AS (
     SELECT invitee_id, min_by(campaign, id) AS campaign, min_by(sent_on, id) AS sent_on
     FROM accepted
+    WHERE invitee_id IS NOT NULL AND invitee_id IS DISTINCT FROM inviter_id
     GROUP BY invitee_id
 ),
 buyer_days AS (

@@ -10,14 +10,7 @@ WITH texts AS (
     GROUP BY extra_json
 ),
 tagged AS (
-    SELECT
-        orders,
-        fee,
-        if(schema_of_variant(extra.source) = 'STRING', extra.source::STRING, NULL) AS source,
-        explode(array_distinct(cast(
-            filter(try_cast(extra.tags AS ARRAY<VARIANT>), tag -> schema_of_variant(tag) = 'STRING')
-            AS ARRAY<STRING>
-        ))) AS tag
+    SELECT orders, fee, extra.source, explode(array_distinct(extra.tags)) AS tag
     FROM (SELECT orders, fee, order_extra(extra_json) AS extra FROM texts)
 )
 SELECT source, tag, sum(orders) AS order_count, coalesce(sum(fee), 0) AS fee

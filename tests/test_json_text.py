@@ -1,6 +1,6 @@
 """The malformed JSON here is made up for the tests."""
 
-from daytally.functions.json_text import as_integer, as_text, json_members, row_as_json
+from daytally.functions.json_text import INTEGER, TEXT, TEXTS, json_members, row_as_json
 
 
 def test_rows_become_compact_objects_without_null_members(frame):
@@ -13,7 +13,7 @@ def test_only_a_text_that_is_exactly_one_object_has_members(frame):
     objects = ["{}", ' {"a":1} ', '{"b":1,"b":2}']
     others = ["", "null", "[{}]", '{"a":1', '{"a":1} x', "{},{}", "{'a':1}", '{"a":NaN}', "{}]}"]
     rows = frame("text string", [(text,) for text in objects + others])
-    valid = rows.where(json_members("text", "a").isNotNull())
+    valid = rows.where(json_members("text", a=TEXT).isNotNull())
     assert [text for (text,) in valid.collect()] == objects
 
 
@@ -26,7 +26,12 @@ def test_members_are_not_coerced_between_types(frame):
         '{"a":9223372036854775808}': (None, None),
         '{"A":7}': (None, None),
     }
-    member = json_members("text", "a")["a"]
     rows = frame("text string", [(text,) for text in expected])
-    read = rows.select("text", as_text(member), as_integer(member)).collect()
+    read = rows.select("text", *(json_members("text", a=t)["a"] for t in (TEXT, INTEGER))).collect()
     assert {text: tuple(values) for text, *values in read} == expected
+
+
+def test_repeated_names_inside_a_member_spoil_nothing(frame):
+    text = '{"a":"\\"s","n":1,"fee":{"x":1,"x":2},"tags":["a",{"x":1,"x":2},7,null,["b"],""]}'
+    members = json_members("text", a=TEXT, n=INTEGER, fee=INTEGER, tags=TEXTS)
+    assert frame("text string", [(text,)]).select(members).first()[0] == ('"s', 1, None, ["a", ""])
