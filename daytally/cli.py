@@ -8,18 +8,19 @@ from pyspark.errors import AnalysisException
 from daytally.jobs.dispatch import JOBS, Job, start_job
 from daytally.jobs.intake import BadInputError
 from daytally.jobs.parameters import RequestError
-from daytally.plans.listing import RUNS, as_job
+from daytally.plans.listing import ANALYSES, as_job
 from daytally.scratch import scratch_released
 from daytally.session import build_session
+from daytally.streaming.totals import ForeignRowsError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its reply. Exits with 2 for a bad request, with 1 for a failed job."""
-    runs = {name: as_job(run) for name, run in RUNS.items()}
+    runs = {run.__name__: as_job(run) for run in ANALYSES}
     parser = argparse.ArgumentParser(
         prog="daytally",
         description="Daily business summaries and ad-hoc SQL jobs on Spark.",
-        epilog=f"jobs:\n{_menu(JOBS)}\n\nruns, given data_root and output:\n{_menu(runs)}",
+        epilog=f"jobs:\n{_menu(JOBS)}\n\nanalyses, given data_root and output:\n{_menu(runs)}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", metavar="JOB")
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(start_job(build_session(), arguments.job, dict(arguments.parameters), jobs))
     except RequestError as error:
         parser.error(str(error))
-    except (AnalysisException, BadInputError, FileNotFoundError) as error:
+    except (AnalysisException, BadInputError, FileNotFoundError, ForeignRowsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

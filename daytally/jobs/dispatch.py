@@ -1,19 +1,25 @@
 """Start any job by its name, with parameters given as text, as a scheduler or a shell does."""
 
+import json
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally import reports
-from daytally.functions.dates import parse_date
+from daytally.functions.dates import parse_date, session_now
 from daytally.functions.json_text import json_array, row_as_json
 from daytally.jobs import housekeeping, loading, nightly, sql, summaries, transfer
 from daytally.jobs.intake import Mode
-from daytally.jobs.parameters import Parameters, RequestError, count, names, pairs
+from daytally.jobs.parameters import Parameters, RequestError, boolean, count, names, pairs
+from daytally.jobs.requests import Request, folders_in
+from daytally.operators.job_log import SQL_PATH, SUMMARY_PATHS
 from daytally.operators.users import Match
+from daytally.sinks.run_log import DEAL_FIGURES
+from daytally.sinks.warehouse import SUMMARY_GROUPS, Warehouse
 from daytally.sources.lines import stream_files, stream_text
 from daytally.sources.tables import register_mentioned
 from daytally.streaming import ingest, payments
@@ -22,6 +28,9 @@ from daytally.streaming.runner import await_all
 
 Run = Callable[[], object]
 
+# The paths under which the run log knows the main jobs. They can be started by those as well.
+_PATHS = dict(zip([*SUMMARY_GROUPS, "sql"], [*SUMMARY_PATHS, SQL_PATH]))
+
 
 @dataclass(frozen=True)
 class Job:
@@ -36,19 +45,38 @@ def start_job(
     name: str,
     parameters: Mapping[str, str],
     jobs: Mapping[str, Job] | None = None,
+    now: datetime | None = None,
 ) -> str:
     """Run a job to its end and return its reply: a JSON array of rows, or else a short notice.
 
     The name is looked up in ``jobs``, by default :data:`JOBS`. A request with an unknown name or
-    parameter is refused before anything is done.
+    parameter is refused before any work is done. ``now``, by default the session's clock, is when
+    the request starts; it sets which day is yesterday.
+
+    A request for a known job that names a ``warehouse`` is recorded in that warehouse's run log,
+    whether it succeeds, fails or is refused.
     """
     jobs = jobs or JOBS
+    name = next((job for job, path in _PATHS.items() if path == name), name)
     if name not in jobs:
         raise RequestError(f"unknown job {name!r}; there are: {', '.join(jobs)}")
-    given = Parameters(spark, parameters)
-    run = jobs[name].prepare(given)
-    given.refuse_unread()
-    reply = run()
+    given = Parameters(spark, parameters, now or session_now(spark))
+    recording = nullcontext({})
+    if "warehouse" in parameters:
+        recording = Warehouse(spark, parameters["warehouse"]).job_runs.recording(
+            given.now,
+            job_path=_PATHS.get(name, f"/job/{name}"),
+            job_id=parameters.get("job_id") if name == "sql" else None,
+            sum_for=parameters.get("sum_for"),
+            sql_text=parameters.get("sql", parameters.get("report")),
+        )
+    with recording as record:
+        run = jobs[name].prepare(given)
+        given.refuse_unread()
+        reply = run()
+        if name == "deal_summary":
+            (summary,) = json.loads(reply)
+            record.update((figure, summary[figure]) for figure in DEAL_FIGURES)
     return reply if isinstance(reply, str) else f"{name} finished"
 
 
@@ -57,8 +85,14 @@ def _replying(run: Callable[[], DataFrame]) -> Run:
     return lambda: json_array(text for (text,) in run().select(row_as_json()).collect())
 
 
+def _dated(given: Parameters, **more: Callable) -> dict:
+    """A job's options with ``sum_for``, which is by default the day before the request."""
+    yesterday = given.now.date() - timedelta(days=1)
+    return {"sum_for": yesterday} | given.optional(sum_for=parse_date, **more)
+
+
 def _summary(job: Callable, given: Parameters, **more: Callable) -> Run:
-    options = given.optional(sum_for=parse_date, mode=Mode, **more)
+    options = _dated(given, mode=Mode, **more)
     return _replying(partial(job, given.data_root(), given.warehouse(), **options))
 
 
@@ -68,8 +102,7 @@ def _backfill(job: Callable, given: Parameters, **more: Callable) -> Run:
 
 def _night(given: Parameters) -> Run:
     places = given.source(), given.snapshots(), given.warehouse()
-    options = given.optional(sum_for=parse_date, mode=Mode)
-    return _replying(partial(nightly.run_night, *places, **options))
+    return _replying(partial(nightly.run_night, *places, **_dated(given, mode=Mode)))
 
 
 def _requests(given: Parameters) -> Run:
@@ -97,26 +130,35 @@ def _load(given: Parameters) -> Run:
 
 
 def _check(given: Parameters) -> Run:
-    options = given.optional(sum_for=parse_date)
-    return _replying(partial(loading.check_exports, given.exports(), **options))
+    return _replying(partial(loading.check_exports, given.exports(), **_dated(given)))
 
 
 def _sql(given: Parameters) -> Run:
     statement = given.optional(report=reports.statement).get("report") or given.required("sql")
-    folders = given.table_folders()
-    if job_id := given.optional(job_id=str):
-        options = given.optional(ttl=count, now=datetime.fromisoformat, args=pairs)
-        execute = partial(sql.store_results, given.warehouse(), statement, **job_id, **options)
+    data_root = given.optional(data_root=str).get("data_root")
+    options = given.optional(job_id=str, args=pairs)
+    if stored := "job_id" in options:
+        options |= {"now": given.now} | given.optional(ttl=count, now=datetime.fromisoformat)
+        today = options["now"].date()
     else:
-        options = given.optional(size=count, order=sql.Order, today=parse_date, args=pairs)
-        execute = partial(sql.answer, given.spark, statement, **options)
-
-    def run() -> object:
-        for folder in folders:
+        options |= given.optional(size=count, order=sql.Order, today=parse_date)
+        today = options.setdefault("today", given.now.date())
+
+    def in_warehouse(warehouse: Warehouse) -> object:
+        request = Request(warehouse, data_root)
+        with request.running(statement, today, options.get("args")) as text:
+            if stored:
+                return sql.store_results(request.warehouse, text, **options)
+            return sql.answer(request.spark, text, **options)
+
+    def in_session() -> str:
+        for folder in folders_in(given.spark, data_root):
             register_mentioned(folder, statement)
-        return execute()
+        return sql.answer(given.spark, statement, **options)
 
-    return run
+    if stored or given.optional(warehouse=str):
+        return partial(in_warehouse, given.warehouse())
+    return in_session
 
 
 def _results(given: Parameters) -> Run:
@@ -134,16 +176,22 @@ def _rebuild(job: Callable, logs: list[str], given: Parameters) -> Run:
     return lambda: job(*map(source.table, logs), warehouse)
 
 
-def _stream(job: Callable, given: Parameters) -> Run:
+def _stream(job: Callable, given: Parameters, **more: Callable) -> Run:
     landing, warehouse = given.required("landing"), given.warehouse()
-    reading, options = given.optional(files_per_batch=count), given.optional(every=str)
+    reading, options = given.optional(files_per_batch=count), given.optional(every=str, **more)
     return lambda: await_all(
         job(stream_text(given.spark, landing, **reading), warehouse=warehouse, **options)
     )
 
 
 def _user_stream(given: Parameters) -> Run:
-    return _stream(partial(summary_streams.start_user_summary, root=given.exports()), given)
+    job = partial(summary_streams.start_user_summary, root=given.exports())
+    return _stream(job, given, take_over=boolean)
+
+
+def _takings_stream(given: Parameters) -> Run:
+    job = partial(payments.start_payment_totals, **given.optional(take_over=boolean))
+    return _table_stream(job, given, landing=payments.NOTICE_SCHEMA)
 
 
 def _table_stream(job: Callable, given: Parameters, **schemas: str) -> Run:
@@ -212,11 +260,12 @@ JOBS = {
         partial(_rebuild, housekeeping.rebuild_status, ["job_runs"]),
     ),
     "deal_stream": Job(
-        "keep the deal summary current", partial(_stream, summary_streams.start_deal_summary)
+        "keep the deal summary current",
+        partial(_stream, summary_streams.start_deal_summary, take_over=boolean),
     ),
     "reference_stream": Job(
         "keep the reference summary current",
-        partial(_stream, summary_streams.start_reference_summary),
+        partial(_stream, summary_streams.start_reference_summary, take_over=boolean),
     ),
     "user_stream": Job("keep the user summary current", _user_stream),
     "ingest_stream": Job(
@@ -226,10 +275,7 @@ JOBS = {
         "keep the job status table current",
         partial(_table_stream, ingest.start_job_status, landing=ingest.RUN_SCHEMA),
     ),
-    "takings_stream": Job(
-        "keep the hourly takings per gateway current",
-        partial(_table_stream, payments.start_payment_totals, landing=payments.NOTICE_SCHEMA),
-    ),
+    "takings_stream": Job("keep the hourly takings per gateway current", _takings_stream),
     "match_stream": Job(
         "match arriving orders with arriving payments",
         partial(

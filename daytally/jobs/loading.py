@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.files import plain_name
 from daytally.functions.dates import summary_date
 from daytally.jobs.intake import LAYOUT_RULE, Intake, Mode, quarantine
 from daytally.operators.export_audit import strict_check
@@ -21,12 +20,15 @@ from daytally.sources.records import rejected
 def load_catalog_table(
     root: Exports, warehouse: Warehouse, layout: Layout, name: str, mode: Mode = Mode.QUARANTINE
 ) -> DataFrame:
-    """Make the export's good lines the catalog table ``name``, in place of an earlier load."""
-    path = (warehouse.location / "catalog" / plain_name(name)).path
+    """Make the export's good lines the table ``name`` in the warehouse's catalog.
+
+    It takes the place of an earlier load only once it is written in full. The caller's session
+    can query it by name at once, and so can every later request on this warehouse.
+    """
     with Intake(root, warehouse, mode) as intake:
         rows = intake.read(layout, numbered=True)
         intake.quarantine()
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        warehouse.catalog.replace_table(name, rows).createOrReplaceTempView(name)
     return root.spark.table(name)
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -11,7 +12,7 @@ from daytally.functions.delimited import Escapes
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.data_root import DataRoot, Exports, Snapshots
 from daytally.sources.layouts import Field, Layout
-from daytally.sources.tables import Database, ParquetFolder, TableFolder, TableSource
+from daytally.sources.tables import Database, ParquetFolder, TableSource
 
 
 class RequestError(ValueError):
@@ -21,8 +22,9 @@ class RequestError(ValueError):
 class Parameters:
     """Reads parameters and remembers which, so that a misspelt one is refused, not ignored."""
 
-    def __init__(self, spark: SparkSession, texts: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, texts: Mapping[str, str], now: datetime):
         self.spark = spark
+        self.now = now
         self._texts = texts
         self._unread = set(texts)
 
@@ -59,7 +61,7 @@ class Parameters:
         return self.snapshots() if self.optional(typed=boolean).get("typed") else self.exports()
 
     def source(self) -> TableSource:
-        """``source`` is ``catalog``, a folder of Parquet tables or a JDBC address.
+        """``source`` is ``catalog``, ``warehouse``, a folder of Parquet tables or a JDBC address.
 
         A database's login comes from ``login_file``, a JSON object of JDBC options, so that it
         shows up neither in the process list nor in a scheduler's log.
@@ -69,17 +71,10 @@ class Parameters:
             login = self.optional(login_file=lambda path: json.loads(Path(path).read_text()))
             options = login.get("login_file", {})
             return Database(self.spark, source, options, **self.optional(connections=count))
+        if source == "warehouse":
+            return self.warehouse()
         return self.spark if source == "catalog" else ParquetFolder(self.spark, source)
 
-    def table_folders(self) -> list[TableFolder]:
-        """The tables in ``data_root`` and ``warehouse``, as far as those were given."""
-        folders: list[TableFolder] = []
-        if "data_root" in self._texts:
-            folders += [ParquetFolder(self.spark, self.required("data_root")), self.snapshots()]
-        if "warehouse" in self._texts:
-            folders.append(self.warehouse())
-        return folders
-
     def layout(self) -> Layout:
         """The export of ``table`` with ``fields`` such as ``id:0:bigint,note:5:string?``."""
         table = self.required("table")

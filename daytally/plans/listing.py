@@ -1,4 +1,4 @@
-"""All ready-made runs by name, and each of them as a job that writes its result."""
+"""All ready-made runs by name, and the analyses among them as jobs that write their result."""
 
 import inspect
 from collections.abc import Callable
@@ -22,20 +22,49 @@ RUNS: dict[str, Callable[..., DataFrame]] = {
     if run.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_CONVERTERS = {date: parse_date, datetime: datetime.fromisoformat, int: int}
+# The runs that only read. The others try out, on a scratch warehouse, what a job does for real,
+# or are a standing report, which the SQL job runs.
+ANALYSES = (
+    summaries.active_user_channels,
+    summaries.daily_overview,
+    summaries.deal_summary_anomalies,
+    summaries.deal_summary_bridge,
+    summaries.deal_summary_by_channel,
+    summaries.deal_summary_by_shop,
+    summaries.deal_summary_monthly,
+    summaries.deal_summary_trailing_week,
+    summaries.summary_run_gaps,
+    summaries.user_summary_match_audit,
+    exports.export_fields_commas_dropped,
+    exports.export_fields_unescaped,
+    exports.export_late_lines,
+    exports.export_plain_split_audit,
+    exports.export_rejoin_records,
+    exports.export_resent_changes,
+    sql_jobs.job_error_report,
+    sql_jobs.job_results_changes,
+    sql_jobs.job_results_live,
+    sql_jobs.job_results_read_back,
+    *(run for run in RUNS.values() if run.__module__ == insights.__name__),
+)
+
+_MOMENTS = {date: parse_date, datetime: datetime.fromisoformat}
 
 
 def as_job(run: Callable[..., DataFrame]) -> Job:
     """A job that writes the result of ``run`` over ``data_root`` to the new folder ``output``.
 
-    The run's further arguments, such as its dates, become optional parameters of the job.
+    The run's further arguments become parameters of the job. Dates and times must be given.
     """
     _, _, *further = inspect.signature(run).parameters.values()
-    converters = {option.name: _CONVERTERS.get(option.annotation, str) for option in further}
+    types = {option.name: option.annotation for option in further}
+    moments = {name: _MOMENTS[kind] for name, kind in types.items() if kind in _MOMENTS}
+    others = {name: kind for name, kind in types.items() if name not in moments}
 
     def prepare(given: Parameters) -> Run:
         data_root, output = given.required("data_root"), given.required("output")
-        options = given.optional(**converters)
+        options = {name: given.required(name, parse) for name, parse in moments.items()}
+        options |= given.optional(**others)
         return lambda: run(given.spark, data_root, **options).write.parquet(output)
 
     return Job(inspect.getdoc(run).splitlines()[0], prepare)

@@ -1,33 +1,30 @@
 """The statements in :mod:`daytally.reports`, each run as SQL text over the catalog."""
 
-import uuid
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally import reports
 from daytally.functions.dates import day_key_values
+from daytally.jobs.requests import Request
 from daytally.jobs.sql import run_sql
-from daytally.plans import SALE_DAY, SALE_MONTH_CLOSE, SALE_MONTH_START
-from daytally.scratch import scratch_folder
+from daytally.plans import DAY_AFTER_SALE, SALE_DAY, SALE_MONTH_END, SALE_MONTH_START
+from daytally.sinks.warehouse import Warehouse
 from daytally.sources.tables import ParquetFolder, register_mentioned
 
-_DAY_AFTER_SALE = SALE_DAY + timedelta(days=1)
-_SALE_MONTH_END = SALE_MONTH_CLOSE.date() - timedelta(days=1)
-
 
 def sql_rows_as_json(spark: SparkSession, data_root: str) -> DataFrame:
     """Every order item's texts and price as one JSON document."""
     return _report(spark, data_root, "items_as_json")
 
 
-def sql_day_offset(spark: SparkSession, data_root: str, today: date = _DAY_AFTER_SALE) -> DataFrame:
+def sql_day_offset(spark: SparkSession, data_root: str, today: date = DAY_AFTER_SALE) -> DataFrame:
     """Orders on each of the 30 days before ``today``."""
     return _report(spark, data_root, "last_thirty_days", today)
 
 
 def sql_month_offset(
-    spark: SparkSession, data_root: str, today: date = _SALE_MONTH_END
+    spark: SparkSession, data_root: str, today: date = SALE_MONTH_END
 ) -> DataFrame:
     """Paid business in the month of ``today`` and the six before."""
     return _report(spark, data_root, "last_seven_months", today)
@@ -35,12 +32,27 @@ def sql_month_offset(
 
 def sql_table_statements(spark: SparkSession, data_root: str, day: date = SALE_DAY) -> DataFrame:
     """Monthly totals per shop, from a catalog table created on ``day`` and refreshed later."""
-    table = f"shop_months_{uuid.uuid4().hex}"
-    location = (scratch_folder(spark, "catalog") / table).path
-    year_month = day_key_values(day)["year_month"]
-    _report(spark, data_root, "shop_months_create", name=table, location=location, before=day)
-    _report(spark, data_root, "shop_months_refresh", name=table, year_month=year_month)
-    return _report(spark, data_root, "shop_months_read", name=table)
+    warehouse = Warehouse.in_scratch(spark)
+
+    def request(report: str, **args: object) -> DataFrame:
+        statement = reports.statement(report)
+        return Request(warehouse, data_root).run(statement, args={"name": "shop_months", **args})
+
+    request("shop_months_create", before=day)
+    request("shop_months_refresh", year_month=day_key_values(day)["year_month"])
+    return request("shop_months_read")
+
+
+def sql_computed_offsets(
+    spark: SparkSession, data_root: str, today: date = DAY_AFTER_SALE
+) -> DataFrame:
+    """Orders by the weeks and the months that they lie before ``today``."""
+    return _report(spark, data_root, "orders_by_age", today)
+
+
+def sql_repeated_orders(spark: SparkSession, data_root: str) -> DataFrame:
+    """Orders that were sent again under a new id, and whether they may have been paid twice."""
+    return _report(spark, data_root, "repeated_orders")
 
 
 def sql_concurrent_job_runs(spark: SparkSession, data_root: str) -> DataFrame:

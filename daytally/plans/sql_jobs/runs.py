@@ -1,19 +1,23 @@
 """The ad-hoc SQL job from request to stored rows, and the upkeep of its tables."""
 
 from contextlib import suppress
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from daytally import reports
 from daytally.jobs import housekeeping
+from daytally.jobs.dispatch import start_job
+from daytally.jobs.parameters import RequestError
 from daytally.jobs.sql import Order, answer_rows, store_results
 from daytally.operators import job_log
 from daytally.parallel import in_parallel
-from daytally.plans import SALE_MONTH_CLOSE
+from daytally.plans import CLOSED_DAY, DAY_AFTER_SALE, SALE_MONTH_CLOSE
+from daytally.sinks.run_log import DEAL_FIGURES
 from daytally.sinks.warehouse import Warehouse
 from daytally.sources.tables import ParquetFolder, register_tables
 
@@ -32,6 +36,7 @@ ORDER_LISTING = """
 """
 ORDER_FEES = "SELECT id, fee FROM shop_orders"
 
+_NO_SUCH_TABLE = "SELECT id, fee FROM table_that_does_not_exist"
 _RESULT_COLUMNS = ("run_id", "rowid", "job_id", "datetime", "result")
 
 
@@ -84,7 +89,7 @@ def sql_async_failure(
     warehouse = Warehouse.in_scratch(spark)
     in_parallel(spark, partial(store_results, warehouse, ORDER_FEES, now=now), ["1", "2", "3"])
     failing = {
-        "1": "SELECT id, fee FROM table_that_does_not_exist",
+        "1": _NO_SUCH_TABLE,
         "2": f"{ORDER_FEES} UNION ALL SELECT count(*), raise_error('drill') FROM shop_orders",
     }
     for job_id, statement in failing.items():
@@ -110,6 +115,29 @@ def sql_async_rerun(
     return warehouse.job_results.live(now).select("job_id", "datetime", "result")
 
 
+def job_run_log(spark: SparkSession, data_root: str, today: date = DAY_AFTER_SALE) -> DataFrame:
+    """A logging drill: the run log after eight requests, of which one is refused and one fails."""
+    warehouse, eve = Warehouse.in_scratch(spark), today - timedelta(days=1)
+    deals, references, users = job_log.SUMMARY_PATHS
+    requests = (
+        (deals, {}),
+        (references, {"sum_for": str(eve)}),
+        (users, {"sum_for": str(eve)}),
+        (deals, {"sum_for": "2015-3-10"}),
+        (job_log.SQL_PATH, {"sql": "SELECT count(*) AS orders FROM shop_orders"}),
+        (job_log.SQL_PATH, {"sql": _NO_SUCH_TABLE, "job_id": "1"}),
+        (job_log.SQL_PATH, {"sql": ORDER_FEES, "job_id": "1"}),
+        (deals, {"sum_for": str(CLOSED_DAY)}),
+    )
+    places = {"data_root": str(data_root), "warehouse": warehouse.location.path}
+    for hour, (path, parameters) in enumerate(requests):
+        with suppress(RequestError, AnalysisException):
+            start_job(spark, path, places | parameters, now=datetime.combine(today, time(hour)))
+    position = F.row_number().over(Window.partitionBy("logged_on").orderBy("started_at"))
+    columns = ("job_path", "job_id", "sum_for", "outcome", "elapsed_ms", *DEAL_FIGURES)
+    return warehouse.job_runs.read().select(position.alias("position"), *columns)
+
+
 def job_results_replace(spark: SparkSession, data_root: str) -> DataFrame:
     """The results table rebuilt from the logs: for each job and date, its last run's rows."""
     logs = ParquetFolder(spark, data_root)
@@ -143,8 +171,7 @@ def job_results_read_back(spark: SparkSession, data_root: str) -> DataFrame:
 def job_results_changes(spark: SparkSession, data_root: str) -> DataFrame:
     """The rows that each stored job kept, gained and lost from one date to its next."""
     logs = ParquetFolder(spark, data_root)
-    stored = job_log.last_runs_results(logs.table("job_runs"), logs.table("job_results"))
-    return job_log.changes_between_dates(stored)
+    return job_log.changes_between_dates(logs.table("job_runs"), logs.table("job_results"))
 
 
 def job_error_report(spark: SparkSession, data_root: str) -> DataFrame:

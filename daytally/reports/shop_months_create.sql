@@ -1,9 +1,8 @@
--- Create the table :name in the folder :location, with order totals per shop and month from the
--- orders created before the date :before.
+-- Create the table :name, with order totals per shop and month from the orders created before the
+-- date :before.
 CREATE TABLE IDENTIFIER(:name)
 USING parquet
 PARTITIONED BY (year_month)
-LOCATION :location
 AS SELECT /*+ REBALANCE(year_month) */
     shop_id,
     count(*) AS order_count,

@@ -91,5 +91,10 @@ def register_tables(source: TableSource, names: Iterable[str]) -> None:
 
 def register_mentioned(folder: TableFolder, statement: str) -> None:
     """Register just the tables whose name occurs in ``statement``, to spare listing the rest."""
-    words = set(re.findall(r"\w+", statement.lower()))
-    register_tables(folder, (name for name in folder.names() if name.lower() in words))
+    register_tables(folder, mentioned(folder.names(), statement))
+
+
+def mentioned(names: Iterable[str], text: str) -> list[str]:
+    """Those of ``names`` that occur as words in ``text``, in any case."""
+    words = set(re.findall(r"\w+", text.lower()))
+    return [name for name in names if name.lower() in words]

@@ -2,6 +2,9 @@
 
 import json
 import shutil
+import subprocess
+import sys
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,10 +12,14 @@ import pytest
 from daytally.cli import main
 from daytally.jobs.dispatch import JOBS, start_job
 from daytally.jobs.parameters import RequestError
-from daytally.plans.listing import RUNS
+from daytally.operators.job_log import summary_gaps
+from daytally.plans.listing import ANALYSES
 from daytally.sinks.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 from tests.marketplace import invitation_line, item_line, user_line, write_lines
 
+ROOT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def command(spark, capsys, tmp_path, awkward_tables):
@@ -42,7 +49,7 @@ def test_a_bad_request_is_refused_before_any_work(spark, tmp_path, job, paramete
     places = {"data_root": str(tmp_path), "warehouse": str(tmp_path)}
     with pytest.raises(RequestError, match=complaint):
         start_job(spark, job, places | parameters)
-    assert not list(tmp_path.iterdir())
+    assert {entry.name for entry in tmp_path.iterdir()} <= {"job_runs"}
 
 
 def test_exit_codes_tell_a_bad_request_from_bad_input(command, tmp_path):
@@ -93,6 +100,37 @@ def test_an_export_is_loaded_by_a_list_of_fields(command, tmp_path):
     assert json.loads(reply) == [{"fee": 250, "name": "cup, large"}]
 
 
+def test_another_process_refreshes_and_reads_what_this_one_made(command, tmp_path):
+    write_lines(tmp_path / "sold.csv", item_line(4, order=1, fee=250, status=1, day=10))
+    command("load_table data_root=~ warehouse=~/w table=sold fields=fee:7:bigint")
+    command("sql warehouse=~/w", "sql=CREATE VIEW doubled AS SELECT 2 * fee AS fee FROM sold")
+    command("sql warehouse=~/w", "sql=CREATE TABLE kept AS SELECT fee FROM sold")
+    refresh = ["sql", f"warehouse={tmp_path}/w", "sql=INSERT INTO kept SELECT fee FROM doubled"]
+    subprocess.run([sys.executable, "-m", "daytally", *refresh], check=True, timeout=300, cwd=ROOT)
+    assert command("sql warehouse=~/w", "sql=TABLE kept") == '[{"fee":500},{"fee":250}]'
+
+
+def test_every_request_is_logged_and_the_run_reports_can_read_the_log(spark, tmp_path):
+    write_lines(tmp_path / "order_items.csv", item_line(4, order=1, fee=250, status=0, day=10))
+    places = {"data_root": str(tmp_path), "warehouse": str(tmp_path / "w")}
+    for job in ("deal_summary", "/job/dealsummary"):
+        start_job(spark, job, places, now=datetime(2015, 3, 11, 1))
+    with pytest.raises(RequestError):
+        start_job(spark, "user_summary", places | {"sum_for": "soon"}, now=datetime(2015, 3, 11, 2))
+
+    log = Warehouse(spark, tmp_path / "w").table("job_runs")
+    assert_same_rows(
+        log.selectExpr("job_path", "sum_for", "outcome", "left(error_text, 12)", "gmv", "deal"),
+        [("/job/dealsummary", None, "succeeded", None, 250, 0)] * 2
+        + [("/job/usersummary", "soon", "failed", "RequestError", None, None)],
+    )
+    assert log.where("finished_at - started_at = elapsed_ms * INTERVAL 1 MILLISECOND").count() == 3
+    owed = summary_gaps(log).select("job_path")
+    assert_same_rows(owed, [("/job/refsummary",), ("/job/usersummary",)])
+    health = json.loads(start_job(spark, "sql", places | {"report": "job_run_health"}))
+    assert [(job["runs"], job["failed_runs"]) for job in health] == [(1, 1), (2, 0)]
+
+
 def test_streams_catch_up_on_text_and_parquet_files(command, awkward_tables, tmp_path):
     write_lines(tmp_path / "invitations" / "first.csv", invitation_line(3, status=2, day=10))
     command("reference_stream landing=~/invitations warehouse=~/w")
@@ -142,8 +180,11 @@ def test_the_strict_check_replies_even_if_exports_fail(command):
     assert [export["passed"] for export in report] == [False] * 4
 
 
-def test_a_ready_made_run_takes_options_and_writes_its_result(spark, command, tmp_path):
-    assert not JOBS.keys() & RUNS.keys()
-    command("sql_day_offset data_root=@ output=~/days today=2015-01-01")
+def test_an_analysis_needs_its_dates_and_writes_its_result(spark, command, tmp_path):
+    assert not JOBS.keys() & {run.__name__ for run in ANALYSES}
+    for not_offered in ("deal_summary_anomalies", "sql_async_failure", "deal_summary_job"):
+        with pytest.raises(SystemExit):
+            command(f"{not_offered} data_root=@ output=~/days")
+    command("deal_summary_anomalies data_root=@ output=~/days as_of=2015-01-01")
     days = spark.read.parquet(str(tmp_path / "days"))
-    assert max(row.day_text for row in days.collect()) == "2014-12-31"
+    assert str(max(row.sum_for for row in days.collect())) == "2015-01-01"

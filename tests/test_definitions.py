@@ -7,7 +7,7 @@ import pytest
 
 from daytally.plans.definitions import defining_sql
 from daytally.plans.listing import RUNS
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 DEFINED = [name for name, run in RUNS.items() if defining_sql(run)]
 
@@ -45,7 +45,28 @@ def test_only_estimates_models_and_open_ended_jobs_lack_a_definition():
         "order_payment_model",
         "referral_activation_model",
         "shop_deal_forecast",
+        "job_run_log",
         "sql_any_statement",
         "sql_async_failure",
         "sql_async_job",
     }
+
+
+def test_the_logging_drill_records_each_request_with_the_days_deal_figures(spark, awkward_tables):
+    summaries = rows_of(defining_sql(RUNS["deal_summary_backfill"]), awkward_tables)
+    deals = {(row[0], row[1]): row[2:6] + row[7:] for row in summaries}
+    nothing = (None,) * 6
+    log = RUNS["job_run_log"](spark, awkward_tables).where("elapsed_ms >= 0").drop("elapsed_ms")
+    assert_same_rows(
+        log,
+        [
+            (1, "/job/dealsummary", None, None, "succeeded", *deals[201503, 10]),
+            (2, "/job/refsummary", None, "2015-03-10", "succeeded", *nothing),
+            (3, "/job/usersummary", None, "2015-03-10", "succeeded", *nothing),
+            (4, "/job/dealsummary", None, "2015-3-10", "failed", *nothing),
+            (5, "/sql", None, None, "succeeded", *nothing),
+            (6, "/sql", "1", None, "failed", *nothing),
+            (7, "/sql", "1", None, "succeeded", *nothing),
+            (8, "/job/dealsummary", None, "2015-02-19", "succeeded", *deals[201502, 19]),
+        ],
+    )

@@ -2,15 +2,18 @@
 
 import json
 import re
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from daytally import reports
-from daytally.functions.sql_helpers import expand_short_forms
+from daytally.functions.sql_helpers import DatedStatement
 from daytally.jobs.housekeeping import job_overview, rebuild_status
+from daytally.jobs.requests import Request
 from daytally.jobs.sql import Order, answer, run_sql, store_results
 from daytally.parallel import in_parallel
 from daytally.plans.sql_jobs import runs
@@ -72,7 +75,47 @@ def test_offsets_count_from_the_given_day_or_else_from_today(spark):
     ["'it\\'s date(1)'", "`month(1)`", "-- date(1)", "/* date(1) */", "to_date(1)", "date(day)"],
 )
 def test_only_real_calls_on_a_number_are_short_forms(text):
-    assert expand_short_forms(f"{text}\n, date(1)") == f"{text}\n, day_offset(1)"
+    written_out = "string(date_add(current_date(), int(1)))"
+    assert DatedStatement(f"{text}\n, date(1)").text == f"{text}\n, {written_out}"
+
+
+@pytest.mark.parametrize(
+    ("selected", "clauses", "expected"),
+    [
+        ("date(-7*2), month(id - 4), date(int(NULL))", "", ("2015-02-25", "2014-12", None)),
+        ("month(date(id)), date('2015-01-02')", "", (3, date(2015, 1, 2))),
+        ("'é)', date(id + :n /* ) */), month(:n)", "", ("é)", "2015-03-14", "2015-05")),
+        ("transform(array(id), x -> date(x)), month(DATE'2015-01-02')", "", (["2015-03-12"], 1)),
+        ("date(id) AS d, length(d)", "", ("2015-03-12", 10)),
+        ("(SELECT month(max(id)) FROM range(3))", "WHERE date(id) > '2'", ("2015-05",)),
+        ("date(id), count(*)", "GROUP BY date(id) ORDER BY DATE( id )", ("2015-03-12", 1)),
+        ("month(id) AS m", "GROUP BY m HAVING date(max(id)) > '2'", ("2015-04",)),
+    ],
+)
+def test_short_forms_take_any_integer_expression(spark, selected, clauses, expected):
+    statement = f"SELECT {selected} FROM range(1, 2) {clauses}"
+    assert run_sql(spark, statement, date(2015, 3, 11), {"n": 2}).collect() == [expected]
+
+
+def test_a_column_named_after_an_offset_keeps_its_name_from_day_to_day(spark):
+    names = {run_sql(spark, "SELECT date(-1)", day).columns[0] for day in (None, date(2015, 3, 1))}
+    assert len(names) == 1
+
+
+def test_a_query_is_answered_while_a_slow_command_runs(spark):
+    sleep = "reflect('java.lang.Thread', 'sleep', 600000 + id)"
+    slow = f"CREATE TABLE slow AS SELECT date(0) AS day, {sleep} AS x FROM range(0, 1, 1, 1)"
+    jobs_in = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with ThreadPoolExecutor(2) as pool:
+        command = pool.submit(in_group, spark, "slow", lambda: run_sql(spark, slow, NOW.date()))
+        while not command.done() and not jobs_in("slow"):
+            time.sleep(0.1)
+        try:
+            query = pool.submit(answer, spark, "SELECT date(0) AS day", today=date(2015, 3, 11))
+            assert query.result(timeout=60) == '[{"day":"2015-03-11"}]'
+            assert not command.done()
+        finally:
+            spark.sparkContext.cancelJobGroup("slow")
 
 
 def test_a_filter_on_an_offset_reaches_the_scan(spark, awkward_tables):
@@ -82,16 +125,16 @@ def test_a_filter_on_an_offset_reaches_the_scan(spark, awkward_tables):
     assert "GreaterThanOrEqual(created_at,2015-03-10T00:00)" in plan
 
 
-def test_a_table_outlives_its_request_and_can_be_refreshed_again(spark, awkward_tables, tmp_path):
+def test_a_table_outlives_its_request_and_can_be_refreshed_again(warehouse, awkward_tables):
     def request(report: str, **args):
-        return run_sql(spark, reports.statement(report), args={"name": "months", **args})
+        statement = reports.statement(report)
+        return Request(warehouse, awkward_tables).run(statement, args={"name": "months", **args})
 
-    register_mentioned(ParquetFolder(spark, awkward_tables), "shop_orders")
-    request("shop_months_create", location=str(tmp_path / "months"), before=date(2015, 3, 10))
+    request("shop_months_create", before=date(2015, 3, 10))
     for _ in range(2):
         request("shop_months_refresh", year_month=201503)
     orders = "SELECT count(*) FROM shop_orders WHERE created_at < DATE '2015-04-01'"
-    stored = run_sql(spark, "SELECT sum(order_count) FROM months")
+    stored = Request(warehouse).run("SELECT sum(order_count) FROM months")
     assert_same_rows(stored, rows_of(orders, awkward_tables))
 
 
@@ -185,6 +228,11 @@ def test_every_report_begins_by_saying_what_it_reports():
     assert all(re.match(r"-- \w", reports.statement(name)) for name in reports.report_names())
 
 
+def in_group(spark, group: str, work):
+    spark.sparkContext.setJobGroup(group, group, interruptOnCancel=True)
+    return work()
+
+
 def as_json(names, rows) -> list[str]:
     members = ({n: value for n, value in zip(names, row) if value is not None} for row in rows)
     return [json.dumps(row, separators=(",", ":")) for row in members]
