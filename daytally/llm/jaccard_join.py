@@ -10,8 +10,8 @@
 4. Candidates are verified on the whole sets, without ever listing the pairs of a group: first
    each set against one pivot, then whatever that left apart, block against block.
 
-No link is lost, though links between sets already known to be connected are not looked for.
-Shingles are compared by 64-bit hashes.
+No link is lost, though links between sets already known to be connected are looked for only if
+they are to be counted. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable
@@ -19,11 +19,11 @@ from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daytally.llm.arrays import in_portions
-from daytally.llm.shingle_sets import profile_sets, shingle_sets, spanning_links
+from daytally.llm.shingle_sets import link_counts, profile_sets, shingle_sets, spanning_links
 from daytally.llm.workspace import Workspace, broadcast_if_few, texts_by_id
 from daytally.operators.graph import components
 from daytally.operators.skew import salted_join
@@ -46,6 +46,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     light_up_to: int | None = None,
+    count_links: bool = False,
 ) -> DataFrame:
     """For ``docs (doc_id, text)``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -54,6 +55,9 @@ def near_duplicate_groups(
     exceed one half. ``component_id`` is the least id that links lead to, the document's own
     included. ``light_up_to`` overrides the estimated boundary, which never changes the result.
 
+    ``count_links`` adds ``n_links``, the number of other documents linked directly. That lists no
+    pairs either, but within a group of near copies it has to compare all blocks with each other.
+
     Null and wordless texts have no shingles and no links. Rows without an id are left out. Rows
     that share an id are one document, with the greatest of their texts.
     """
@@ -68,10 +72,18 @@ def near_duplicate_groups(
         sets = work.save(chosen.select("doc_id", shingles.alias("shingles")), "sets")
         prefixes = _prefixes(sets, threshold, work)
         boundary = cheapest_boundary(prefixes) if light_up_to is None else light_up_to
-        labels = components(_links(_postings(prefixes, boundary), sets, threshold, work))
+        postings = work.save(_with_pivots(_postings(prefixes, boundary)), "postings")
+        labelled = work.save(_against_pivots(postings, sets, threshold), "pivots")
+        labels = components(_links(postings, labelled, sets, threshold, work))
+        if count_links:
+            counts = _link_counts(postings, labelled, sets, members, threshold, work)
+            members = salted_join(members, work.hand_over(counts, "link-counts"), "representative")
     labels = labels.withColumnRenamed("node", "representative")
     return salted_join(members, labels, "representative", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component", "representative").alias("component_id"),
+        *["n_links"] * count_links,
     )
 
 
@@ -198,9 +210,11 @@ def _postings(prefixes: DataFrame, light_up_to: int) -> DataFrame:
     return prefixes.select("doc_id", "private", F.inline(postings))
 
 
-def _links(postings: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """Enough verified links ``(a, b)`` to connect all that the full list of links would."""
-    # The set with the fewest shingles of its own tends to be the one that others are edits of.
+def _with_pivots(postings: DataFrame) -> DataFrame:
+    """The postings of lists that can yield a candidate, each with its list's ``pivot``.
+
+    That is the set with the fewest ``private`` shingles, which others tend to be edits of.
+    """
     pivot = F.min(F.struct("private", F.col("doc_id").alias("pivot"))).alias("best")
     pivots = (
         postings.groupBy("list")
@@ -208,10 +222,7 @@ def _links(postings: DataFrame, sets: DataFrame, threshold: Fraction, work: Work
         .where("sets > 1 AND most > 0")
         .select("list", "best.*")
     )
-    postings = work.save(salted_join(postings.drop("private"), pivots, "list"), "postings")
-    labelled = work.save(_against_pivots(postings, sets, threshold), "pivots")
-    further = work.save(_block_against_block(postings, labelled, sets, threshold, work), "links")
-    return labelled.select(F.col("doc_id").alias("a"), F.col("label").alias("b")).union(further)
+    return salted_join(postings.drop("private"), pivots, "list")
 
 
 def _against_pivots(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -230,13 +241,49 @@ def _against_pivots(postings: DataFrame, sets: DataFrame, threshold: Fraction) -
     )
 
 
-def _block_against_block(
+def _links(
     postings: DataFrame, labelled: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace
 ) -> DataFrame:
-    """Links between sets that share a list but not a label.
+    """Enough verified links ``(a, b)`` to connect all that the full list of links would."""
+
+    def connect(tile: pa.Table) -> pa.Table:
+        return spanning_links(tile, threshold)
+
+    further = _tiles(postings, labelled, sets, work).applyInArrow(connect, "a bigint, b bigint")
+    return further.union(labelled.select("doc_id", "label"))
+
+
+def _link_counts(
+    postings: DataFrame,
+    labelled: DataFrame,
+    sets: DataFrame,
+    members: DataFrame,
+    threshold: Fraction,
+    work: Workspace,
+) -> DataFrame:
+    """For each ``representative``, the ``n_links`` of every document that it stands for."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return link_counts(tile, threshold)
+
+    copies = members.groupBy("representative").count().toDF("doc_id", "copies")
+    unlabelled = labelled.withColumn("label", F.lit(None).cast("bigint"))
+    return (
+        _tiles(postings, unlabelled, sets.join(copies, "doc_id"), work)
+        .applyInArrow(count, "doc_id bigint, links bigint")
+        .union(copies.select("doc_id", F.col("copies") - 1))
+        .groupBy(F.col("doc_id").alias("representative"))
+        .agg(F.sum("links").alias("n_links"))
+    )
+
 
-    The sets around each pivot are dealt into blocks of bounded size. Two blocks are compared if
-    lists hold enough evidence of such a link between them.
+def _tiles(
+    postings: DataFrame, labelled: DataFrame, sets: DataFrame, work: Workspace
+) -> GroupedData:
+    """Groups of sets, such that any two that share a list but not a label meet in one of them.
+
+    The sets around each pivot are dealt into blocks of bounded size. A tile is one block or two,
+    for which lists hold enough evidence of such a link.
     """
     around = labelled.withColumn("home", F.xxhash64("pivot", F.col("label") == F.col("pivot")))
     lanes = around.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("lanes"))
@@ -268,9 +315,4 @@ def _block_against_block(
     )
     tiles = work.save(tiles, "tiles")
     needed = blocks.join(tiles.select("block").distinct(), "block").join(sets, "doc_id")
-
-    def compare_blocks(tile: pa.Table) -> pa.Table:
-        return spanning_links(tile, threshold)
-
-    filled = salted_join(tiles, needed, "block")
-    return filled.groupBy("a", "b").applyInArrow(compare_blocks, "a bigint, b bigint")
+    return salted_join(tiles, needed, "block").groupBy("a", "b")

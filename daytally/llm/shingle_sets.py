@@ -38,12 +38,8 @@ def profile_sets(shingle_words: int, share: Fraction, texts: pa.Array) -> pa.Arr
 
 def spanning_links(sets: pa.Table, threshold: Fraction) -> pa.Table:
     """For rows of ``(doc_id, shingles)``, a link ``(a, b)`` from each set to its group's first."""
-    shingles = sets["shingles"].combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    shared = _overlaps(shingles.flatten().to_numpy(), sizes)
-    union = sizes[:, None] + sizes - shared
-    linked = shared * threshold.denominator >= union * threshold.numerator
-    own = first = np.arange(len(sizes))
+    linked = _linked(sets, threshold)
+    own = first = np.arange(len(sets))
     while True:
         lower = np.where(linked, first, first[:, None]).min(axis=1)
         if np.array_equal(lower, first):
@@ -53,6 +49,24 @@ def spanning_links(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"a": doc_id[first != own], "b": doc_id[first[first != own]]})
 
 
+def link_counts(sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """For rows of ``(doc_id, shingles, copies, block)``, the documents that each one links with.
+
+    If the rows come from two blocks, only links between the blocks count.
+    """
+    linked, block = _linked(sets, threshold), sets["block"].to_numpy()
+    apart = block[:, None] != block
+    linked &= apart if apart.any() else ~np.eye(len(sets), dtype=bool)
+    return pa.table({"doc_id": sets["doc_id"], "links": linked @ sets["copies"].to_numpy()})
+
+
+def _linked(sets: pa.Table, threshold: Fraction) -> np.ndarray:
+    shingles = sets["shingles"].combine_chunks()
+    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+    shared = _overlaps(shingles.flatten().to_numpy(), sizes)
+    return shared * threshold.denominator >= (sizes[:, None] + sizes - shared) * threshold.numerator
+
+
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The shingles that each two different sets share, as products of incidence matrices."""
     order = np.argsort(shingles)

@@ -157,12 +157,21 @@ def without_repeats(docs, size=200):
         yield doc_id, spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def jaccard_groups(docs, width, threshold: Fraction):
+def shingle_sets(docs, width):
     sets = {}
     for doc_id, text in docs:
         words = spaced_words((text or "").translate(_LOWER))
         sets[doc_id] = {" ".join(window) for window in windows(words, min(width, len(words)))}
-    holders = defaultdict(list)
+    return sets
+
+
+def link_counts(docs, width, threshold: Fraction):
+    sets = shingle_sets(docs, width).values()
+    return [sum(len(a & b) >= threshold * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+
+
+def jaccard_groups(docs, width, threshold: Fraction):
+    sets, holders = shingle_sets(docs, width), defaultdict(list)
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)

@@ -20,17 +20,25 @@ def families() -> list[str]:
     ]
 
 
-@pytest.mark.parametrize(
-    ("width", "threshold", "light_up_to"), [(5, 0.8, 0), (5, 0.8, 1000), (3, 0.6, 6)]
-)
-def test_no_link_is_lost_on_either_side_of_the_boundary(
-    frame, monkeypatch, width, threshold, light_up_to
-):
+@pytest.fixture
+def rows(monkeypatch) -> list[tuple]:
+    """The families under scattered ids, with blocks so small that each family has several."""
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 10_000)
+    return [(number * 7919 % 1009, text) for number, text in enumerate(families())]
+
+
+@pytest.mark.parametrize("light_up_to", [0, 1000], ids=["all heavy", "all light"])
+def test_no_link_is_lost_on_either_side_of_the_boundary(frame, monkeypatch, rows, light_up_to):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", light_up_to)
-    rows = [(number * 7919 % 1009, text) for number, text in enumerate(families())]
-    groups = near_duplicate_groups(frame(DOCS, rows), width, threshold, light_up_to)
-    assert_same_rows(groups, brute_force.jaccard_groups(rows, width, Fraction(str(threshold))))
+    groups = near_duplicate_groups(frame(DOCS, rows), light_up_to=light_up_to)
+    assert_same_rows(groups, brute_force.jaccard_groups(rows, 5, Fraction(4, 5)))
+
+
+def test_links_are_counted_exactly_across_the_boundary(frame, rows):
+    groups = near_duplicate_groups(frame(DOCS, rows), 3, 0.6, light_up_to=6, count_links=True)
+    given = rows, 3, Fraction(3, 5)
+    expected = zip(brute_force.jaccard_groups(*given), brute_force.link_counts(*given))
+    assert_same_rows(groups, [(*row, links) for row, links in expected])
 
 
 def test_the_boundary_lies_where_subsets_begin_to_cost_more_than_scans(frame):
