@@ -13,7 +13,7 @@ def empty_corpus(tmp_path_factory) -> str:
     return str(write_corpus(tmp_path_factory.mktemp("empty-corpus"), empty=True))
 
 
-@pytest.fixture(params=["awkward_corpus", "sample_tables", "empty_corpus"])
+@pytest.fixture(scope="module", params=["awkward_corpus", "sample_tables", "empty_corpus"])
 def corpus(request) -> str:
     """Each of the three corpora in turn."""
     return request.getfixturevalue(request.param)

@@ -3,14 +3,36 @@
 import re
 import zlib
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
+import pytest
+
 from daytally.llm import queries
-from tests.comparing import assert_same_rows, plan_of
+from daytally.plans.definitions import defining_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import read
 
 
+@pytest.fixture(scope="module")
+def under_way(request, spark, corpus):
+    """The selected tests' reports, several at once: on small tables, each keeps one core busy."""
+    tests = {test.originalname for test in request.session.items if test.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(getattr(queries, test.removeprefix("test_")), spark, corpus)
+        for test in sorted(tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def report(request, under_way):
+    """The report that the test is named after."""
+    return under_way[request.node.originalname].result()
+
+
 def _documents(corpus: str) -> list[tuple]:
     return read(corpus, "documents", "doc_id", "text")
 
@@ -25,18 +47,18 @@ def _assert_starts_with(report, columns: str, expected) -> list:
     return rows
 
 
-def test_benchmark_contamination(spark, corpus):
+def test_benchmark_contamination(report, corpus):
     _assert_starts_with(
-        queries.benchmark_contamination(spark, corpus),
+        report,
         "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
         "contaminated boolean",
         brute_force.contamination(_documents(corpus), read(corpus, "benchmark", "item_id", "text")),
     )
 
 
-def test_license_scan(spark, corpus):
+def test_license_scan(report, corpus):
     rows = _assert_starts_with(
-        queries.license_scan(spark, corpus),
+        report,
         "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
         "base_labels string",
         brute_force.base_licenses(_documents(corpus)),
@@ -46,9 +68,9 @@ def test_license_scan(spark, corpus):
         assert 0.75 <= row.score <= 1 if row.labels else row.score == 0
 
 
-def test_toxicity_scores(spark, corpus):
+def test_toxicity_scores(report, corpus):
     rows = _assert_starts_with(
-        queries.toxicity_scores(spark, corpus),
+        report,
         "doc_id bigint, held_out boolean",
         [(i, zlib.crc32(str(i).encode()) % 4 == 2) for i, _ in _documents(corpus)],
     )
@@ -60,10 +82,10 @@ def test_toxicity_scores(spark, corpus):
     assert sum(insulting) >= 0.5 * len(insulting)
 
 
-def test_url_verdicts(spark, corpus):
+def test_url_verdicts(report, corpus):
     ruled = list(brute_force.url_rules(read(corpus, "pages", "page_id", "url"), queries.URL_RULES))
     rows = _assert_starts_with(
-        queries.url_verdicts(spark, corpus),
+        report,
         "page_id bigint, host string, path string, rule string",
         [row[:4] for row in ruled],
     )
@@ -72,8 +94,7 @@ def test_url_verdicts(spark, corpus):
         assert row.verdict == (by_rule[row.page_id] or ("allow", "block")[row.block_score > 0.5])
 
 
-def test_personal_data(spark, corpus):
-    report = queries.personal_data(spark, corpus)
+def test_personal_data(report, corpus):
     _assert_starts_with(
         report,
         "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
@@ -83,18 +104,19 @@ def test_personal_data(spark, corpus):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(report))
 
 
-def test_archive_round_trip(spark, corpus):
+def test_archive_round_trip(report, corpus):
     _assert_starts_with(
-        queries.archive_round_trip(spark, corpus),
+        report,
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
         "refers_to bigint",
         brute_force.archive_records(read(corpus, "pages", "page_id", "html")),
     )
+    assert_matches_sql(report, defining_sql(queries.archive_round_trip), corpus)
 
 
-def test_quality_verdicts(spark, corpus):
+def test_quality_verdicts(report, corpus):
     rows = _assert_starts_with(
-        queries.quality_verdicts(spark, corpus),
+        report,
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean",
         brute_force.base_quality(_documents(corpus)),
@@ -104,29 +126,29 @@ def test_quality_verdicts(spark, corpus):
     assert all(row.kept for row in rows if good.get(row.doc_id) and not row.base_failed)
 
 
-def test_repeated_spans(spark, corpus):
+def test_repeated_spans(report, corpus):
     expected = []
     for doc_id, spans, kept in brute_force.without_repeats(_documents(corpus)):
         removed, digest = sum(end - start for start, end in spans), brute_force.sha256(kept)
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     _assert_starts_with(
-        queries.repeated_spans(spark, corpus),
+        report,
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
         expected,
     )
 
 
-def test_jaccard_groups(spark, corpus):
+def test_jaccard_groups(report, corpus):
     _assert_starts_with(
-        queries.jaccard_groups(spark, corpus),
+        report,
         "doc_id bigint, n_shingles bigint, component_id bigint",
         brute_force.jaccard_groups(_documents(corpus), 4, Fraction(85, 100)),
     )
 
 
-def test_sequence_packing(spark, corpus):
+def test_sequence_packing(report, corpus):
     rows = _assert_starts_with(
-        queries.sequence_packing(spark, corpus),
+        report,
         "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint",
         brute_force.pieces(_documents(corpus), queries.default_tokenizer()),
     )
