@@ -1,7 +1,7 @@
 """Turn documents into token ids, in pieces that fit a training sequence."""
 
-import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -9,12 +9,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from daytally.llm.arrays import binaries, bytes_of, lists, offsets_of, portions, stretches, unroll
-
-_PORTION_BYTES = 16 << 20
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
+
+from daytally.llm.arrays import (
+    binaries,
+    bytes_of,
+    in_portions,
+    lists,
+    offsets_of,
+    portions,
+    stretches,
+    unroll,
+)
+
+_PORTION_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 17
+_CHUNKS_PER_TEXT = 64
 _CHUNKS_PER_BATCH = 1 << 18
 # The bytes with which some white-space character beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -44,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                     ended = np.insert(ids, np.cumsum(counts), end_id)
                     yield _pieces(doc_ids[part], ended, counts + 1, capacity)
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     columns = "piece int, start bigint, length bigint, ids binary"
     return texts.mapInArrow(tokenize, f"doc_id {texts.dtypes[0][1]}, {columns}")
 
@@ -65,67 +78,89 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but has it encode each distinct word only once."""
+    """Gives the tokenizer's own ids, but has it encode each distinct word only once.
+
+    That relies on knowing where a plain byte-level tokenizer cuts. Others get their texts whole.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_leads = _word_leads(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._by_word = _is_plain_byte_level(tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
+        doubtful = _WIDE_SPACE_LEADS + bytes(token.content.encode()[0] for token in added)
+        # For each byte, whether it surely begins an ordinary word when it follows white space.
+        self._leads = bytes(code > ord(" ") and code not in doubtful for code in range(256))
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one stretch of ``texts`` after another: it, its ids, and their number per text."""
+        if not self._by_word:
+            for part in portions(texts, _BYTES_PER_CALL):
+                yield part, *self._encode_whole(texts[part])
+            return
         data, offsets = bytes_of(texts)
-        cuts = self._cuts(data, offsets)
-        chunks = binaries(data, cuts).dictionary_encode()
-        ids_of = self._encode_each(chunks.dictionary)
-        first_chunk = np.searchsorted(cuts, offsets)
+        cuts = np.concatenate([self._cuts(data, offsets, p) for p in portions(texts, 1 << 20)])
+        chunks = binaries(data, np.append(cuts, np.int32(len(data)))).dictionary_encode()
+        ids_of = in_portions(self._encode_chunks, chunks.dictionary, _BYTES_PER_CALL)
+        first_chunk = np.searchsorted(cuts, offsets.astype(np.int32))
         for part in stretches(np.diff(first_chunk), _CHUNKS_PER_BATCH):
             bounds = first_chunk[part.start : part.stop + 1]
             ids = ids_of.take(chunks.indices[bounds[0] : bounds[-1]])
             yield part, ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[bounds - bounds[0]])
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Text ends, and places where the tokenizer's own splitting is certain to cut.
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray, texts: slice) -> np.ndarray:
+        """Where some of the texts start, and where in them the tokenizer is certain to cut.
 
-        That is before the last white space ahead of a word, and also after it unless it is a blank.
+        It cuts before the last white space ahead of a word, also after that unless it is a blank,
+        and between a letter and a full stop or comma.
         """
-        leads = np.frombuffer(bytearray(data).translate(self._word_leads), bool)
-        leads[offsets[offsets < len(data)]] = False
-        word_follows = leads[1:]
-        line_space = (data[:-1] >= ord("\t")) & (data[:-1] <= ord("\r")) & word_follows
+        start = offsets[texts.start]
+        data = data[start : offsets[texts.stop]]
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = line_space | (data[:-1] == ord(" ")) & word_follows
-        cut[1:-1] |= line_space
-        cut[offsets] = True
-        return np.flatnonzero(cut)
-
-    def _encode_each(self, chunks: pa.Array) -> pa.Array:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for portion in portions(chunks, _BYTES_PER_CALL):
-            texts = [chunk.decode(errors="replace") for chunk in chunks[portion].to_pylist()]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encoded]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts.extend(map(len, encoded))
-        return lists(np.concatenate(ids), np.array(counts, np.int64))
-
-
-def _word_leads(tokenizer: Tokenizer) -> bytes:
-    """For each byte, whether it surely begins an ordinary word when it follows white space.
-
-    That is known only of plain byte-level tokenizers. Others get their texts whole.
-    """
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    plain = (
+        cut[offsets[texts] - start] = True
+        here, following = data[:-1], data[1:]
+        word_follows = np.frombuffer(following.tobytes().translate(self._leads), bool) & ~cut[1:-1]
+        line_space = (here >= ord("\t")) & (here <= ord("\r")) & word_follows
+        cut[:-2] |= line_space | (here == ord(" ")) & word_follows
+        stop_follows = (following == ord(".")) | (following == ord(","))
+        cut[1:-1] |= line_space | (here >= ord("a")) & (here <= ord("z")) & stop_follows
+        return (np.flatnonzero(cut[:-1]) + start).astype(np.int32)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids. A word behind a blank can follow any chunk in the same call."""
+        data, offsets = bytes_of(chunks)
+        first, second = (data.take(offsets[:-1] + step, mode="clip") for step in (0, 1))
+        is_word = np.frombuffer(self._leads, bool)[second] & (np.diff(offsets) > 1)
+        follows = (first == ord(" ")) & is_word & (np.arange(len(chunks)) % _CHUNKS_PER_TEXT > 0)
+        ids, _ = self._encode_whole(binaries(data, offsets[np.append(~follows, True)]))
+        return lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.string()).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encoded]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the standard byte-level pattern alone, with a token for every byte."""
+    splitter = tokenizer.pre_tokenizer
+    return (
         tokenizer.normalizer is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"[<>|\[\]/\w]+", token.content, re.ASCII)
+            and not (token.lstrip or token.rstrip or token.single_word)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    doubtful = _WIDE_SPACE_LEADS + bytes(token.content.encode()[0] for token in added)
-    return bytes(plain and code > ord(" ") and code not in doubtful for code in range(256))
