@@ -10,4 +10,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with its task, so executors need the third-party packages but not this one.
+# That does not extend to broadcast values, which therefore must not be of this package's classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -116,11 +116,12 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
     context = benchmark.sparkSession.sparkContext
 
     def search_for(items: list[Row]) -> Column:
-        block = context.broadcast(_encode(items))
+        block = context.broadcast(vars(_encode(items)))
 
         @F.arrow_udf(_FOUND)
         def search_shards(texts: pa.Array) -> pa.Array:
-            return in_portions(partial(_search_shard, block.value, window), texts, _SHARD_BYTES)
+            search = partial(_search_shard, _Block(**block.value), window)
+            return in_portions(search, texts, _SHARD_BYTES)
 
         return search_shards("text")
 

@@ -127,13 +127,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole text and on nothing else. Null and empty texts get that of the
     intercept alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.bits, model.slots, model.weights))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        bits = shared.value.bits
+        bits, slots, non_zero = shared.value
         weights = np.zeros(2 << bits, np.float32)
-        weights[shared.value.slots] = shared.value.weights
+        weights[slots] = non_zero
         return in_portions(partial(_scores, bits, weights), texts, _PORTION_BYTES)
 
     return docs.select("doc_id", toxicity("text").alias("score"))

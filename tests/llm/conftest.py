@@ -1,8 +1,23 @@
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from tests.llm.corpus import write_corpus
 
 
+@pytest.fixture(autouse=True)
+def broadcasts_need_no_library_on_the_executors(monkeypatch):
+    """Local workers can import the library, so they would not notice."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"daytally" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory) -> str:
     return str(write_corpus(tmp_path_factory.mktemp("awkward-corpus")))
