@@ -55,9 +55,9 @@ class Ftrl:
 
     bits: int = 20
     pair_value: float = 0.25
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 0.2
-    l1: float = 3.0
+    l1: float = 1.5
     l2: float = 0.0
     epochs: int = 4
 
