@@ -11,9 +11,11 @@ from daytally.scratch import lookup_table
 
 LINE_SCHEMA = "line_no bigint, line string"
 
+# What a line of text knows of its place until it is numbered.
+SPLIT = ["file", "split"]
+
 # About 50 MB of paths and offsets, which describe 30 TB of text.
 _SPLITS_TO_BROADCAST = 250_000
-_SPLIT = ["file", "split"]
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +30,7 @@ def read_text(spark: SparkSession, path: str, numbered: bool = False) -> DataFra
     """
     lines = _unnumbered(spark.read.text(path, lineSep="\n"))
     if not numbered:
-        return lines.drop(*_SPLIT)
+        return lines.drop(*SPLIT)
     lines = _with_fixed_splits(lines)
     return _numbered(lines, lookup_table(_shifts(lines), "splits", _SPLITS_TO_BROADCAST))
 
@@ -46,8 +48,8 @@ def stream_text(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 
 def numbered_batch(batch: DataFrame) -> DataFrame:
-    """One batch of arriving lines, with those from :func:`stream_text` numbered."""
-    if not set(_SPLIT) <= set(batch.columns):
+    """One batch of arriving lines or of their records, those from :func:`stream_text` numbered."""
+    if not set(SPLIT) <= set(batch.columns):
         return batch
     # A batch has a bounded number of files, and so of splits.
     return _numbered(batch, F.broadcast(_shifts(batch)))
@@ -84,13 +86,13 @@ def _shifts(lines: DataFrame) -> DataFrame:
     size, last = F.col("size"), F.col("last")
     splits = (
         lines.withColumn("serial", F.monotonically_increasing_id())
-        .groupBy(*_SPLIT)
+        .groupBy(*SPLIT)
         .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     )
     numbers_used = size + (F.col("split") == 0).cast("int")
     return splits.select(
-        *_SPLIT,
-        (F.sum(numbers_used).over(Window.orderBy(*_SPLIT)) - 1 - last).alias("overall"),
+        *SPLIT,
+        (F.sum(numbers_used).over(Window.orderBy(*SPLIT)) - 1 - last).alias("overall"),
         (F.sum(size).over(Window.partitionBy("file").orderBy("split")) - last).alias("in_file"),
     )
 
@@ -101,6 +103,7 @@ def _numbered(lines: DataFrame, shifts: DataFrame) -> DataFrame:
     ``origin`` has the file, and the line's number within it.
     """
     serial = F.col("serial")
-    placed = lines.withColumn("serial", F.monotonically_increasing_id()).join(shifts, _SPLIT)
-    origin = F.struct("file", (serial + F.col("in_file")).alias("line_no")).alias("origin")
-    return placed.select((serial + F.col("overall")).alias("line_no"), "line", origin)
+    placed = lines.withColumn("serial", F.monotonically_increasing_id()).join(shifts, SPLIT)
+    origin = F.struct("file", (serial + F.col("in_file")).alias("line_no"))
+    numbered = placed.withColumns({"line_no": serial + F.col("overall"), "origin": origin})
+    return numbered.drop("serial", *shifts.columns)

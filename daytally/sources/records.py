@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.delimited import Escapes, cut, encode_record, field_text, typed_value
 from daytally.sources.layouts import Field, Layout
+from daytally.sources.lines import SPLIT
 
 # Why a record is bad. The first reason that applies is the one reported.
 SHORT_LINE = "short_line"
@@ -22,11 +23,15 @@ MISSING_TEXT = "missing_text"
 
 
 def parse_lines(lines: DataFrame, layout: Layout, escapes: Escapes = Escapes.DECODE) -> DataFrame:
-    """Judge each row of ``(line_no, line)`` on its own. Works on batches and streams."""
+    """Judge each row of ``(line_no, line)`` on its own. Works on batches and streams.
+
+    Where a line stands in its file, as far as that is known yet, stays with its record.
+    """
     pieces = F.col("pieces")
     if "origin" not in lines.columns:
         lines = lines.withColumn("origin", _no_origin())
-    carried = ["line_no", "origin", "line"]
+    place = ["line_no", "origin", *(name for name in SPLIT if name in lines.columns)]
+    carried = [*place, "line"]
     texts = lines.select(*carried, cut(F.col("line"), escapes).alias("pieces")).select(
         *carried,
         F.size(pieces).alias("width"),
@@ -41,8 +46,7 @@ def parse_lines(lines: DataFrame, layout: Layout, escapes: Escapes = Escapes.DEC
     typed = texts.select(*carried, F.inline(F.array(F.struct("width", *values))))
     too_short = F.when(F.col("width") < layout.width, SHORT_LINE)
     return typed.select(
-        "line_no",
-        "origin",
+        *place,
         *(field.name for field in layout.fields),
         F.col("line").alias("value"),
         F.coalesce(too_short, _unreadable(layout)).alias("reason"),

@@ -28,12 +28,12 @@ def start_order_item_ingest(
     name = "order_item_ingest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = located(parse_lines(numbered_batch(batch), ORDER_ITEMS))
-        with cached(slimmed(parsed)) as records:
+        with cached(batch):
+            records = located(numbered_batch(batch))
             store_batch(warehouse.ingested_order_items, accepted(records), batch=batch_id)
             quarantine_batch(warehouse, name, batch_id, {ORDER_ITEMS.export: rejected(records)})
 
-    return [start(lines, warehouse, name, write, every)]
+    return [start(slimmed(parse_lines(lines, ORDER_ITEMS)), warehouse, name, write, every)]
 
 
 def start_job_status(

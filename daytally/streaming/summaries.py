@@ -16,7 +16,7 @@ from daytally.scratch import cached, saved
 from daytally.sinks.table import having
 from daytally.sinks.warehouse import DAY_KEY, Warehouse
 from daytally.sources.data_root import Exports
-from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS, Layout
+from daytally.sources.layouts import INVITATIONS, ORDER_ITEMS, PROFILES, USERS
 from daytally.sources.lines import numbered_batch
 from daytally.sources.records import accepted, parse_lines, rejected, slimmed
 from daytally.streaming.runner import quarantine_batch, side_by_side, start
@@ -34,28 +34,28 @@ def start_deal_summary(
     """
     name, figures = "deal_summary", deals.AMOUNTS + deals.ORDER_COUNTS
     totals = RunningTotals(warehouse, name, DAY_KEY, "created_on date", figures, take_over)
-    items, order = accepted(parse_lines(lines, ORDER_ITEMS)), ("created_on", "order_id")
-    orders = first_sightings(items, order, gross_order=F.lit(True), deal_order=is_paid())
+    arriving = slimmed(parse_lines(lines, ORDER_ITEMS))
+    orders = first_sightings(
+        accepted(arriving),
+        ("created_on", "order_id"),
+        gross_order=F.lit(True),
+        deal_order=is_paid(),
+    )
 
     def as_rows(sums: DataFrame) -> DataFrame:
         return sums.select(*day_keys("created_on"), *deals.deal_figures())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        is_order = F.col("order_id").isNotNull()
         with cached(batch):
-            arrived = batch.where(~is_order).select(lines.columns)
-            with cached(_records(arrived, ORDER_ITEMS)) as records:
-                amounts = deals.item_amounts(accepted(records)).unionByName(
-                    batch.where(is_order).select(orders.columns), allowMissingColumns=True
-                )
-                rejects = {ORDER_ITEMS.export: rejected(records)}
-                side_by_side(
-                    warehouse,
-                    lambda: quarantine_batch(warehouse, name, batch_id, rejects),
-                    lambda: totals.add(amounts, batch_id, as_rows),
-                )
-
-    both = orders.unionByName(lines, allowMissingColumns=True)
+            records = numbered_batch(batch.where("gross_order IS NULL"))
+            rejects = {ORDER_ITEMS.export: rejected(records)}
+            side_by_side(
+                warehouse,
+                lambda: quarantine_batch(warehouse, name, batch_id, rejects),
+                lambda: totals.add(deals.item_amounts(accepted(batch)), batch_id, as_rows),
+            )
+
+    both = orders.unionByName(arriving, allowMissingColumns=True)
     return [start(both, warehouse, name, write, every, "update")]
 
 
@@ -68,16 +68,16 @@ def start_reference_summary(
     totals = RunningTotals(warehouse, name, (*DAY_KEY, "type"), groups, figures, take_over)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_records(batch, INVITATIONS)) as records:
-            amounts = invitations.for_every_day(accepted(records))
-            rejects = {INVITATIONS.export: rejected(records)}
+        with cached(batch):
+            amounts = invitations.for_every_day(accepted(batch))
+            rejects = {INVITATIONS.export: rejected(numbered_batch(batch))}
             side_by_side(
                 warehouse,
                 lambda: quarantine_batch(warehouse, name, batch_id, rejects),
                 lambda: totals.add(amounts, batch_id, lambda sums: sums),
             )
 
-    return [start(lines, warehouse, name, write, every)]
+    return [start(slimmed(parse_lines(lines, INVITATIONS)), warehouse, name, write, every)]
 
 
 def start_user_summary(
@@ -110,19 +110,15 @@ def start_user_summary(
             having(stream=name, reason=users.UNKNOWN_CHANNEL) & (F.col("batch") < batch_id)
         )
         unreported = unknown.subtract(reported.select(unknown.columns))
-        rejects = {USERS.export: rejected(records), PROFILES.export: unreported}
+        rejects = {USERS.export: rejected(numbered_batch(records)), PROFILES.export: unreported}
         quarantine_batch(warehouse, name, batch_id, rejects)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_records(batch, USERS)) as records:
+        with cached(batch):
             side_by_side(
                 warehouse,
-                lambda: quarantine(records, batch_id),
-                lambda: totals.add(users.signups(accepted(records), channels), batch_id, as_rows),
+                lambda: quarantine(batch, batch_id),
+                lambda: totals.add(users.signups(accepted(batch), channels), batch_id, as_rows),
             )
 
-    return [start(lines, warehouse, name, write, every)]
-
-
-def _records(batch: DataFrame, layout: Layout) -> DataFrame:
-    return slimmed(parse_lines(numbered_batch(batch), layout))
+    return [start(slimmed(parse_lines(lines, USERS)), warehouse, name, write, every)]

@@ -82,6 +82,14 @@ def test_a_report_that_goes_empty_and_comes_back_is_noticed(frame):
     )
 
 
+def test_json_with_a_repeated_name_deep_inside_still_counts(frame, report):
+    result = '{"label":"a","n":1,"fee":{"x":1,"x":2}}'
+    results = frame("run_id bigint, rowid string, result string", [(1, "x", result)])
+    assert_same_rows(job_log.totals_by_label(results), [(1, "a", 1, 1, 0)])
+    orders = "fee bigint, extra_json string", [(5, '{"source":"s1","tags":["a",{"x":1,"x":2}]}')]
+    assert_same_rows(report("order_extra_tags", shop_orders=orders), [("s1", "a", 1, 5)])
+
+
 def test_two_stored_jobs_on_one_day_are_judged_apart(report):
     log = [run(1, 5, job_id="a"), run(2, 5, job_id="b", error="Lost"), run(3, 5)]
     health = report("job_run_health", job_runs=(RUNS, log)).select("job_id", "runs", "failed_runs")
