@@ -155,11 +155,15 @@ def _surroundings(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in batches:
         for portion in portions(batch["text"], _PORTION_BYTES):
             docs = batch[portion]
-            text, _ = unroll(docs["cores"].value_lengths().to_numpy())
-            phrase, known, block, rank = docs["cores"].flatten().flatten()
-            around = find_anchors(docs["text"], min_bytes).surroundings(text, phrase.to_numpy())
-            core = {"doc_id": docs["doc_id"].take(text), "known": known, "block": block}
-            yield pa.record_batch({**core, "rank": rank, **around}).filter(around["windows"] > 0)
+            anchors, cores = find_anchors(docs["text"], min_bytes), docs["cores"].flatten()
+            owners, _ = unroll(docs["cores"].value_lengths().to_numpy())
+            # In a long run of one letter every byte is an anchor, so one text may need many steps.
+            for start in range(0, len(cores), _BLOCK_ROWS):
+                text = owners[start : start + _BLOCK_ROWS]
+                phrase, known, block, rank = cores.slice(start, _BLOCK_ROWS).flatten()
+                around = anchors.surroundings(text, phrase.to_numpy())
+                core = dict(doc_id=docs["doc_id"].take(text), known=known, block=block, rank=rank)
+                yield pa.record_batch(core | around).filter(around["windows"] > 0)
 
 
 def _compare_windows(block: pa.Table, min_bytes: int) -> pa.Table:
