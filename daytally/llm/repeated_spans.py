@@ -8,8 +8,9 @@
 3. Suffixes that are still tied then have equal cores. Comparing the few bytes around those tells
    exactly which windows repeat.
 
-Sorting is by range, with the position as tie-breaker, so a passage that a third of the corpus
-shares is spread over as many tasks as it needs. Phrases and flanks are compared by 64-bit hashes.
+Of whole documents that are equal, only one has its suffixes sorted. Sorting is by range, with the
+position as tie-breaker, so a passage that a third of the corpus shares is spread over as many
+tasks as it needs. Phrases and flanks are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from daytally.llm.arrays import (
     unroll,
 )
 from daytally.llm.workspace import Workspace, broadcast_if_few, texts_by_id
+from daytally.operators.skew import salted_join
 
 MIN_BYTES = 200
 
@@ -58,8 +60,11 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
         raise ValueError(f"repeats must be at least {LEAST_MIN_BYTES} bytes long")
     texts = texts_by_id(docs)
     with Workspace(docs.sparkSession) as work:
-        tied = _tied_cores(texts.mapInArrow(partial(_suffixes, min_bytes), _SUFFIX), work)
-        covered = _covered(tied, texts, min_bytes, work)
+        copies = _whole_copies(texts, min_bytes, work)
+        surplus = broadcast_if_few(copies.where("doc_id != first").select("doc_id"))
+        distinct = texts.join(surplus, "doc_id", "anti")
+        tied = _tied_cores(distinct.mapInArrow(partial(_suffixes, min_bytes), _SUFFIX), work)
+        covered = _covered(tied, texts, min_bytes, work).unionByName(copies.drop("first"))
         spans = work.hand_over(_merged(covered), "repeated-spans")
     (n_spans,) = spans.agg(F.zeroifnull(F.sum(F.size("spans")))).first()
     no_spans = F.array().cast(spans.schema["spans"].dataType)
@@ -76,6 +81,20 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     )
 
 
+def _whole_copies(texts: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
+    """The ``start`` and ``end`` of each long text that has an equal, and the ``first`` of them."""
+    digests = texts.select(
+        "doc_id",
+        F.lit(0).alias("start"),
+        F.octet_length("text").alias("end"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+    )
+    digests = work.save(digests.where(F.col("end") >= min_bytes), "digests")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = salted_join(digests, groups.where("n > 1"), "digest")
+    return work.save(copies.drop("digest", "n"), "copies")
+
+
 def _suffixes(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["text"], _PORTION_BYTES):
@@ -148,7 +167,7 @@ def _covered(tied: DataFrame, texts: DataFrame, min_bytes: int, work: Workspace)
     unsettled = compared.where(F.col("fingerprint").isNotNull())
     in_several_blocks = unsettled.groupBy("fingerprint").count().where("count > 1")
     across = unsettled.join(in_several_blocks, "fingerprint", "semi")
-    return compared.where(F.col("fingerprint").isNull()).unionByName(across)
+    return compared.where(F.col("fingerprint").isNull()).unionByName(across).drop("fingerprint")
 
 
 def _surroundings(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,11 @@ def test_exactly_the_repeated_windows_go(frame, monkeypatch, size, block_rows):
     assert_same_rows(cut, brute_force.without_repeats(rows, size))
 
 
+def test_a_run_in_which_every_byte_is_an_anchor(frame):
+    cut = remove_repeated_spans(frame(DOCS, [(1, f"<{'x' * 120_000}>")]), 24)
+    assert_same_rows(cut, [(1, 120_002, [(1, 120_001)], b"<>", "<>")])
+
+
 def test_odd_ids_and_a_cut_through_a_character(frame):
     shared, own = "the same thirty bytes in both.", "only this id has this long text"
     rows = [(1, f"{shared}é"), (2, f"{shared}ö"), (3, own), (3, own), (3, None), (None, own)]
