@@ -3,16 +3,19 @@
 Prose shrinks to a share of its size that depends mostly on its length. Far below that band lies
 repetition, and above it noise such as encoded binary data. The whole text is judged, and so is
 each chunk of it, since a repetitive half and a noisy half add up to an ordinary ratio.
+
+The fixed bands admit prose of any kind. :func:`calibrate` raises their lower limits to suit one
+corpus, which also catches milder repetition, such as the separators of a menu.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.llm.arrays import (
@@ -29,10 +32,14 @@ from daytally.llm.words import WHITESPACE, Words, split_words
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _REPEAT_WINDOW = 3
 _PORTION_BYTES = 1 << 20
+_CLASSES_PER_DOUBLING = 4
+_MAX_CHARACTER_BYTES = 4
+_VOTES_PER_LENGTH = 1_000_000
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, ratio double, n_chunks bigint, "
-    "n_odd_chunks bigint, reason string, kept boolean"
+    "n_odd_chunks bigint, n_bytes bigint, size_class bigint, min_ratio double, "
+    "reason string, kept boolean"
 )
 
 
@@ -42,6 +49,7 @@ class QualityRules:
 
     ``bands`` gives, for rising lengths in bytes, the least and the greatest compressed share at
     the compression ``level``. Between two lengths, limits follow the logarithm of the length.
+    ``floors`` gives some size classes a least share of their own, which counts if it is higher.
     """
 
     min_words: int = 50
@@ -58,6 +66,7 @@ class QualityRules:
     )
     chunk_bytes: int = 1_024
     max_odd_chunk_share: float = 0.3
+    floors: tuple[tuple[int, float], ...] = ()
 
     def limits(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         known, low, high = np.array(self.bands).T
@@ -65,6 +74,45 @@ class QualityRules:
         return np.interp(at, known, low), np.interp(at, known, high)
 
 
+def calibrate(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fence: float = 3.0,
+    min_margin: float = 0.05,
+    min_lengths: int = 30,
+) -> QualityRules:
+    """``rules`` with ``floors`` learned from all of ``docs (doc_id, text)`` that its bands keep.
+
+    A size class holds texts of about one length and one number of bytes per character, so a rare
+    script is not measured against the common one. Its floor is Tukey's outer fence: ``fence``
+    interquartile ranges below the first quartile, and at least ``min_margin`` of that quartile.
+
+    Every length in bytes has one vote, which its texts share. A large group of copies covers few
+    lengths, and so cannot move a floor far. Classes with under ``min_lengths`` different lengths
+    get none; nor does an empty table. Null and empty texts play no part.
+    """
+    # A filter before the count would be pushed down, and measure every text a second time.
+    counts = (
+        judge_quality(docs, replace(rules, floors=()))
+        .groupBy("size_class", "n_bytes", F.round("ratio", 3).alias("ratio"))
+        .agg(F.count_if("kept").alias("texts"))
+        .where("texts > 0")
+    )
+    # Ratios are rounded, so a length has about a thousand rows at most.
+    same_length = Window.partitionBy("size_class", "n_bytes")
+    shares = counts.withColumn("share", F.col("texts") / F.sum("texts").over(same_length))
+    votes = F.ceil(F.col("share") * _VOTES_PER_LENGTH)
+    classes = shares.groupBy("size_class").agg(
+        F.percentile("ratio", [0.25, 0.75], votes).alias("quartiles"),
+        F.round(F.sum("share")).alias("lengths"),
+    )
+    first, third = F.col("quartiles")[0], F.col("quartiles")[1]
+    floor = (first - F.greatest(fence * (third - first), min_margin * first)).alias("floor")
+    # Texts of up to 2 GB fall into some 500 classes.
+    floors = classes.where(F.col("lengths") >= min_lengths).select("size_class", floor)
+    return replace(rules, floors=tuple(sorted(map(tuple, floors.dropna().collect()))))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row for each row of ``docs (doc_id, text)``, whatever its id, with these columns.
 
@@ -74,6 +122,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``base_failed``: too few words, or too many of them repeated;
     - ``ratio``, ``n_chunks`` and ``n_odd_chunks``: the compressed share, the number of full
       chunks, and how many of those are outside their band;
+    - ``n_bytes``, the text's ``size_class``, and ``min_ratio``, the least share allowed for it;
     - ``reason``, the first rule broken, and ``kept``, true if there is none.
 
     Null and empty texts count 0 of everything, have no ratio and are too short.
@@ -101,7 +150,12 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     n_repeat_words = _repeated_words(words)
     ratio = _compressed_shares(raw, offsets[:-1], lengths, rules.level)
     n_chunks, n_odd_chunks = _odd_chunks(raw, offsets, rules)
+    # Every byte of UTF-8 starts a character, unless it has the form 10xxxxxx.
+    word_chars = _count_bytes(words, words.data & 0xC0 != 0x80)
+    size_class = _size_classes(lengths, words, word_chars)
     low, high = rules.limits(lengths)
+    floors = dict(rules.floors)
+    low = np.maximum(low, [floors.get(number, 0) for number in size_class.tolist()])
     broken = {
         "too_short": words.counts < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * words.counts,
@@ -112,8 +166,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     reason = np.select(list(broken.values()), list(broken), "")
     return structs(
         n_words=words.counts,
-        # Every byte of UTF-8 starts a character, unless it has the form 10xxxxxx.
-        word_chars=_count_bytes(words, words.data & 0xC0 != 0x80),
+        word_chars=word_chars,
         n_symbols=_count_bytes(words, np.isin(words.data, _SYMBOLS, kind="sort")),
         n_dup_lines=np.array([_repeated_lines(raw[a:b]) for a, b in pairwise(offsets)], np.int64),
         n_repeat_words=n_repeat_words,
@@ -121,11 +174,22 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
         ratio=pa.array(ratio, mask=lengths == 0),
         n_chunks=n_chunks,
         n_odd_chunks=n_odd_chunks,
+        n_bytes=lengths.astype(np.int64),
+        size_class=size_class,
+        min_ratio=low,
         reason=pa.array(reason, pa.string(), mask=reason == ""),
         kept=reason == "",
     )
 
 
+def _size_classes(lengths: np.ndarray, words: Words, word_chars: np.ndarray) -> np.ndarray:
+    """One number for each text's step of length and its rounded bytes per character."""
+    word_bytes = np.diff(words.offsets[offsets_of(words.counts)])
+    width = np.rint(word_bytes / np.maximum(word_chars, 1)).clip(1, _MAX_CHARACTER_BYTES)
+    step = np.floor(_CLASSES_PER_DOUBLING * np.log2(np.maximum(lengths, 1)))
+    return (step * _MAX_CHARACTER_BYTES + width - 1).astype(np.int64)
+
+
 def _compressed_shares(raw: bytes, starts: np.ndarray, sizes: np.ndarray, level: int) -> np.ndarray:
     compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
     compressed = [len(compress(raw[a:b])) for a, b in zip(starts.tolist(), starts + sizes)]

@@ -17,7 +17,7 @@ from daytally.llm.licenses import find_licenses
 from daytally.llm.packing import pack
 from daytally.llm.pii import find_personal_data, train_span_classifiers
 from daytally.llm.pii_kinds import FINDERS
-from daytally.llm.quality import judge_quality
+from daytally.llm.quality import calibrate, judge_quality
 from daytally.llm.repeated_spans import remove_repeated_spans
 from daytally.llm.tokens import cut_pieces
 from daytally.llm.toxicity import score_toxicity, train_toxicity_model
@@ -103,10 +103,11 @@ def archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its repetition and compression figures, and whether it is kept."""
-    return judge_quality(ParquetFolder(spark, tables).table("documents")).select(
+    documents = ParquetFolder(spark, tables).table("documents")
+    return judge_quality(documents, calibrate(documents)).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "reason", "ratio", "n_chunks", "n_odd_chunks"),
+        *("base_failed", "kept", "reason", "ratio", "min_ratio", "n_chunks", "n_odd_chunks"),
     )
 
 

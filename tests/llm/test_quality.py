@@ -1,10 +1,14 @@
 import base64
 import random
 
-from daytally.llm.quality import judge_quality, remove_low_quality
+import pytest
+
+from daytally.llm.quality import QualityRules, calibrate, judge_quality, remove_low_quality
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import DOCS, jumble, prose
+from tests.llm.corpus import DOCS, edited, jumble, prose
+
+ORDINARY = [(n, prose(n, 280 + n % 160)) for n in range(400)]
 
 
 def test_bands_catch_what_counting_words_does_not(frame):
@@ -32,3 +36,37 @@ def test_counts_match_brute_force_on_jumbled_text(frame):
     rows = list(enumerate(jumble(1, ["é#", *"aA<  \n\r\x1c\u00a0"], 2000, 40)))
     counted = [row[:7] for row in judge_quality(frame(DOCS, rows)).collect()]
     assert_same_rows(counted, brute_force.base_quality(rows))
+
+
+@pytest.fixture(scope="module")
+def calibrated(frame) -> QualityRules:
+    return calibrate(frame(DOCS, [*ORDINARY, (None, None), (1, "")]))
+
+
+def test_calibrated_floors_catch_mild_repetition_and_keep_unseen_prose(frame, calibrated):
+    unseen = [(n, prose(n, 280 + n % 160)) for n in range(1000, 1200)]
+    # Made-up junk: ordinary words between the separators of a menu.
+    menus = [(-n, " ||| ".join(prose(n, 220).split())) for n in range(1, 20)]
+    docs = frame(DOCS, unseen + menus)
+    assert_same_rows(remove_low_quality(docs), unseen + menus)
+    assert_same_rows(remove_low_quality(docs, calibrated), unseen)
+
+
+def test_copies_that_outnumber_the_rest_hardly_move_a_floor(frame, calibrated):
+    original = edited(prose(7, 340), 0, 40)
+    copies = [(None, original)] * 1000 + [(None, edited(original, n, 1)) for n in range(1000)]
+    floors = calibrate(frame(DOCS, ORDINARY + copies)).floors
+    assert floors and dict(floors) == pytest.approx(dict(calibrated.floors), abs=0.01)
+
+
+def test_a_rare_script_or_length_is_held_only_to_the_fixed_bands(frame, calibrated):
+    cyrillic = {ord("a") + n: ord("а") + n for n in range(26)}
+    rows = [(1, prose(1, 200).translate(cyrillic)), (2, prose(2, 20_000))]
+    judged = judge_quality(frame(DOCS, rows), calibrated).collect()
+    lowest_floor = min(floor for _, floor in calibrated.floors)
+    assert all(row.kept and row.min_ratio < row.ratio < lowest_floor for row in judged)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, "")], ORDINARY[:20] * 50])
+def test_too_few_different_texts_leave_the_rules_as_they_are(frame, rows):
+    assert calibrate(frame(DOCS, rows)) == QualityRules()
