@@ -12,7 +12,7 @@ from daytally.llm.decontamination import remove_contaminated
 from daytally.llm.jaccard_join import remove_near_duplicates
 from daytally.llm.packing import pack
 from daytally.llm.pii import redact_personal_data, train_span_classifiers
-from daytally.llm.quality import remove_low_quality
+from daytally.llm.quality import calibrate, remove_low_quality
 from daytally.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer
 from daytally.llm.tokens import cut_pieces
 from daytally.llm.workspace import Workspace
@@ -20,8 +20,8 @@ from daytally.sources.tables import ParquetFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
-    return remove_low_quality(docs)
+    """Drop documents that are too short, incompressible, or repetitive for this corpus."""
+    return remove_low_quality(docs, calibrate(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
