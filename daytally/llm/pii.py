@@ -10,10 +10,11 @@ Both passes work row by row, so no text is shuffled and no Python runs on the ex
 
 import math
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.label_model import SpanClassifier, fit_classifier
@@ -31,7 +32,7 @@ def train_span_classifiers(docs: DataFrame) -> list[SpanClassifier]:
 
     Repeated rows count as often as they occur. A finder without candidates keeps its priors.
     """
-    candidates = docs.select(F.inline(_candidates(F.coalesce("text", F.lit("")))))
+    candidates = docs.select(F.inline(_candidates(docs.sparkSession)))
     # Votes and traits have two or three values each, so few rows result from any corpus.
     patterns = sorted(candidates.groupBy("finder", "evidence").count().collect())
     classifiers = []
@@ -54,7 +55,7 @@ def find_personal_data(
     classifier accepts it and no earlier span contains it. Spans are sorted by start, then in the
     order of ``FINDERS``. Null and empty texts have none.
     """
-    spans = _spans(F.coalesce("text", F.lit("")), classifiers, min_probability)
+    spans = _spans(_candidates(docs.sparkSession), classifiers, min_probability)
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -66,7 +67,7 @@ def redact_personal_data(
     Overlapping spans become one placeholder, that of the first. A null text stays null.
     """
     text = F.col("text")
-    spans = _spans(F.coalesce(text, F.lit("")), classifiers, min_probability)
+    spans = _spans(_candidates(docs.sparkSession), classifiers, min_probability)
     redacted = _let(spans, lambda s: F.when(F.size(s) > 0, _replaced(text, s)).otherwise(text))
     return docs.withColumn("text", redacted)
 
@@ -117,8 +118,13 @@ def _matches(text: Column, number: int, finder: Finder) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), if_any)
 
 
-def _candidates(text: Column) -> Column:
-    """All finders' matches as ``(start, finder, end, evidence)``: the votes, then the traits."""
+@lru_cache(maxsize=1)
+def _candidates(session: SparkSession) -> Column:
+    """All matches in ``text`` as ``(start, finder, end, evidence)``: the votes, then the traits.
+
+    The expression takes thousands of calls to the JVM to build, so a ``session`` builds it once.
+    """
+    text = F.coalesce("text", F.lit(""))
     clues = list(dict.fromkeys(finder.clue for finder in FINDERS))
 
     def proposals(present: Column) -> Column:
@@ -171,7 +177,9 @@ def _traits(match: Column) -> dict[str, Column]:
     }
 
 
-def _spans(text: Column, classifiers: Sequence[SpanClassifier], min_probability: float) -> Column:
+def _spans(
+    candidates: Column, classifiers: Sequence[SpanClassifier], min_probability: float
+) -> Column:
     weights = F.lit([list(classifier.weights) for classifier in classifiers])
     kinds, from_base = F.lit([f.kind for f in FINDERS]), F.lit([f.base for f in FINDERS])
 
@@ -199,7 +207,7 @@ def _spans(text: Column, classifiers: Sequence[SpanClassifier], min_probability:
             is_base(candidate).alias("base"),
         )
 
-    in_order = F.sort_array(F.filter(_candidates(text), accepted))
+    in_order = F.sort_array(F.filter(candidates, accepted))
     return F.transform(_let(in_order, not_contained), span)
 
 
