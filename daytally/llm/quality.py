@@ -5,7 +5,8 @@ repetition, and above it noise such as encoded binary data. The whole text is ju
 each chunk of it, since a repetitive half and a noisy half add up to an ordinary ratio.
 
 The fixed bands admit prose of any kind. :func:`calibrate` raises their lower limits to suit one
-corpus, which also catches milder repetition, such as the separators of a menu.
+corpus, which also catches milder repetition, such as the separators of a menu. It learns limits for
+passages of fixed sizes too, so that a text of a rare length or script is compared with the rest.
 """
 
 from dataclasses import dataclass, replace
@@ -22,6 +23,7 @@ from daytally.llm.arrays import (
     bytes_of,
     hash_rows,
     in_portions,
+    lists,
     offsets_of,
     repeats,
     structs,
@@ -35,11 +37,14 @@ _PORTION_BYTES = 1 << 20
 _CLASSES_PER_DOUBLING = 4
 _MAX_CHARACTER_BYTES = 4
 _VOTES_PER_LENGTH = 1_000_000
+_PASSAGE_CHARS = (256, 512, 1_024, 2_048, 4_096)
+_ALPHABET_WIDTHS = (1, 2)
+_RATIOS = "array<struct<passage boolean, size_class bigint, n_bytes bigint, ratio double>>"
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, ratio double, n_chunks bigint, "
     "n_odd_chunks bigint, n_bytes bigint, size_class bigint, min_ratio double, "
-    "reason string, kept boolean"
+    "passage_ratio double, min_passage_ratio double, reason string, kept boolean"
 )
 
 
@@ -50,6 +55,8 @@ class QualityRules:
     ``bands`` gives, for rising lengths in bytes, the least and the greatest compressed share at
     the compression ``level``. Between two lengths, limits follow the logarithm of the length.
     ``floors`` gives some size classes a least share of their own, which counts if it is higher.
+    ``passage_floors`` gives, by the size class of a passage, the least mean share of a text's
+    passages. A text is cut into the longest passages that fit in it and have a floor.
     """
 
     min_words: int = 50
@@ -67,6 +74,7 @@ class QualityRules:
     chunk_bytes: int = 1_024
     max_odd_chunk_share: float = 0.3
     floors: tuple[tuple[int, float], ...] = ()
+    passage_floors: tuple[tuple[int, float], ...] = ()
 
     def limits(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         known, low, high = np.array(self.bands).T
@@ -81,36 +89,50 @@ def calibrate(
     min_margin: float = 0.05,
     min_lengths: int = 30,
 ) -> QualityRules:
-    """``rules`` with ``floors`` learned from all of ``docs (doc_id, text)`` that its bands keep.
+    """``rules`` with its floors learned from all of ``docs (doc_id, text)`` that its bands keep.
 
     A size class holds texts of about one length and one number of bytes per character, so a rare
     script is not measured against the common one. Its floor is Tukey's outer fence: ``fence``
     interquartile ranges below the first quartile, and at least ``min_margin`` of that quartile.
 
     Every length in bytes has one vote, which its texts share. A large group of copies covers few
-    lengths, and so cannot move a floor far. Classes with under ``min_lengths`` different lengths
-    get none; nor does an empty table. Null and empty texts play no part.
+    lengths, and so cannot move a floor far. A floor takes ``min_lengths`` different lengths.
+
+    Classes with fewer are covered by ``passage_floors``, which hold for all texts. Every text
+    votes on each size of passage that fits in it, from 256 to 4,096 characters. Passages are
+    spelled with one byte per character, so a script without a floor can take that of an alphabet.
+    A table with under ``min_lengths`` lengths in all teaches nothing. Null and empty texts play no
+    part.
     """
-    # A filter before the count would be pushed down, and measure every text a second time.
+    fixed = replace(rules, floors=(), passage_floors=())
+
+    @F.arrow_udf(_RATIOS)
+    def measure_ratios(texts: pa.Array) -> pa.Array:
+        return in_portions(partial(_all_ratios, fixed), texts, _PORTION_BYTES)
+
     counts = (
-        judge_quality(docs, replace(rules, floors=()))
-        .groupBy("size_class", "n_bytes", F.round("ratio", 3).alias("ratio"))
-        .agg(F.count_if("kept").alias("texts"))
-        .where("texts > 0")
+        docs.select(F.inline(measure_ratios("text")))
+        .groupBy("passage", "size_class", "n_bytes", F.round("ratio", 3).alias("ratio"))
+        .agg(F.count("*").alias("texts"))
     )
     # Ratios are rounded, so a length has about a thousand rows at most.
-    same_length = Window.partitionBy("size_class", "n_bytes")
+    same_length = Window.partitionBy("passage", "size_class", "n_bytes")
     shares = counts.withColumn("share", F.col("texts") / F.sum("texts").over(same_length))
     votes = F.ceil(F.col("share") * _VOTES_PER_LENGTH)
-    classes = shares.groupBy("size_class").agg(
+    classes = shares.groupBy("passage", "size_class").agg(
         F.percentile("ratio", [0.25, 0.75], votes).alias("quartiles"),
         F.round(F.sum("share")).alias("lengths"),
     )
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     floor = (first - F.greatest(fence * (third - first), min_margin * first)).alias("floor")
     # Texts of up to 2 GB fall into some 500 classes.
-    floors = classes.where(F.col("lengths") >= min_lengths).select("size_class", floor)
-    return replace(rules, floors=tuple(sorted(map(tuple, floors.dropna().collect()))))
+    floors = classes.where(F.col("lengths") >= min_lengths).select("passage", "size_class", floor)
+    rows = sorted(floors.dropna().collect())
+    return replace(
+        rules,
+        floors=tuple((row.size_class, row.floor) for row in rows if not row.passage),
+        passage_floors=tuple((row.size_class, row.floor) for row in rows if row.passage),
+    )
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -123,6 +145,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``ratio``, ``n_chunks`` and ``n_odd_chunks``: the compressed share, the number of full
       chunks, and how many of those are outside their band;
     - ``n_bytes``, the text's ``size_class``, and ``min_ratio``, the least share allowed for it;
+    - ``passage_ratio`` and ``min_passage_ratio``: the mean share of its passages and the least
+      allowed, both null if no passage that fits has a floor;
     - ``reason``, the first rule broken, and ``kept``, true if there is none.
 
     Null and empty texts count 0 of everything, have no ratio and are too short.
@@ -152,7 +176,9 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     n_chunks, n_odd_chunks = _odd_chunks(raw, offsets, rules)
     # Every byte of UTF-8 starts a character, unless it has the form 10xxxxxx.
     word_chars = _count_bytes(words, words.data & 0xC0 != 0x80)
-    size_class = _size_classes(lengths, words, word_chars)
+    widths = _character_widths(words, word_chars)
+    size_class = _size_classes(lengths, widths)
+    passage_ratio, passage_low = _judge_passages(data, offsets, widths, rules)
     low, high = rules.limits(lengths)
     floors = dict(rules.floors)
     low = np.maximum(low, [floors.get(number, 0) for number in size_class.tolist()])
@@ -162,6 +188,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
         "repetitive": ratio < low,
         "incompressible": ratio > high,
         "odd_chunks": n_odd_chunks > rules.max_odd_chunk_share * n_chunks,
+        "repetitive_passages": passage_ratio < passage_low,
     }
     reason = np.select(list(broken.values()), list(broken), "")
     return structs(
@@ -177,17 +204,85 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
         n_bytes=lengths.astype(np.int64),
         size_class=size_class,
         min_ratio=low,
+        passage_ratio=pa.array(passage_ratio, mask=np.isnan(passage_low)),
+        min_passage_ratio=pa.array(passage_low, mask=np.isnan(passage_low)),
         reason=pa.array(reason, pa.string(), mask=reason == ""),
         kept=reason == "",
     )
 
 
-def _size_classes(lengths: np.ndarray, words: Words, word_chars: np.ndarray) -> np.ndarray:
-    """One number for each text's step of length and its rounded bytes per character."""
+def _all_ratios(rules: QualityRules, texts: pa.Array) -> pa.Array:
+    """For each text that is kept: its own ratio, and that of its passages of each size."""
+    judged = _judge(rules, texts)
+    kept, size_class, n_bytes, ratio = (
+        judged.field(name).to_numpy(zero_copy_only=False)
+        for name in ("kept", "size_class", "n_bytes", "ratio")
+    )
+    raw, offsets = _one_byte_per_character(*bytes_of(texts))
+    widths = size_class % _MAX_CHARACTER_BYTES + 1
+    classes, ratios = [size_class], [np.where(kept, ratio, np.nan)]
+    for size in _PASSAGE_CHARS:
+        sizes = np.where(kept & (np.diff(offsets) >= size), size, 0)
+        classes.append(_size_classes(sizes, widths))
+        ratios.append(_passage_ratios(raw, offsets, sizes, rules.level))
+    classes, ratios = np.column_stack(classes), np.column_stack(ratios)
+    measured = ~np.isnan(ratios)
+    text, nth = np.nonzero(measured)
+    entries = structs(
+        passage=nth > 0, size_class=classes[measured], n_bytes=n_bytes[text], ratio=ratios[measured]
+    )
+    return lists(entries, measured.sum(axis=1))
+
+
+def _judge_passages(
+    data: np.ndarray, offsets: np.ndarray, widths: np.ndarray, rules: QualityRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the mean share of its passages and their floor; NaN if there is no floor."""
+    sizes, low = np.zeros(len(widths), np.int64), np.full(len(widths), np.nan)
+    if not rules.passage_floors:
+        return low, low
+    raw, offsets = _one_byte_per_character(data, offsets)
+    floors = dict(rules.passage_floors)
+
+    def floors_of(size: int, widths: np.ndarray) -> np.ndarray:
+        return np.array([floors.get(n, np.nan) for n in _size_classes(size, widths).tolist()])
+
+    for size in _PASSAGE_CHARS:
+        # Only alphabets lend a floor: ideographs say more per character, so theirs is too high.
+        lent = np.fmin.reduce(floors_of(size, np.array(_ALPHABET_WIDTHS)))
+        floor = np.nan_to_num(floors_of(size, widths), nan=lent)
+        fits = (np.diff(offsets) >= size) & ~np.isnan(floor)
+        sizes[fits], low[fits] = size, floor[fits]
+    return _passage_ratios(raw, offsets, sizes, rules.level), low
+
+
+def _one_byte_per_character(data: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The last byte of every character, which tells the letters of an alphabet apart."""
+    last = np.roll(data & 0xC0 != 0x80, -1)
+    last[offsets[offsets > 0] - 1] = True
+    return data[last].tobytes(), offsets_of(last)[offsets]
+
+
+def _passage_ratios(raw: bytes, offsets: np.ndarray, sizes: np.ndarray, level: int) -> np.ndarray:
+    """The mean share of the passages that cover each text; NaN where their size is 0."""
+    counts = np.where(sizes > 0, -(-np.diff(offsets) // np.maximum(sizes, 1)), 0)
+    text, nth = unroll(counts)
+    # The last passage ends with the text, and so may overlap the one before.
+    starts = np.minimum(offsets[text] + nth * sizes[text], offsets[text + 1] - sizes[text])
+    totals = np.bincount(text, _compressed_shares(raw, starts, sizes[text], level), len(counts))
+    return totals / np.where(counts > 0, counts, np.nan)
+
+
+def _character_widths(words: Words, word_chars: np.ndarray) -> np.ndarray:
+    """Each text's rounded bytes per character."""
     word_bytes = np.diff(words.offsets[offsets_of(words.counts)])
-    width = np.rint(word_bytes / np.maximum(word_chars, 1)).clip(1, _MAX_CHARACTER_BYTES)
+    return np.rint(word_bytes / np.maximum(word_chars, 1)).clip(1, _MAX_CHARACTER_BYTES)
+
+
+def _size_classes(lengths: np.ndarray | int, widths: np.ndarray) -> np.ndarray:
+    """One number for each step of length and number of bytes per character."""
     step = np.floor(_CLASSES_PER_DOUBLING * np.log2(np.maximum(lengths, 1)))
-    return (step * _MAX_CHARACTER_BYTES + width - 1).astype(np.int64)
+    return (step * _MAX_CHARACTER_BYTES + widths - 1).astype(np.int64)
 
 
 def _compressed_shares(raw: bytes, starts: np.ndarray, sizes: np.ndarray, level: int) -> np.ndarray:

@@ -59,7 +59,7 @@ def test_copies_that_outnumber_the_rest_hardly_move_a_floor(frame, calibrated):
     assert floors and dict(floors) == pytest.approx(dict(calibrated.floors), abs=0.01)
 
 
-def test_a_rare_script_or_length_is_held_only_to_the_fixed_bands(frame, calibrated):
+def test_a_rare_script_or_length_is_not_held_to_the_floors_of_other_classes(frame, calibrated):
     cyrillic = {ord("a") + n: ord("а") + n for n in range(26)}
     rows = [(1, prose(1, 200).translate(cyrillic)), (2, prose(2, 20_000))]
     judged = judge_quality(frame(DOCS, rows), calibrated).collect()
@@ -67,6 +67,38 @@ def test_a_rare_script_or_length_is_held_only_to_the_fixed_bands(frame, calibrat
     assert all(row.kept and row.min_ratio < row.ratio < lowest_floor for row in judged)
 
 
+def _menu(seed: int, words: int) -> str:
+    """Junk made up for the tests: a menu whose separators do not count as repeated words."""
+    return "|||| ".join(prose(seed, words).split())
+
+
+@pytest.mark.parametrize("n_texts", [60, 600])
+def test_a_lone_long_menu_goes_and_lone_long_prose_stays(frame, n_texts):
+    good = [(n, prose(n, 200 + 37 * n % 600)) for n in range(n_texts)] + [(-1, prose(-1, 30_000))]
+    junk = [(-2, _menu(2, 3000)), (-3, f"{prose(3, 700)} {_menu(4, 5000)}")]
+    docs = frame(DOCS, good + junk)
+    assert remove_low_quality(docs).count() == len(good + junk)
+    rejected = judge_quality(docs, calibrate(docs)).where("not kept").select("doc_id", "reason")
+    assert_same_rows(rejected, [(-2, "repetitive_passages"), (-3, "repetitive_passages")])
+
+
+@pytest.mark.parametrize("first_letter", ["а", "ა"])
+def test_a_lone_menu_in_a_rare_script_goes_and_its_prose_stays(frame, first_letter):
+    script = {ord("a") + n: ord(first_letter) + n for n in range(26)}
+    rare = [(-1, prose(1, 400).translate(script)), (-2, _menu(2, 300).translate(script))]
+    docs = frame(DOCS, ORDINARY + rare)
+    assert remove_low_quality(docs).count() == len(ORDINARY + rare)
+    rejected = judge_quality(docs, calibrate(docs)).where("not kept").select("doc_id")
+    assert_same_rows(rejected, [(-2,)])
+
+
+def test_an_alphabet_is_not_held_to_the_floors_of_ideographs(frame):
+    ideographs = [chr(0x4E00 + n) for n in range(300)] + [" "] * 100
+    rules = calibrate(frame(DOCS, enumerate(jumble(1, ideographs, 100, 2000))))
+    assert rules.passage_floors
+    assert remove_low_quality(frame(DOCS, ORDINARY[:5]), rules).count() == 5
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "")], ORDINARY[:20] * 50])
 def test_too_few_different_texts_leave_the_rules_as_they_are(frame, rows):
     assert calibrate(frame(DOCS, rows)) == QualityRules()
