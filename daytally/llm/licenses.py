@@ -26,22 +26,24 @@ _DOCUMENT = ["doc_id", "version", "n_words"]
 _FIRST_LETTER = 0x4E00
 # Words that a hit carries beyond its own, to bridge edits that lie too close together for a hit.
 _LOOKAHEAD = 6
+_ROUNDING = 1e-9
 
 
 def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3, max_drift: int = 4
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3
 ) -> DataFrame:
     """For each of ``docs (doc_id, text)``: ``n_words``, ``spans``, ``labels`` and ``score``.
 
     A span has its ``first_word`` and ``end_word`` (from 0, end exclusive), the index of its
     ``template``, its ``label`` and its ``similarity``. ``labels`` are distinct and sorted, and
-    ``score`` is the best similarity, or 0. Inexact wordings may gain or lose up to ``max_drift``
-    words in one place, and give way to a closer match of the same words; equally close ones stay.
+    ``score`` is the best similarity, or 0. Inexact wordings may gain or lose as many words as
+    their template's ``min_similarity`` allows, also in one place. They give way to a closer match
+    of the same words; equally close ones stay.
 
     Null and empty texts have no words and no spans. Rows equal in id and text count once; rows
     that share only an id, null or not, stay apart.
     """
-    known = _template_table(docs.sparkSession, templates, k, max_drift)
+    known = _template_table(docs.sparkSession, templates, k)
     votes = (
         _hits(docs, known, k)
         .repartition(*_DOCUMENT)
@@ -49,7 +51,7 @@ def find_licenses(
         .agg(F.collect_set("hit").alias("hits"))
     )
     spans = _verified(_merge_diagonals(votes), known, k)
-    found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
     return found.withColumn("spans", _without_outdone(F.col("spans"))).select(
         "doc_id",
         "n_words",
@@ -59,9 +61,7 @@ def find_licenses(
     )
 
 
-def _template_table(
-    spark: SparkSession, templates: Sequence[Template], k: int, max_drift: int
-) -> DataFrame:
+def _template_table(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     if not templates:
         raise ValueError("there is no template to look for")
     rows = [{"template": number, **t._asdict()} for number, t in enumerate(templates)]
@@ -72,8 +72,9 @@ def _template_table(
         raise ValueError(
             f"templates need {k} to {MAX_TEMPLATE_WORDS} words each, {MAX_TOTAL_WORDS} in all"
         )
-    edits_allowed = F.floor(F.size("words") * (1 - F.col("min_similarity")))
-    return table.withColumn("drift", F.least(edits_allowed, F.lit(max_drift)))
+    # Edits count against the longer wording, so more words may be inserted than deleted.
+    longest = F.floor(F.try_divide(F.size("words"), "min_similarity") + _ROUNDING)
+    return table.withColumn("drift", longest - F.size("words"))
 
 
 def _grams(rows: DataFrame, k: int) -> DataFrame:
@@ -109,12 +110,19 @@ def _hits(docs: DataFrame, known: DataFrame, k: int) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
+    """Bands of diagonals, merged at the template's ``drift`` and at each power of two below it.
+
+    The narrower bands keep a wording apart from stray hits nearby, which would spoil a wide one.
+    """
+    powers = F.lit([1 << power for power in range(MAX_TEMPLATE_WORDS.bit_length())])
+    drifts = F.array_append(F.filter(powers, lambda n: n < F.col("drift")), F.col("drift"))
+    in_order = Window.partitionBy(*_DOCUMENT, "template", "drift").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     return (
-        votes.withColumn("apart", apart)
+        votes.withColumn("drift", F.explode(drifts))
+        .withColumn("apart", apart)
         .withColumn("band", F.count_if("apart").over(in_order))
-        .groupBy(*_DOCUMENT, "template", "band")
+        .groupBy(*_DOCUMENT, "template", "drift", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
     )
 

@@ -34,6 +34,27 @@ def test_similarity_counts_edited_words_across_merged_diagonals(frame):
     )
 
 
+def test_one_gap_may_be_as_long_as_the_similarity_allows(frame):
+    words = NOTICE["mit"].split()
+    shorter = [(-n, " ".join(words[:12] + words[12 + n :])) for n in range(1, 10)]
+    longer = [(n, " ".join(words[:15] + ["extra"] * n + words[15:])) for n in range(1, 12)]
+    found = find_licenses(frame(DOCS, shorter + longer)).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(
+        found.select("doc_id", "label", "first_word", "end_word"),
+        [(n, "mit", 0, len(words) + n) for n in range(-7, 10) if n],
+    )
+
+
+def test_stray_hits_near_a_notice_do_not_spoil_it(frame):
+    shortened = NOTICE["apache-2"].replace("this file ", "")
+    texts = [f"{NOTICE['mit']} and so to deal in the Software", f"{shortened} {shortened}"]
+    found = find_licenses(frame(DOCS, enumerate(texts)), NOTICES)
+    assert_same_rows(
+        found.selectExpr("doc_id", "inline(spans)").select("doc_id", "first_word", "end_word"),
+        [(0, 0, 29), (1, 0, 29), (1, 29, 58)],
+    )
+
+
 def test_repeated_rows_count_once_and_shared_ids_stay_apart(frame):
     docs = frame(DOCS, [(1, "cc by nc"), (1, "cc by nc"), (1, None), (None, "cc by nc " * 5000)])
     found = find_licenses(docs).selectExpr("doc_id", "n_words", "size(spans)", "score")
