@@ -163,7 +163,7 @@ FINDERS = (
     ),
     Finder(
         "secret",
-        r"(?<![\w-])(?=A[KS]IA|[A-Za-z_-]*+[0-9])[\w-]{20,200}+(?![\w-])",
+        r"(?<![\w-])(?=A[KS]IA|[A-Za-z_-]*+[0-9])[\w-]{20,}+",
         "[0-9]|A[KS]IA",
         _any_of("apikey bearer key passwd password secret token"),
         valid=lambda value: F.when(value.rlike(r"^(?:A[KS]IA[A-Z0-9]{16}|gh._\w{36})$"), True),

@@ -34,6 +34,17 @@ def test_spans_beyond_the_base_are_masked_and_lookalikes_are_left(frame):
     assert [row.text for row in redacted.collect()] == [*REDACTED.values(), *HARMLESS] * 2
 
 
+def test_secrets_of_any_length_are_masked_and_long_lookalikes_are_left(frame):
+    # Tokens made up for the test.
+    runs = [("9f3a1c7be02d48e6" * 20_000)[:length] for length in (200, 201, 5_000, 300_000)]
+    secrets = [f"{cue} {run} end" for run in runs for cue in ("token =", "bearer")]
+    harmless = [f"checksum {run}" for run in runs]
+    docs = frame(DOCS, enumerate(secrets + harmless))
+    redacted = redact_personal_data(docs, train_span_classifiers(docs))
+    masked = ["token = <SECRET> end", "bearer <SECRET> end"] * len(runs)
+    assert [row.text for row in redacted.collect()] == masked + harmless
+
+
 def test_base_spans_are_those_of_the_plain_patterns(frame):
     parts = ["@b.c", "+1", "255", "256", "1.2", *"a_@.- (0é\U0001f600"]
     rows = list(enumerate(jumble(1, [*parts, "4111 1111", "000000", ".3.4"], 3000, 16)))
