@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return documents with the columns they were given. Null and empty texts go
 in the first stage; what each operator does with odd rows on its own is in its docstring.
+
+Stages that send texts to Python lower the session's limit on Arrow batches, and leave it so because
+their results are lazy. :func:`run` puts it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +18,25 @@ from daytally.llm.pii import redact_personal_data, train_span_classifiers
 from daytally.llm.quality import calibrate, remove_low_quality
 from daytally.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer
 from daytally.llm.tokens import cut_pieces
-from daytally.llm.workspace import Workspace
+from daytally.llm.workspace import Workspace, batch_limit_restored, limit_arrow_batches
 from daytally.sources.tables import ParquetFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, incompressible, or repetitive for this corpus."""
+    limit_arrow_batches(spark)
     return remove_low_quality(docs, calibrate(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies (five-word shingles, similarity 0.8), keep the least id."""
+    limit_arrow_batches(spark)
     return remove_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote an item of the folder's ``benchmark`` table."""
+    limit_arrow_batches(spark)
     return remove_contaminated(docs, ParquetFolder(spark, sf_dir).table("benchmark"))
 
 
@@ -44,6 +50,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
+    limit_arrow_batches(spark)
     pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -64,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = ParquetFolder(spark, sf_dir).table("documents")
     *earlier, (last_name, last_stage) = STAGES
-    with Workspace(spark) as work:
+    with batch_limit_restored(spark), Workspace(spark) as work:
         for number, (name, stage) in enumerate(earlier):
             given, docs = docs, work.save(stage(spark, docs, sf_dir), name)
             if number:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,14 +22,13 @@ from daytally.llm.arrays import (
     lists,
     offsets_of,
     portions,
-    stretches,
     unroll,
 )
 
-_PORTION_BYTES = 32 << 20
+_PORTION_BYTES = 1 << 20
+_KNOWN_BYTES = 8 << 20
 _BYTES_PER_CALL = 1 << 17
 _CHUNKS_PER_TEXT = 64
-_CHUNKS_PER_BATCH = 1 << 18
 # The bytes with which some white-space character beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -51,11 +51,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value)
         for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES):
-                doc_ids, texts = batch[portion].columns
-                for part, ids, counts in encoder.encode(texts):
-                    ended = np.insert(ids, np.cumsum(counts), end_id)
-                    yield _pieces(doc_ids[part], ended, counts + 1, capacity)
+            for part, ids, counts in encoder.encode(batch["text"]):
+                ended = np.insert(ids, np.cumsum(counts), end_id)
+                yield _pieces(batch["doc_id"][part], ended, counts + 1, capacity)
+        # The worker outlives the task, and would go on holding what Arrow has pooled.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     columns = "piece int, start bigint, length bigint, ids binary"
@@ -78,9 +79,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but has it encode each distinct word only once.
+    """Gives the tokenizer's own ids, but has it encode only words that are not yet known.
 
     That relies on knowing where a plain byte-level tokenizer cuts. Others get their texts whole.
+    Working memory is one portion of text and a bounded table of words, whatever the batch size.
     """
 
     def __init__(self, definition: str) -> None:
@@ -96,6 +98,7 @@ class _Encoder:
         self._leads = bytes(code > ord(" ") and code not in doubtful for code in range(256))
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one stretch of ``texts`` after another: it, its ids, and their number per text."""
@@ -103,33 +106,51 @@ class _Encoder:
             for part in portions(texts, _BYTES_PER_CALL):
                 yield part, *self._encode_whole(texts[part])
             return
+        for part in portions(texts, _PORTION_BYTES):
+            yield part, *self._encode_by_word(texts[part])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
-        cuts = np.concatenate([self._cuts(data, offsets, p) for p in portions(texts, 1 << 20)])
-        chunks = binaries(data, np.append(cuts, np.int32(len(data)))).dictionary_encode()
-        ids_of = in_portions(self._encode_chunks, chunks.dictionary, _BYTES_PER_CALL)
-        first_chunk = np.searchsorted(cuts, offsets.astype(np.int32))
-        for part in stretches(np.diff(first_chunk), _CHUNKS_PER_BATCH):
-            bounds = first_chunk[part.start : part.stop + 1]
-            ids = ids_of.take(chunks.indices[bounds[0] : bounds[-1]])
-            yield part, ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[bounds - bounds[0]])
-
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray, texts: slice) -> np.ndarray:
-        """Where some of the texts start, and where in them the tokenizer is certain to cut.
+        cuts = self._cuts(data, offsets)
+        chunks = binaries(data, np.append(cuts, len(data))).dictionary_encode()
+        ids = self._look_up(chunks.dictionary).take(chunks.indices)
+        first_chunk = np.searchsorted(cuts, offsets)
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[first_chunk])
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct ``chunks``. New ones are encoded, and join the known ones."""
+        if self._known.nbytes + self._known_ids.nbytes > _KNOWN_BYTES:
+            self._forget()
+        # Searching this way round builds the hash table over the smaller side.
+        places = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        new_ids = in_portions(self._encode_chunks, new, _BYTES_PER_CALL)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(rows)
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the texts start, and where in them the tokenizer is certain to cut.
 
         It cuts before the last white space ahead of a word, also after that unless it is a blank,
         and between a letter and a full stop or comma.
         """
-        start = offsets[texts.start]
-        data = data[start : offsets[texts.stop]]
         cut = np.zeros(len(data) + 1, bool)
-        cut[offsets[texts] - start] = True
+        cut[offsets] = True
         here, following = data[:-1], data[1:]
         word_follows = np.frombuffer(following.tobytes().translate(self._leads), bool) & ~cut[1:-1]
         line_space = (here >= ord("\t")) & (here <= ord("\r")) & word_follows
         cut[:-2] |= line_space | (here == ord(" ")) & word_follows
         stop_follows = (following == ord(".")) | (following == ord(","))
         cut[1:-1] |= line_space | (here >= ord("a")) & (here <= ord("z")) & stop_follows
-        return (np.flatnonzero(cut[:-1]) + start).astype(np.int32)
+        return np.flatnonzero(cut[:-1])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """Each chunk's ids. A word behind a blank can follow any chunk in the same call."""

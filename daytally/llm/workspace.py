@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,9 +15,37 @@ from daytally.scratch import lookup_table, saved, scratch_folder
 # Tables of up to so many narrow rows are broadcast, which spares shuffling the texts they meet.
 BROADCAST_ROWS = 1_000_000
 
+# A batch ends with the row that crosses this limit, so it lies a little below a buffer of 4 MiB.
+ARROW_BATCH_BYTES = 4_000_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, have the session send rows to Python in small batches. A lower limit stays.
+
+    Every running task holds several copies of its batch, all of them outside the executor's heap.
+    Spark reads the limit when a query runs, so it has to outlast the call that plans the query.
+    """
+    limit = spark.conf.get(_BATCH_LIMIT).strip().lower()
+    number, unit = re.match(r"(\d+)([kmg]?)", limit).groups()
+    if int(number) * 1024 ** ("", "k", "m", "g").index(unit) > ARROW_BATCH_BYTES:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
+@contextmanager
+def batch_limit_restored(spark: SparkSession) -> Iterator[None]:
+    """Undo :func:`limit_arrow_batches` at the end of the block."""
+    before = spark.conf.get(_BATCH_LIMIT)
+    try:
+        yield
+    finally:
+        # Of several threads in here, only one that found the session's own limit puts it back.
+        if before != str(ARROW_BATCH_BYTES):
+            spark.conf.set(_BATCH_LIMIT, before)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not at some later time."""

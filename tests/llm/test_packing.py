@@ -1,13 +1,16 @@
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.llm import packing
+from daytally.llm import packing, tokens
 from daytally.llm.packing import assemble, fullest_combination, pack, plan_sequences
 from daytally.llm.queries import default_tokenizer
 from daytally.llm.tokens import cut_pieces
@@ -28,6 +31,41 @@ def test_encoding_each_word_once_gives_the_tokenizers_own_ids(frame, vocabulary)
     assert_same_rows(pieces, brute_force.pieces(rows, file, 8))
 
 
+@pytest.mark.parametrize("known_bytes", [0, 2_000, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_still_known(frame, monkeypatch, known_bytes):
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 60)
+    monkeypatch.setattr(tokens, "_KNOWN_BYTES", known_bytes)
+    texts = [None, "", "long " * 40, *jumble(2, list("   \nab.é7"), 400, 14), "long " * 40, ""]
+    rows, file = list(enumerate(texts)), default_tokenizer()
+    pieces = cut_pieces(frame(DOCS, rows).coalesce(1), file, 8, 2)
+    assert_same_rows(pieces.withColumn("ids", F.crc32("ids")), brute_force.pieces(rows, file, 8))
+
+
+def test_the_encoders_memory_does_not_grow_with_the_batch():
+    encoder = tokens._Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+
+    def peak_bytes(count: int) -> int:
+        texts = pa.array(["so it is " * 500] * count)
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            in_arrow = max(pa.total_allocated_bytes() for _ in encoder.encode(texts)) - before
+            return in_arrow + tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(5_000) < 1.2 * peak_bytes(500)
+
+
+def test_the_encoder_keeps_a_bounded_part_of_an_endless_vocabulary(monkeypatch):
+    monkeypatch.setattr(tokens, "_KNOWN_BYTES", 50_000)
+    encoder = tokens._Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    before = pa.total_allocated_bytes()
+    for first in range(0, 30_000, 500):
+        list(encoder.encode(pa.array([" ".join(map(str, range(first, first + 500)))])))
+    assert pa.total_allocated_bytes() - before < 100_000
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_no_combination_is_fuller_than_the_chosen_one(seed):
     chance = random.Random(seed)

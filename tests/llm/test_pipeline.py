@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,6 +15,8 @@ from daytally.llm.queries import default_tokenizer
 from daytally.llm.workspace import Workspace
 from tests.llm.corpus import CLASHING, edited, prose
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def test_each_stage_takes_out_its_cases_and_clean_texts_arrive_whole(spark, tmp_path):
     question = prose(0, 25)
@@ -43,6 +47,34 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, empty_corpus):
     assert packed.isEmpty()
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_duplicates", "decontamination", "packing"])
+def test_stages_have_long_texts_sent_to_python_in_small_batches(
+    spark, settings, empty_corpus, name
+):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    settings({BATCH_LIMIT: "64MB"})
+    docs = spark.read.parquet(f"{empty_corpus}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("word "), 10_000))
+    assert max(row.size for row in texts.mapInArrow(sizes, "size bigint").collect()) <= 4 << 20
+
+
+@pytest.mark.parametrize(("own", "during"), [("64MB", "4000000"), ("512k", "512k")])
+def test_a_run_only_lowers_the_batch_limit_and_puts_it_back(
+    spark, settings, monkeypatch, empty_corpus, own, during
+):
+    def report_limit(spark, docs, sf_dir):
+        return spark.range(1).select(F.lit(spark.conf.get(BATCH_LIMIT)).alias("limit"))
+
+    stages = [("decontamination", corpus_pipeline.drop_benchmark_quotes), ("limit", report_limit)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    settings({BATCH_LIMIT: own})
+    assert corpus_pipeline.run(spark, empty_corpus).first().limit == during
+    assert spark.conf.get(BATCH_LIMIT) == own
+
+
 def test_a_workspace_removes_its_own_tables_and_keeps_what_it_handed_over(spark):
     with Workspace(spark) as work:
         tables = work.save(spark.range(3), "passing"), work.hand_over(spark.range(3), "lasting")
