license_scan: cut words with a plain split

Symptom: The license scan took 235 CPU seconds a GB over 0.51 GB of documents.
Evidence: The scan stage held 113 of 118 JVM CPU seconds; most of that went to a regular expression run once for every word.
Fix: The pass that lower-cases a text now also turns separators into spaces, and words are split at spaces. Texts over 64 KB use a one-character pattern instead, so they hold no empty pieces in memory.
Effect: at 0.6 GB of input CPU 482 -> 244 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2974 -> 1012 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 69 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 229 -> 232 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -14,17 +14,28 @@ from daytally.llm.arrays import GOLDEN, binaries, bytes_of, hash_spans, mix, off
 WHITESPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A split holds an empty piece for every extra separator, so it is kept to texts of so many bytes.
+_SPLIT_UP_TO = 65_536
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, so that no result depends on a version of Unicode."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower(text: Column, blanked: str = "") -> Column:
+    """Lower-case A to Z only, so that no result depends on a version of Unicode.
+
+    The same pass turns each of the ``blanked`` characters into a space.
+    """
+    spaces = " " * len(blanked)
+    return F.translate(text, string.ascii_uppercase + blanked, string.ascii_lowercase + spaces)
 
 
 def plain_words(text: Column) -> Column:
-    """The lower-cased words between ``NOT_ALPHANUMERIC`` characters; none for null."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_PLAIN_WORD), 0)
+    """The lower-cased words between ``NOT_ALPHANUMERIC`` characters; none for null.
+
+    All separators become spaces first, since a split at one character needs no regular expression.
+    """
+    spaced = ascii_lower(F.coalesce(text, F.lit("")), blanked=NOT_ALPHANUMERIC.decode())
+    split = F.array_remove(F.split(spaced, " "), "")
+    matched = F.regexp_extract_all(spaced, F.lit("[^ ]+"), 0)
+    return F.when(F.octet_length(text) > _SPLIT_UP_TO, matched).otherwise(split)
 
 
 @dataclass(frozen=True)
