sql_shop_running_revenue: cut only large shops into cells

Symptom: The ledger wrote and read 94 MB of shuffle for 0.03 GB of order items.
Evidence: Every shop, however small, was cut into cells by instant. That made 824,108 cell rows for 745,855 items, and they were shuffled three times to be joined back to the items.
Fix: A shop of up to 50,000 paid items is one window. Larger shops keep their cells, whose totals enter that same window as opening entries instead of through a join. The list of large shops is broadcast and has at most 100,000 rows.
Effect: at 1 GB of input CPU 343 -> 238 s, shuffle 1.03 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 84 MB; at 6 GB of input CPU 959 -> 415 s, shuffle 6.28 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 303 -> 228 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -1,31 +1,52 @@
 -- Every shop's ledger of paid items, with its fee so far and its fee of the last 24 hours.
 --
--- A window over a shop would sort the largest shop in one task. Here an item enters both totals
--- when it is created and leaves the trailing one just after 24 hours, which makes both of them
--- running sums. Those are built from earlier hours, earlier cells of the hour, and earlier items
--- of the cell. A cell is one instant and one block of 4,096 ids, so even items that share an
--- instant are spread.
+-- A shop of ordinary size is one window of a few megabytes at most. A window over a large shop
+-- would sort it in one task, so it is cut into cells. A cell is one instant and one block of 4,096
+-- ids, so even items that share an instant are spread. It opens with an entry that has no id and
+-- brings the shop's totals forward. Either way, an item is shuffled once.
+--
+-- A cell's fee enters both totals at its instant and leaves the trailing one just after 24 hours,
+-- which makes both of them running sums. Those are built from earlier hours and earlier cells of
+-- the hour.
 WITH items AS (
     SELECT id, shop_id, created_at AS moment, shiftright(id, 12) AS block, coalesce(fee, 0) AS fee
     FROM order_items
     WHERE is_paid(status) AND shop_id IS NOT NULL AND created_at IS NOT NULL
 ),
+-- The limit bounds the broadcast. A shop beyond it has under 1 / 100,000 of the items.
+large_shops AS (
+    SELECT shop_id, count(*) AS size
+    FROM items
+    GROUP BY shop_id
+    HAVING size > 50000
+    ORDER BY size DESC, shop_id
+    LIMIT 100000
+),
+marked AS (
+    SELECT /*+ BROADCAST(large_shops) */ items.*, size IS NOT NULL AS is_large
+    FROM items
+    LEFT JOIN large_shops USING (shop_id)
+),
+cells AS (
+    SELECT shop_id, moment, block, sum(fee) AS fee
+    FROM marked
+    WHERE is_large
+    GROUP BY ALL
+),
 changes AS (
     SELECT
         shop_id,
         change.*,
         unix_date(cast(change.moment AS DATE)) * 24 + hour(change.moment) AS hour
-    FROM items
+    FROM cells
     LATERAL VIEW inline(array(
         (moment, block, fee, fee AS net_fee),
-        (moment + INTERVAL 24 HOURS 1 MICROSECOND AS moment, block, 0L AS fee, -fee AS net_fee)
+        (
+            moment + INTERVAL 24 HOURS 1 MICROSECOND AS moment,
+            NULL AS block, 0L AS fee, -fee AS net_fee
+        )
     )) change
 ),
-cells AS (
-    SELECT shop_id, hour, moment, block, sum(fee) AS fee, sum(net_fee) AS net_fee
-    FROM changes
-    GROUP BY ALL
-),
 earlier_hours AS (
     SELECT
         shop_id,
@@ -44,13 +65,40 @@ cell_totals AS (
             + sum(fee) OVER (PARTITION BY shop_id, hour ORDER BY moment, block) AS fee_before,
         earlier_net_fee
             + sum(net_fee) OVER (PARTITION BY shop_id, hour ORDER BY moment) AS trailing_fee
-    FROM cells
+    FROM changes
     JOIN earlier_hours USING (shop_id, hour)
+),
+entries AS (
+    SELECT
+        shop_id,
+        if(is_large, moment, NULL) AS cell_moment,
+        if(is_large, block, NULL) AS cell_block,
+        moment,
+        id,
+        fee,
+        NULL AS cell_trailing_fee
+    FROM marked
+    UNION ALL
+    SELECT shop_id, moment, block, moment, NULL, fee_before, trailing_fee
+    FROM cell_totals
+    WHERE block IS NOT NULL
+),
+ledger AS (
+    SELECT
+        id,
+        shop_id,
+        sum(fee) OVER through_item AS running_fee,
+        coalesce(
+            max(cell_trailing_fee) OVER through_instant,
+            (sum(fee) OVER through_instant) - coalesce(sum(fee) OVER expired, 0)
+        ) AS trailing_fee
+    FROM entries
+    WINDOW
+        through_item AS (PARTITION BY shop_id, cell_moment, cell_block ORDER BY moment, id),
+        through_instant AS (PARTITION BY shop_id, cell_moment, cell_block ORDER BY moment),
+        expired AS (
+            PARTITION BY shop_id, cell_moment, cell_block ORDER BY moment
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 24 HOURS 1 MICROSECOND PRECEDING
+        )
 )
-SELECT
-    id,
-    shop_id,
-    fee_before + sum(fee) OVER (PARTITION BY shop_id, moment, block ORDER BY id) AS running_fee,
-    trailing_fee
-FROM items
-JOIN cell_totals USING (shop_id, moment, block)
+SELECT * FROM ledger WHERE id IS NOT NULL
