table_export_job: find cut records in one scan

Symptom: Exporting 1,947,233 records and reading them back read 11,132,822 rows.
Evidence: Rejoining scanned each export twice just to find the lines that end in an escape. The two branches differed only by an inferred not-null filter, so Spark could not share their shuffle.
Fix: State that filter before the branches part, so that both use one scan and one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 619 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 8.64 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 37 -> 35 MB; at 6 GB of input CPU 1783 -> 1530 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 83.79 -> 53.41 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 60 -> 42 MB; with hot keys, at 1 GB of input CPU 632 -> 473 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 37 -> 35 MB.

@@ -82,8 +82,10 @@ def _runs(numbers: DataFrame, block_size: int) -> DataFrame:
     """
     number, previous = F.col("line_no"), F.col("previous")
     in_block = Window.partitionBy("block").orderBy("line_no")
+    # Both uses of ``local`` leave out unnumbered lines alike, and so share one scan and shuffle.
     local = (
         numbers.withColumn("block", number - F.pmod(number, F.lit(block_size)))
+        .where(F.col("block").isNotNull())
         .withColumn("previous", F.lag(number).over(in_block))
         .withColumn("start", F.max(F.when(~previous.eqNullSafe(number - 1), number)).over(in_block))
     )

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {
@@ -41,6 +42,17 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) -> None:
     """Same column names and types, and the same rows equally often, in any order."""
     with database_over(folder) as database:

@@ -6,7 +6,7 @@ import pytest
 
 from daytally.operators import rejoin
 from daytally.sources.lines import LINE_SCHEMA, read_text
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, counted, plan_of
 
 
 def rejoin_in_order(lines: dict[int, str]) -> list[tuple[int, int, str]]:
@@ -35,6 +35,21 @@ def test_records_are_rejoined_across_blocks_but_not_across_gaps(frame, block_siz
     assert_same_rows(records, rejoin_in_order(lines))
 
 
+def test_null_and_repeated_lines_are_all_kept(frame):
+    odd = [(None, "open\\"), (None, None), (1, None), (2, ""), (3, "twice"), (3, "twice")]
+    cut = [(5, "a\\"), (6, "b"), (6, "b"), (8, "last\\")]
+    records = rejoin.rejoin_records(frame(LINE_SCHEMA, odd + cut))
+    unchanged = [(number, 1, line) for number, line in odd]
+    assert_same_rows(records, [*unchanged, (5, 3, "a\\\nb\nb"), (8, 1, "last\\")])
+
+
+def test_pieces_are_found_in_one_pass(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("cut\\\nend\nwhole\n" * 100)
+    reads = spark.sparkContext.accumulator(0)
+    rejoin.rejoin_records(counted(read_text(spark, str(tmp_path), numbered=True), reads), 4)
+    assert reads.value == 300
+
+
 @pytest.mark.parametrize("order", [sorted, reversed])
 def test_too_many_pieces_are_not_broadcast(frame, settings, monkeypatch, order):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
