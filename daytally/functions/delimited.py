table_export_job: rejoin only the lines of cut records

Symptom: Exporting 1,947,233 records and reading them back still read 9,181,277 rows.
Evidence: Each of the five tables had its own rejoin, which scanned all of its text up to three times, although only 6,844 lines belong to records that hold a newline.
Fix: A line that has all its fields and does not end in an escape is a record as it stands. The other lines of all tables are saved once and rejoined together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 619 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 8.64 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 37 -> 35 MB; at 6 GB of input CPU 1783 -> 1530 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 83.79 -> 53.41 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 60 -> 42 MB; with hot keys, at 1 GB of input CPU 632 -> 473 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 37 -> 35 MB.

@@ -82,6 +82,21 @@ def encode_record(schema: StructType) -> Column:
     return F.concat_ws(",", *(F.coalesce(_encode(field), F.lit(NULL_MARKER)) for field in schema))
 
 
+def is_whole_record(line: Column, schema: StructType) -> Column:
+    """Whether a line of the text that :func:`encode_record` gave is certain to be a whole record.
+
+    A piece of a cut record ends in an escape, or else is the last piece and has too few fields.
+    That fails if the first field can hold a newline, so then no line is certain.
+    """
+    if not isinstance(schema[0].dataType, NumericType):
+        return F.lit(False)
+    without_escaped = _replace(_replace(line, r"\\", ""), r"\,", "")
+    fields = F.when(line.contains(r"\,"), without_escaped).otherwise(line)
+    # No line holds a newline, so the place of an added one counts the fields without cutting them.
+    field_count = F.find_in_set(F.lit("\n"), F.concat(fields, F.lit(",\n"))) - 1
+    return (field_count == len(schema)) & ~ends_in_escape(line)
+
+
 def _encode(field: StructField) -> Column:
     text = F.col("`" + field.name.replace("`", "``") + "`").cast("string")
     if isinstance(field.dataType, (TimestampType, TimestampNTZType)):

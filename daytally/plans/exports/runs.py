@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.delimited import Escapes, split_fields, typed_value
+from daytally.functions.delimited import Escapes, is_whole_record, split_fields, typed_value
 from daytally.jobs import loading, transfer
 from daytally.operators import export_audit
 from daytally.operators.rejoin import rejoin_records
@@ -21,17 +21,31 @@ from daytally.sources.tables import ParquetFolder
 
 SOURCE_TABLES = ("order_pays", "order_items", "register_refs", "shop_users", "user_profiles")
 
+# Each table has its own range of line numbers, so that all of them can be rejoined together.
+_NUMBERS_PER_TABLE = 2**63 // len(SOURCE_TABLES)
+
 
 def table_export_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """Export the source tables as text, and read every ``record`` back from the written files."""
+    """Export the source tables as text, and read every ``record`` back from the written files.
+
+    Only the lines of cut records are saved and rejoined; the others are records as they stand.
+    """
     target = Exports(spark, scratch_folder(spark, "data_root").path)
     written = transfer.copy_tables(ParquetFolder(spark, data_root), SOURCE_TABLES, target)
 
     def read_back(table: str) -> DataFrame:
-        records = rejoin_records(read_text(spark, written[table], numbered=True))
-        return records.select(F.lit(table).alias("source"), F.col("line").alias("record"))
-
-    return reduce(DataFrame.union, in_parallel(spark, read_back, written))
+        schema = ParquetFolder(spark, data_root).table(table).schema
+        return read_text(spark, written[table], numbered=True).select(
+            F.lit(table).alias("source"),
+            (F.col("line_no") + SOURCE_TABLES.index(table) * _NUMBERS_PER_TABLE).alias("line_no"),
+            "line",
+            is_whole_record(F.col("line"), schema).alias("whole"),
+        )
+
+    lines = reduce(DataFrame.union, in_parallel(spark, read_back, written))
+    rejoined = rejoin_records(saved(lines.where("NOT whole").drop("whole"), "cut_lines"))
+    columns = ["source", F.col("line").alias("record")]
+    return lines.where("whole").select(columns).union(rejoined.select(columns))
 
 
 def table_snapshot_job(spark: SparkSession, data_root: str) -> DataFrame:
