table_export_job: rejoin by table when many records are cut

Symptom: With a newline in a fifth of the free texts, rejoining all tables together raised a task's peak memory.
Evidence: The peak lay in the join that broadcasts the numbers of cut lines, which then held those of all five tables at once.
Fix: Rejoin together only up to 100,000 cut lines. Beyond that each table has its own broadcast again, still working from the saved cut lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 619 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 8.64 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 37 -> 35 MB; at 6 GB of input CPU 1783 -> 1530 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 83.79 -> 53.41 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 60 -> 42 MB; with hot keys, at 1 GB of input CPU 632 -> 473 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 37 -> 35 MB.

@@ -23,6 +23,8 @@ SOURCE_TABLES = ("order_pays", "order_items", "register_refs", "shop_users", "us
 
 # Each table has its own range of line numbers, so that all of them can be rejoined together.
 _NUMBERS_PER_TABLE = 2**63 // len(SOURCE_TABLES)
+# The numbers of so many cut lines are a broadcast of a few megabytes. More are rejoined by table.
+_LINES_TO_REJOIN_TOGETHER = 100_000
 
 
 def table_export_job(spark: SparkSession, data_root: str) -> DataFrame:
@@ -43,7 +45,11 @@ def table_export_job(spark: SparkSession, data_root: str) -> DataFrame:
         )
 
     lines = reduce(DataFrame.union, in_parallel(spark, read_back, written))
-    rejoined = rejoin_records(saved(lines.where("NOT whole").drop("whole"), "cut_lines"))
+    cut_lines = saved(lines.where("NOT whole").drop("whole"), "cut_lines")
+    portions = [cut_lines]
+    if cut_lines.count() > _LINES_TO_REJOIN_TOGETHER:
+        portions = [cut_lines.where(F.col("source") == table) for table in written]
+    rejoined = reduce(DataFrame.union, in_parallel(spark, rejoin_records, portions))
     columns = ["source", F.col("line").alias("record")]
     return lines.where("whole").select(columns).union(rejoined.select(columns))
 

@@ -1,6 +1,7 @@
 """Exporting the source tables and reading their records back."""
 
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,13 @@ def test_numbered_lines_are_read_only_twice(spark, frame, monkeypatch, exported)
     assert len(records.collect()) == 2 * len(runs.SOURCE_TABLES)
     lines = 3 * len(runs.SOURCE_TABLES)
     assert reads.value == 2 * lines
+
+
+@pytest.mark.parametrize(("limit", "portions"), [(10, [10]), (9, [2] * 5)])
+def test_many_cut_lines_are_rejoined_by_table(frame, monkeypatch, exported, limit, portions):
+    rejoin = Mock(wraps=runs.rejoin_records)
+    monkeypatch.setattr(runs, "rejoin_records", rejoin)
+    monkeypatch.setattr(runs, "_LINES_TO_REJOIN_TOGETHER", limit)
+    records = exported(frame(NOTES, [(1, "whole", ""), (2, "cut", "in\ntwo")]))
+    assert_same_rows(records, product(runs.SOURCE_TABLES, ["1,whole,", "2,cut,in\\\ntwo"]))
+    assert [call.args[0].count() for call in rejoin.call_args_list] == portions
